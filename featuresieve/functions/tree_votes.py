@@ -1,0 +1,157 @@
+"""The numpy step of cross-validation: grow a few bagged Gini trees on one region and vote.
+
+The input is a bounded block of *cells*: distinct feature tuples with their row counts per class.
+Trees are never stored. All trees of a call grow together, level by level, and the held-out cells
+travel down with the training cells until they reach a leaf.
+"""
+
+import math
+
+import numpy as np
+
+# Node, value rank and member index are packed into one 63-bit sort key.
+_BITS = 21
+MAX_MEMBERS = 1 << _BITS
+_MEMBERS_AT_ONCE = 100_000
+
+# Leaf shares are returned as integers, so that their sum does not depend on the order of adding.
+VOTE_SCALE = 1 << 30
+
+# P(a row is drawn at least j times) for j = 0, 1, 2, ... when bagging draws it Poisson(1) times.
+_DRAWN_AT_LEAST = np.array(
+    [1 - sum(math.exp(-1) / math.factorial(i) for i in range(j)) for j in range(12)]
+)
+
+
+def tree_votes(values, counts, held_out, class_weights, n_trees, min_leaf, rng):
+    """Sum over ``n_trees`` unpruned trees of each held-out cell's class-1 share of its leaf.
+
+    ``values`` is features x cells, ``counts`` is classes x cells and holds training rows only,
+    and ``held_out`` indexes the cells to vote on. Shares are in units of ``1 / VOTE_SCALE``.
+    """
+    if np.count_nonzero(counts.sum(axis=0)) < 2:
+        # Nothing can be split, and bagging would only turn a balanced tie into a coin toss.
+        return np.repeat(_votes_of(counts.sum(axis=1, keepdims=True), class_weights), held_out.size) * n_trees
+    ranks = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
+    together = max(1, _MEMBERS_AT_ONCE // values.shape[1])
+    batches = (min(together, n_trees - done) for done in range(0, n_trees, together))
+    return sum(_grow(values, ranks, counts, held_out, class_weights, n, min_leaf, rng) for n in batches)
+
+
+def _votes_of(draws, class_weights):
+    negative, positive = draws * class_weights[:, None]
+    share = positive / np.maximum(negative + positive, np.finfo(float).tiny)
+    return np.rint(share * VOTE_SCALE).astype(np.int64)
+
+
+def _grow(values, ranks, counts, held_out, class_weights, n_trees, min_leaf, rng):
+    n_cells = values.shape[1]
+    votes = np.zeros(n_cells, dtype=np.int64)
+    bag = _bootstrap(np.tile(counts, n_trees), rng)
+    drawn = np.flatnonzero(bag[0])
+    bag = bag.take(drawn, axis=1)
+    node, cell = np.divmod(drawn, n_cells)
+    probe_node, probe = np.repeat(np.arange(n_trees), held_out.size), np.tile(held_out, n_trees)
+
+    n_nodes = n_trees
+    while n_nodes:
+        totals = np.stack([np.bincount(node, row, n_nodes) for row in bag])
+        feature, threshold = _choose_splits(
+            values, ranks, node, cell, bag, totals, class_weights, min_leaf, rng
+        )
+        is_split = feature >= 0
+
+        arrived = ~is_split[probe_node]
+        np.add.at(votes, probe[arrived], _votes_of(totals[1:], class_weights)[probe_node[arrived]])
+
+        bag = bag.compress(is_split[node], axis=1)
+        node, cell = _descend(values, feature, threshold, node, cell)
+        probe_node, probe = _descend(values, feature, threshold, probe_node, probe)
+        n_nodes = 2 * np.count_nonzero(is_split)
+    return votes[held_out]
+
+
+def _bootstrap(counts, rng):
+    """Per cell: the distinct rows drawn, and the draws of class 0 and of class 1."""
+    first, *again = _DRAWN_AT_LEAST[1:] / _DRAWN_AT_LEAST[:-1]
+    draws = rng.binomial(counts, first)
+    distinct = draws.sum(axis=0)
+    where = np.flatnonzero(draws)
+    remaining = draws.take(where)
+    for chance in again:
+        remaining = rng.binomial(remaining, chance)
+        where, remaining = where[remaining > 0], remaining[remaining > 0]
+        draws.flat[where] += remaining
+    return np.vstack([distinct, draws]).astype(float)
+
+
+def _choose_splits(values, ranks, node, cell, bag, totals, class_weights, min_leaf, rng):
+    """Each node's best (feature, threshold) among a random square root of the features.
+
+    A node that has only drawn constant features draws on. Leaves get feature -1.
+    """
+    (n_features, n_cells), n_nodes = values.shape, totals.shape[1]
+    feature, threshold = np.full(n_nodes, -1), np.zeros(n_nodes)
+    least_impurity = np.full(n_nodes, np.inf)
+    searching = (totals[0] >= 2 * min_leaf) & (totals[1] > 0) & (totals[2] > 0)
+    has_varied = np.zeros(n_nodes, dtype=bool)
+
+    for n_tried, tried in enumerate(rng.random((n_features, n_nodes)).argsort(axis=0), start=1):
+        member = np.flatnonzero(searching[node])
+        if not member.size:
+            break
+        owner = node[member]
+        rank = ranks.take(tried[owner] * n_cells + cell[member])
+        packed = np.sort(owner << 2 * _BITS | rank << _BITS | member)
+        owner, member = packed >> 2 * _BITS, packed & (MAX_MEMBERS - 1)
+
+        change = packed[1:] ^ packed[:-1]
+        cut = np.flatnonzero((change >= 1 << _BITS) & (change < 1 << 2 * _BITS))
+        has_varied[owner[cut]] = True
+        cut, impurity = _best_cuts(
+            cut, owner, bag.take(member, axis=1), totals * searching, class_weights, min_leaf
+        )
+
+        better = impurity < least_impurity[owner[cut]]
+        cut, at = cut[better], owner[cut[better]]
+        least_impurity[at], feature[at] = impurity[better], tried[at]
+        below, above = (values[tried[at], cell[member[side]]] for side in (cut, cut + 1))
+        with np.errstate(invalid="ignore"):
+            middle = below / 2 + above / 2
+        threshold[at] = np.where(middle < above, middle, below)
+
+        if n_tried >= math.isqrt(n_features):
+            searching &= ~has_varied
+    return feature, threshold
+
+
+def _best_cuts(cut, owner, bag, totals, class_weights, min_leaf):
+    """Of the positions ``cut`` in members sorted by node and value, each node's purest one."""
+    running = np.cumsum(bag, axis=1)
+    through = np.cumsum(totals, axis=1)
+    before = through - totals
+
+    at, rows = owner[cut], running[0, cut]
+    cut = cut[(rows >= (before[0] + min_leaf)[at]) & (rows <= (through[0] - min_leaf)[at])]
+    at, draws = owner[cut], running[1:].take(cut, axis=1)
+
+    impurity = np.zeros(cut.size)
+    for side in (draws - before[1:].take(at, axis=1), through[1:].take(at, axis=1) - draws):
+        negative, positive = side * class_weights[:, None]
+        impurity += negative * positive / (negative + positive)
+
+    least = np.full(totals.shape[1], np.inf)
+    np.minimum.at(least, at, impurity)
+    best = np.flatnonzero(impurity == least[at])
+    best = best[np.diff(at[best], prepend=-1) > 0]
+    return cut[best], impurity[best]
+
+
+def _descend(values, feature, threshold, node, cell):
+    """Move members of split nodes to their child, numbered densely; members of leaves leave."""
+    is_split = feature >= 0
+    left_child = 2 * (np.cumsum(is_split) - 1)
+    stays = np.flatnonzero(is_split[node])
+    node, cell = node[stays], cell[stays]
+    goes_right = values.take(feature[node] * values.shape[1] + cell) > threshold[node]
+    return left_child[node] + goes_right, cell
