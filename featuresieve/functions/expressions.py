@@ -26,7 +26,7 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def number_literal(value: Number | None, sql_type: str = "double") -> str:
+def literal(value: Number | str | None, sql_type: str = "double") -> str:
     """A typed literal that keeps every digit, infinities included."""
     return f"CAST({'NULL' if value is None else text_literal(str(value))} AS {sql_type})"
 

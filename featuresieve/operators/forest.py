@@ -1,45 +1,35 @@
 """Spark ML random forests on raw columns, fitted for one feature list after another.
 
 Medians, dictionaries and weights do not depend on which other features take part, so they are
-learnt once. Each fit only assembles its columns from the cached, prepared rows, and still comes
-back as a self-contained pipeline that scores raw rows.
+learnt once. Each fit only assembles its columns from the cached, prepared rows, and can still be
+turned into a self-contained pipeline that scores raw rows.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import (
     array_of,
-    is_string,
+    literal,
     non_string_columns,
-    number_literal,
     quote,
     quoted,
     string_columns,
-    text_literal,
 )
 from featuresieve.layout import DEFAULT_LAYOUT, LabelKind, Layout
-from featuresieve.operators import weights
-from featuresieve.operators.dictionaries import category_counts
+from featuresieve.operators import profiling, weights
 from featuresieve.operators.metrics import CUT_OFF
-from featuresieve.operators.profiling import (
-    IMPUTED_SUFFIX,
-    INDEXED_SUFFIX,
-    refuse_features,
-    schema_verdicts,
-)
 from featuresieve.operators.quantiles import lower_medians
 from featuresieve.settings import DEFAULT_SEED, ForestSettings
 from featuresieve.sources.tables import summary_frame
@@ -54,55 +44,72 @@ ROWS_PER_PARTITION = 100_000
 _WEIGHT_UNIT = 2.0**-16
 
 _LABEL = "_label"
+_IS_TRAIN = "_is_train"
+
+
+def _with_lazy_trees(estimator: type, model: type) -> type:
+    """The estimator, minus the seconds PySpark spends on wrapping every tree of each new model."""
+
+    class Model(model):
+        trees = property(lambda self: super().trees)
+
+    class Estimator(estimator):
+        def _create_model(self, java_model):
+            return Model(java_model)
+
+    return Estimator
+
+
+_Classifier = _with_lazy_trees(RandomForestClassifier, RandomForestClassificationModel)
+_Regressor = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
 
 
-class FittedForest(NamedTuple):
-    model: PipelineModel
+@dataclass(frozen=True)
+class Forest:
+    """A fit: its features' importances, and the stages from prepared rows to predictions."""
+
     importances: dict[str, float]
+    stages: list[Transformer]
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """The training rows' median of each number, and categories of each string by frequency."""
+    """Fills numbers with the training medians, and indexes strings by their training frequency."""
 
+    train: DataFrame
     medians: dict[str, float]
-    categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Sequence[str], max_bins: int) -> "Preparation":
+    def learn(cls, train: DataFrame, features: Sequence[str]) -> "Preparation":
         """Booleans count as 0 and 1. A number without any training value becomes the constant 0."""
-        refuse_features(schema_verdicts(train, features))
-        categories = _categories(train, string_columns(train, features), max_bins)
         numbers = non_string_columns(train, features)
         doubles = train.selectExpr(*[f"double({name}) AS {name}" for name in quoted(numbers)])
         medians = lower_medians(doubles, numbers)
-        return cls({name: median or 0.0 for name, median in medians.items()}, categories)
+        return cls(train, {name: median or 0.0 for name, median in medians.items()})
 
-    def columns(self, features: Sequence[str]) -> list[str]:
-        """The names under which ``stages`` adds the prepared features."""
-        return [
-            _plain(name) + (IMPUTED_SUFFIX if name in self.medians else INDEXED_SUFFIX)
-            for name in features
-        ]
+    def column(self, feature: str) -> str:
+        """The prepared feature's name, without the characters that Spark ML cannot address."""
+        suffix = profiling.IMPUTED_SUFFIX if feature in self.medians else profiling.INDEXED_SUFFIX
+        return feature.replace(".", "_dot_").replace("`", "_tick_") + suffix
 
     def stages(self, features: Sequence[str]) -> list[Transformer]:
-        """Fill the numbers, and index the strings as unordered categories plus one for the rest."""
-        selected, texts, indexed, labels = ["*"], [], [], []
-        for name, prepared in zip(features, self.columns(features)):
-            if name in self.medians:
-                median = number_literal(self.medians[name])
-                filled = f"coalesce(nanvl(double({quote(name)}), NULL), {median})"
-                selected.append(f"{filled} AS {quote(prepared)}")
-            else:
-                texts.append(f"_{_plain(name)}_text")
-                selected.append(f"{quote(name)} AS {quote(texts[-1])}")
-                indexed.append(prepared)
-                labels.append(self.categories[name])
-        stages = [SQLTransformer(statement=f"SELECT {', '.join(selected)} FROM __THIS__")]
-        return stages + [
-            StringIndexerModel.from_labels(*indexer, handleInvalid="keep")
-            for indexer in zip(labels, texts, indexed)
+        """Strings become unordered categories, with a last one for null and unseen values."""
+        selected = ["*"] + [
+            f"coalesce(nanvl(double({quote(name)}), NULL), {literal(self.medians[name])})"
+            f" AS {quote(self.column(name))}"
+            for name in features
+            if name in self.medians
         ]
+        filler = SQLTransformer(statement=f"SELECT {', '.join(selected)} FROM __THIS__")
+        strings = string_columns(self.train, features)
+        if not strings:
+            return [filler]
+        indexer = StringIndexer(
+            inputCols=quoted(strings),
+            outputCols=[self.column(name) for name in strings],
+            handleInvalid="keep",
+        )
+        return [filler, indexer.fit(self.train)]
 
 
 @dataclass(frozen=True)
@@ -114,25 +121,40 @@ class TrainingSet:
     estimator: RandomForestClassifier | RandomForestRegressor
     last_stages: list[Transformer]
 
-    def fit(self, features: Sequence[str]) -> FittedForest:
-        columns = self.preparation.columns(features)
+    def fit(self, features: Sequence[str]) -> Forest:
+        columns = [self.preparation.column(name) for name in features]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
-        forest = self.estimator.fit(assembler.transform(self.rows))
-        stages = [*self.preparation.stages(features), assembler, forest, *self.last_stages]
-        importances = forest.featureImportances.toArray().tolist()
-        return FittedForest(PipelineModel(stages), dict(zip(features, importances)))
+        trees = self.estimator.fit(assembler.transform(self.rows.where(_IS_TRAIN)))
+        importances = dict(zip(features, trees.featureImportances.toArray().tolist()))
+        return Forest(importances, [assembler, trees, *self.last_stages])
+
+    def predict(self, forest: Forest) -> DataFrame:
+        """The forest's output for all cached rows, whether they trained it or not."""
+        return PipelineModel(forest.stages).transform(self.rows)
+
+    def pipeline(self, forest: Forest) -> PipelineModel:
+        """The forest with the preparation of just its features, for raw rows."""
+        return PipelineModel([*self.preparation.stages(list(forest.importances)), *forest.stages])
 
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Sequence[str], layout: Layout, settings: ForestSettings, seed: int
+    rows: DataFrame,
+    features: Sequence[str],
+    layout: Layout = DEFAULT_LAYOUT,
+    settings: ForestSettings = ForestSettings(),
+    seed: int = DEFAULT_SEED,
+    is_train: str = "true",
 ) -> Iterator[TrainingSet]:
-    """Prepare and cache usable rows while the block runs. ``train`` is read several times.
+    """Prepare and cache usable rows while the block runs. They are read several times.
 
-    Classes are weighted equally. The rows are put in an order that follows from their keys, so the
-    same seed and rows give the same forest on any cluster, also after a lost executor.
+    Everything is learnt from the rows for which the SQL condition ``is_train`` holds, and classes
+    are weighted equally. Columns other than ``features`` are kept. The rows are put in an order
+    that follows from their keys, so the same seed and rows give the same forest on any cluster,
+    also after a lost executor.
     """
-    preparation = Preparation.learn(train, features, settings.max_bins)
+    train = rows.where(is_train)
+    profiling.require_trainable(train, features, settings.max_bins)
     parameters = {
         "labelCol": _LABEL,
         "numTrees": settings.num_trees,
@@ -145,40 +167,26 @@ def training_set(
     if layout.label_kind == LabelKind.CONTINUOUS:
         n_rows, last_stages = train.count(), []
         labelled = [F.expr(f"double({quote(layout.label)}) AS {_LABEL}")]
-        estimator = RandomForestRegressor(**parameters)
+        estimator = _Regressor(**parameters)
     else:
         classes = _Classes.of(train, layout)
         n_rows, labelled = classes.n_rows, classes.label_and_weight(layout.label)
         last_stages = [classes.namer()] if layout.label_kind == LabelKind.MULTICLASS else []
-        estimator = RandomForestClassifier(weightCol=weights.SAMPLE_WEIGHT, **parameters)
+        estimator = _Classifier(weightCol=weights.SAMPLE_WEIGHT, **parameters)
     if not n_rows:
         raise SelectionError("there are no rows to train on")
 
-    keys = quoted(layout.keys)
+    keys, preparation = quoted(layout.keys), Preparation.learn(train, features)
     n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
-    raw = train.selectExpr(*quoted([*layout.key_and_label, *features]))
-    rows = (
-        PipelineModel(preparation.stages(features))
-        .transform(raw.repartition(n_partitions, *keys).sortWithinPartitions(*keys))
-        .select(*labelled, *map(F.expr, quoted(preparation.columns(features))))
-        .persist()
-    )
+    ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    kept = [preparation.column(name) if name in features else name for name in rows.columns]
+    prepared = PipelineModel(preparation.stages(features)).transform(ordered)
+    columns = map(F.expr, [f"{is_train} AS {_IS_TRAIN}", *quoted(kept)])
+    prepared = prepared.select(*labelled, *columns).persist()
     try:
-        yield TrainingSet(rows, preparation, estimator, last_stages)
+        yield TrainingSet(prepared, preparation, estimator, last_stages)
     finally:
-        rows.unpersist()
-
-
-def fit_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    layout: Layout = DEFAULT_LAYOUT,
-    settings: ForestSettings = ForestSettings(),
-    seed: int = DEFAULT_SEED,
-) -> FittedForest:
-    """Fit one forest with its preparation."""
-    with training_set(train, features, layout, settings, seed) as training:
-        return training.fit(features)
+        prepared.unpersist()
 
 
 def importance_ranking(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
@@ -188,11 +196,11 @@ def importance_ranking(spark: SparkSession, importances: dict[str, float]) -> Da
     return summary_frame(spark, rows, "feature string, importance double, place int")
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, a binary model's ``probability`` of class 1, and its ``prediction``."""
+def binary_scores(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """From a binary model's output: ``keep``, the ``probability`` of class 1 and ``prediction``."""
     probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(rows).select(*quoted(keep), probability)
-    return scored.selectExpr("*", f"int(probability > {CUT_OFF}) AS prediction")
+    scores = predictions.select(*quoted(keep), probability)
+    return scores.selectExpr("*", f"int(probability > {CUT_OFF}) AS prediction")
 
 
 @dataclass(frozen=True)
@@ -206,29 +214,25 @@ class _Classes:
     @classmethod
     def of(cls, train: DataFrame, layout: Layout) -> "_Classes":
         counts = weights.with_balanced_weight(weights.class_counts(train, layout.label))
-        found = sorted(counts.limit(MAX_CLASSES + 1).collect())
+        found = counts.orderBy(quote(layout.label)).limit(MAX_CLASSES + 1).collect()
         if layout.label_kind == LabelKind.BINARY:
             weights.require_both_classes({value for value, _, _ in found})
         if not 2 <= len(found) <= MAX_CLASSES:
             raise SelectionError(f"the training rows need from 2 to {MAX_CLASSES} classes")
-        field = train.schema[layout.label]
-        sql_type = field.dataType.simpleString()
+        sql_type = train.schema[layout.label].dataType.simpleString()
         return cls(
-            [
-                text_literal(value) if is_string(field) else number_literal(value, sql_type)
-                for value, _, _ in found
-            ],
+            [literal(value, sql_type) for value, _, _ in found],
             [round(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT for _, _, weight in found],
             sum(n_rows for _, n_rows, _ in found),
         )
 
-    def label_and_weight(self, label: str) -> list:
+    def label_and_weight(self, label: str) -> list[Column]:
         """The class number, whose metadata saves Spark a pass to count classes, and the weight."""
-        place = f"int(array_position({array_of(self.values)}, {quote(label)}))"
+        number = f"int(array_position({array_of(self.values)}, {quote(label)})) - 1"
         metadata = {"ml_attr": {"type": "nominal", "num_vals": len(self.values)}}
-        weight = f"element_at({array_of(map(number_literal, self.weights))}, {place})"
+        weight = f"get({array_of(map(literal, self.weights))}, {number})"
         return [
-            F.expr(f"double({place} - 1)").alias(_LABEL, metadata=metadata),
+            F.expr(f"double({number})").alias(_LABEL, metadata=metadata),
             F.expr(f"{weight} AS {weights.SAMPLE_WEIGHT}"),
         ]
 
@@ -236,23 +240,3 @@ class _Classes:
         """A stage that turns the predicted class number back into the label's own value."""
         predicted = f"{array_of(self.values)}[int(prediction)]"
         return SQLTransformer(statement=f"SELECT *, {predicted} AS predicted_class FROM __THIS__")
-
-
-def _categories(train: DataFrame, strings: Sequence[str], max_bins: int) -> dict[str, list[str]]:
-    """Each string's categories by falling count. One bin stays free for null and unseen values.
-
-    At most one row more than can be allowed is fetched; if there are that many, some feature among
-    them is over its limit, and the fit is refused.
-    """
-    most = max_bins - 1
-    counts = category_counts(train, strings).orderBy("feature", F.desc("n_rows"), "category")
-    categories = {name: [] for name in strings}
-    for row in counts.limit(len(strings) * most + 1).collect():
-        categories[row.feature].append(row.category)
-    refuse_features({name: "too_many_categories" for name in strings if len(categories[name]) > most})
-    return categories
-
-
-def _plain(name: str) -> str:
-    """A column name without the characters that Spark ML's stages cannot address."""
-    return name.replace(".", "_dot_").replace("`", "_tick_")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuresieve.functions import elimination_rule as rule
-from featuresieve.functions.expressions import number_literal
+from featuresieve.functions.expressions import literal
 from featuresieve.settings import RANGES, EliminationSettings
 
 _DEFAULTS = EliminationSettings()
@@ -24,7 +24,7 @@ def with_defaults(launches: DataFrame) -> DataFrame:
     defaults = {"num_features": _DEFAULTS.num_features, **_BACKWARD_DEFAULTS}
     return launches.withColumns(
         {
-            name: F.expr(f"coalesce({name}, {number_literal(defaults[name], sql_type)})")
+            name: F.expr(f"coalesce({name}, {literal(defaults[name], sql_type)})")
             for name, sql_type in launches.dtypes
             if name in defaults
         }

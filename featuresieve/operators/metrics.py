@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featuresieve.functions.expressions import quoted
 from featuresieve.operators.quantiles import approximate_edges
 from featuresieve.operators.ranking import with_running_totals
-from featuresieve.sources.workspace import checkpoint
+from featuresieve.sources.workspace import checkpoint, shuffle_partitions
 
 # A row is predicted 1 if its probability exceeds this.
 CUT_OFF = 0.5
@@ -33,7 +33,7 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
 
 # Coarse curves bin the log-odds, which keeps probabilities near 0 and 1 apart.
-BINS_PER_LOG_ODDS = 256
+BINS_PER_LOG_ODDS = 512
 _LEAST_PROBABILITY = 1e-12
 
 _CLASS_COUNTS = ("count_if(target = 1) AS positives", "count_if(target = 0) AS negatives")
@@ -85,7 +85,9 @@ def exact_metrics(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     return _summarize(_exact_curve(scores, groups), groups)
 
 
-def approximate_metrics(scores: DataFrame, groups: Sequence[str], tolerance: float) -> DataFrame:
+def approximate_metrics(
+    scores: DataFrame, groups: Sequence[str], tolerance: float = 0.01
+) -> DataFrame:
     """``exact_metrics`` from one pass that shuffles only a histogram; areas within ``tolerance``.
 
     The histogram also bounds how far the unknown order inside its bins could move each area. In
@@ -172,8 +174,7 @@ def _exact_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     The slices follow the quantiles of the probabilities, so they are even however those cluster.
     """
     valid = valid_scores(scores)
-    n_partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(SLICES_PER_PARTITION * n_partitions, MAX_SLICES)
+    n_slices = min(SLICES_PER_PARTITION * shuffle_partitions(scores.sparkSession), MAX_SLICES)
     edges = approximate_edges(valid, "probability", n_slices, relative_error=0.5 / n_slices)
     slicer = Bucketizer(
         splits=sorted({-math.inf, CUT_OFF, *edges, math.inf}),

@@ -20,7 +20,7 @@ from featuresieve.functions.expressions import (
     is_boolean,
     is_number,
     non_string_columns,
-    number_literal,
+    literal,
     present,
     quote,
     quoted,
@@ -38,7 +38,7 @@ def fill_gaps(rows: DataFrame, fills: dict[str, Number | None]) -> DataFrame:
     """Replace null and NaN in each given column by its fill value, keeping the column's type."""
     filled = {}
     for field in fields_of(rows, fills):
-        fill = number_literal(fills[field.name], field.dataType.simpleString())
+        fill = literal(fills[field.name], field.dataType.simpleString())
         filled[field.name] = f"coalesce({present(field)}, {fill})"
     return _replace_columns(rows, filled)
 
@@ -96,8 +96,8 @@ def prepare_by_name(
 
     def median_of(name: str) -> str:
         if not folds:
-            return number_literal(medians[name, NO_FOLD][1])
-        per_fold = array_of(number_literal(medians[name, fold][1]) for fold in folds.numbers)
+            return literal(medians[name, NO_FOLD][1])
+        per_fold = array_of(literal(medians[name, fold][1]) for fold in folds.numbers)
         return f"element_at({per_fold}, {HELD_OUT})"
 
     filled = {

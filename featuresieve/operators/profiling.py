@@ -120,12 +120,10 @@ def preflight(table: DataFrame, max_bins: int, layout: Layout = DEFAULT_LAYOUT)
         summaries.append([text_literal(field.name), f"count(*) - {n_present}", none_yet, verdict])
     schema = "feature string, n_missing bigint, no_categories bigint, verdict string"
 
-    categories = category_values(table, string_columns(table, features)).distinct()
-    categories = categories.groupBy("feature").agg(F.expr("count(*) AS n_categories"))
     too_many = f"verdict = 'ok' AND n_categories + 1 > {max_bins:d}"
     return (
         summarize_columns(table, summaries, schema)
-        .join(categories, "feature", "left")
+        .join(_count_categories(table, features), "feature", "left")
         .selectExpr(
             "feature",
             "n_missing",
@@ -159,3 +157,15 @@ def require_usable_features(table: DataFrame, max_bins: int, layout: Layout) ->
     """Fail on whatever ``preflight`` finds, except booleans, which training casts to 0 and 1."""
     unusable = preflight(table, max_bins, layout).where("verdict NOT IN ('ok', 'needs_cast')")
     refuse_features({row.feature: row.verdict for row in unusable.collect()})
+
+
+def require_trainable(train: DataFrame, features: Sequence[str], max_bins: int) -> None:
+    """Fail on what a forest cannot take at all. This also bounds the size of its dictionaries."""
+    refuse_features(schema_verdicts(train, features))
+    too_many = _count_categories(train, features).where(f"n_categories + 1 > {max_bins:d}")
+    refuse_features({row.feature: "too_many_categories" for row in too_many.collect()})
+
+
+def _count_categories(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    categories = category_values(table, string_columns(table, features)).distinct()
+    return categories.groupBy("feature").agg(F.expr("count(*) AS n_categories"))

@@ -2,10 +2,12 @@
 
 A split by key is only disjoint if every key is filled and names one row. All checks here are
 aggregations by key, so a key on a third of the rows shrinks to one row per task before any
-shuffle. Rows of one key are compared by fingerprint; a caller that goes on to use only the key
-and the label therefore shuffles no features at all.
+shuffle. Rows of one key are compared by a fingerprint of all their columns, so only the features
+that the caller goes on to use are shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,28 @@ from featuresieve.functions.expressions import (
 )
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
 from featuresieve.operators.lookup import Lookup
-from featuresieve.sources.workspace import stage
+from featuresieve.sources.workspace import shuffle_partitions, stage
 
 VERDICTS = ("null_key", "conflicting_key", "bad_label", "copy", "usable")
 COPIES_PER_CHUNK = 100_000
 
 
-def usable_rows(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The distinct rows with a valid label whose key is filled and on no differing row."""
-    return _usable(_key_groups(table, layout), layout).selectExpr(*quoted(table.columns))
+def usable_rows(
+    table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``unambiguous_rows`` that have a valid label."""
+    return unambiguous_rows(table, layout, features).where(layout.label_is_valid)
+
 
+def unambiguous_rows(
+    table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
+) -> DataFrame:
+    """The distinct rows whose key is filled and on no row that differs in any column.
 
-def unambiguous_rows(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``usable_rows`` whatever their label."""
-    return _key_groups(table, layout).where("NOT _conflict").selectExpr(*quoted(table.columns))
+    They come with the key, the label and ``features``, by default all, in table order.
+    """
+    groups = _key_groups(table, layout, layout.features(table) if features is None else features)
+    return groups.where("NOT _conflict").drop("_conflict", "_n_rows")
 
 
 def separate_unusable(
@@ -39,16 +49,16 @@ def separate_unusable(
 ) -> tuple[DataFrame, DataFrame]:
     """The usable rows, and every other input row with the first of ``VERDICTS`` that applies."""
     columns = quoted(table.columns)
-    groups = stage(_key_groups(table, layout))
-    usable = _usable(groups, layout)
+    groups = stage(_key_groups(table, layout, layout.features(table)))
+    usable = groups.where(f"NOT _conflict AND {layout.label_is_valid}")
 
     conflicts = Lookup.of(groups.where("_conflict").select(*quoted(layout.keys), "_conflict"))
     verdict = f"""CASE WHEN NOT ({layout.key_is_filled}) THEN 'null_key'
                        WHEN _conflict THEN 'conflicting_key'
                        WHEN NOT {layout.label_is_valid} THEN 'bad_label' END"""
-    judged = conflicts.attach_to(table, layout.keys).selectExpr(*columns, f"{verdict} AS verdict")
+    marked = conflicts.attach_to(table, layout.keys).selectExpr(*columns, f"{verdict} AS verdict")
     copies = _surplus_copies(usable, layout).selectExpr(*columns, "'copy' AS verdict")
-    return usable.selectExpr(*columns), judged.where("verdict IS NOT NULL").union(copies)
+    return usable.selectExpr(*columns), marked.where("verdict IS NOT NULL").union(copies)
 
 
 def verdict_counts(
@@ -63,9 +73,9 @@ def verdict_counts(
     every_verdict = usable.sparkSession.sql(
         f"SELECT explode({array_of(map(text_literal, VERDICTS))}), NULL, 0, 0"
     )
-    judged = unusable.selectExpr("verdict", *tally).union(usable.selectExpr("'usable'", *tally))
+    marked = unusable.selectExpr("verdict", *tally).union(usable.selectExpr("'usable'", *tally))
     return (
-        judged.union(every_verdict)
+        marked.union(every_verdict)
         .groupBy("verdict")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
@@ -93,32 +103,35 @@ def repeated_keys(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return per_key.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")
 
 
-def _key_groups(table: DataFrame, layout: Layout) -> DataFrame:
+def _key_groups(table: DataFrame, layout: Layout, features: Sequence[str]) -> DataFrame:
     """One row per filled key: any of its rows, their number, and whether they differ."""
     values = [field for field in table.schema if field.name not in layout.keys]
-    return (
-        table.where(layout.key_is_filled)
-        .withColumn("_fingerprint", F.expr(row_fingerprint(values)))
-        .groupBy(*quoted(layout.keys))
-        .agg(
-            F.expr("count(*) AS _n_rows"),
-            F.expr("min(_fingerprint) != max(_fingerprint) AS _conflict"),
-            *[F.expr(f"first({name}) AS {name}") for name in quoted(f.name for f in values)],
-        )
+    label = quote(layout.label)
+    # One struct is aggregated about twice as fast as its fields are one by one.
+    packed = table.where(layout.key_is_filled).selectExpr(
+        *quoted(layout.key_and_label),
+        f"{struct_of(quoted(features))} AS _features",
+        f"{row_fingerprint(values)} AS _fingerprint",
     )
-
-
-def _usable(groups: DataFrame, layout: Layout) -> DataFrame:
-    return groups.where(f"NOT _conflict AND {layout.label_is_valid}")
+    groups = packed.groupBy(*quoted(layout.keys)).agg(
+        F.expr("count(*) AS _n_rows"),
+        F.expr("min(_fingerprint) != max(_fingerprint) AS _conflict"),
+        F.expr(f"first({label}) AS {label}"),
+        F.expr("first(_features) AS _features"),
+    )
+    source = {name: f"_features.{quote(name)} AS {quote(name)}" for name in features}
+    source.update({name: quote(name) for name in layout.key_and_label})
+    kept = [source[name] for name in table.columns if name in source]
+    return groups.selectExpr(*kept, "_n_rows", "_conflict")
 
 
 def _surplus_copies(groups: DataFrame, layout: Layout) -> DataFrame:
     """Each group's row again for all copies but one; a large group is unfolded by many tasks."""
-    chunks = groups.where("_n_rows > 1").selectExpr(
-        "*", f"explode(sequence(2L, _n_rows, {COPIES_PER_CHUNK}L)) AS _chunk"
+    chunk_starts = f"explode(sequence(2L, _n_rows, {COPIES_PER_CHUNK}L)) AS _start"
+    chunk = f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK - 1}, _n_rows))) AS _copy"
+    return (
+        groups.where("_n_rows > 1")
+        .selectExpr("*", chunk_starts)
+        .repartition(shuffle_partitions(groups.sparkSession), *quoted(layout.keys), "_start")
+        .selectExpr("*", chunk)
     )
-    return chunks.repartition(
-        int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        *quoted(layout.keys),
-        "_chunk",
-    ).selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {COPIES_PER_CHUNK - 1}, _n_rows)))")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import (
     count_true,
-    number_literal,
+    literal,
     quote,
     quoted,
     random_draw,
@@ -104,7 +104,7 @@ def with_bucket(
 
     Unlike ``Bucketizer`` this accepts repeated edges, which the quantiles of a lumpy target have.
     """
-    reached = count_true(f"{number_literal(edge)} <= {quote(column)}" for edge in edges)
+    reached = count_true(f"{literal(edge)} <= {quote(column)}" for edge in edges)
     return rows.withColumn(bucket, F.expr(reached))
 
 

@@ -9,7 +9,6 @@ from featuresieve.sources.workspace import new_folder
 
 MODEL = ["run_name", "n_features"]
 MODEL_AND_SET = [*MODEL, "set_name"]
-AREA_TOLERANCE = 0.01
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +93,8 @@ FROM trapezoids GROUP BY 1, 2, 3
 
 
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas from one pass over the scores, each proven to be within ``AREA_TOLERANCE``."""
-    coarse = metrics.approximate_metrics(_scores(spark, data_dir), MODEL_AND_SET, AREA_TOLERANCE)
+    """Both areas from one pass over the scores, each proven to be within 0.01 of the exact one."""
+    coarse = metrics.approximate_metrics(_scores(spark, data_dir), MODEL_AND_SET)
     n_rows = "n_positive + n_negative AS n_rows"
     return coarse.selectExpr(*MODEL_AND_SET, n_rows, "roc_area", "pr_area")
 

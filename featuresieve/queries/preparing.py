@@ -53,7 +53,7 @@ def fold_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's exact fill values, learnt from the other four folds so that nothing leaks."""
     mart, features = _mart(spark, data_dir)
     amounts, folds = Routing.of(mart, features).by_route[Route.MEDIAN], Folds()
-    usable = stage(usable_rows(mart).selectExpr(*KEYS, LABEL, *quoted(amounts)))
+    usable = stage(usable_rows(mart, features=amounts))
     medians = quantiles.interpolated_medians(folds.assign(usable, DEFAULT_LAYOUT), amounts, folds)
     rows = [(fold, name, *found) for (name, fold), found in medians.items()]
     schema = "fold int, feature string, n_present bigint, median_value double"

@@ -29,7 +29,7 @@ _SHUFFLED = splits.random_order(KEYS, DEFAULT_SEED)
 
 
 def _usable_labels(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    return usable_rows(table, layout).select(layout.key_and_label)
+    return usable_rows(table, layout, features=[])
 
 
 def stratified_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

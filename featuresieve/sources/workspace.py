@@ -31,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/featuresieve/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session expects a shuffle of its data to need."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
-from featuresieve.operators.forest import score
+from featuresieve.operators.forest import binary_scores
 from featuresieve.plans.refresh import DELIVERY_ID, distinct_deliveries
 from featuresieve.sources.keyed_table import KeyedTable
 from featuresieve.sources.models import load_model
@@ -24,8 +24,8 @@ def score_deliveries(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each delivery's score by a saved model to Parquet. The state holds only the ids."""
-    keep = [DELIVERY_ID, *layout.keys]
-    scores = score(load_model(model_folder), distinct_deliveries(feed), keep)
+    predictions = load_model(model_folder).transform(distinct_deliveries(feed))
+    scores = binary_scores(predictions, [DELIVERY_ID, *layout.keys])
     writer = scores.writeStream.format("parquet").option("path", output_dir)
     return start(writer, progress_dir, interval)
 
