@@ -16,6 +16,7 @@ from featuresieve.functions.expressions import (
     quote,
     quoted,
     row_fingerprint,
+    struct_of,
     text_literal,
 )
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
