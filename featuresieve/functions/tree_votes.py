@@ -1,18 +1,21 @@
-"""The numpy step of cross-validation: grow a few bagged Gini trees on one region and vote.
+"""The numpy step of cross-validation: grow a few bagged Gini trees on one block and vote.
 
-The input is a bounded block of *cells*: distinct feature tuples with their row counts per class.
-Trees are never stored. All trees of a call grow together, level by level, and the held-out cells
-travel down with the training cells until they reach a leaf.
+A block is a bounded number of *cells*: distinct feature tuples with their row counts per class.
+Trees are never stored. They grow together, level by level, and the held-out cells travel down
+with the training cells until they reach a leaf. A *member* is one cell in one tree, and the members
+of a node always lie next to each other, so that a level is a few operations on whole arrays.
 """
 
 import math
 
 import numpy as np
 
-# Node, value rank and member index are packed into one 63-bit sort key.
+# Node, rank of the value and member are packed into one sort key of three times this many bits.
 _BITS = 21
-MAX_MEMBERS = 1 << _BITS
-_MEMBERS_AT_ONCE = 100_000
+_LOW_BITS = (1 << _BITS) - 1
+
+# Trees are grown in batches whose arrays fit the processor's cache.
+_MEMBERS_AT_ONCE = 130_000
 
 # Leaf shares are returned as integers, so that their sum does not depend on the order of adding.
 VOTE_SCALE = 1 << 30
@@ -31,127 +34,146 @@ def tree_votes(values, counts, held_out, class_weights, n_trees, min_leaf, rng):
     """
     if np.count_nonzero(counts.sum(axis=0)) < 2:
         # Nothing can be split, and bagging would only turn a balanced tie into a coin toss.
-        return np.repeat(_votes_of(counts.sum(axis=1, keepdims=True), class_weights), held_out.size) * n_trees
+        share = _shares(counts.sum(axis=1, keepdims=True), class_weights)
+        return np.repeat(share * n_trees, held_out.size)
+
     ranks = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
     together = max(1, _MEMBERS_AT_ONCE // values.shape[1])
-    batches = (min(together, n_trees - done) for done in range(0, n_trees, together))
-    return sum(_grow(values, ranks, counts, held_out, class_weights, n, min_leaf, rng) for n in batches)
+    votes = np.zeros(held_out.size, dtype=np.int64)
+    for done in range(0, n_trees, together):
+        n = min(together, n_trees - done)
+        probes = np.add.outer(np.arange(n) * values.shape[1], held_out)
+        trees = _Trees(values, ranks, counts, n, class_weights, min_leaf, rng)
+        votes += trees.grow(probes).sum(axis=0)
+    return votes
+
+
+class _Trees:
+    """A batch of trees. A ``totals`` array is (distinct rows, class-0 draws, class-1 draws)."""
+
+    def __init__(self, values, ranks, counts, n_trees, class_weights, min_leaf, rng):
+        self.values = np.tile(values, n_trees)
+        self.sort_keys = np.tile(ranks << _BITS, n_trees) | np.arange(self.values.shape[1])
+        self.bag = _bootstrap(np.tile(counts, n_trees), rng)
+        self.class_weights, self.min_leaf, self.rng = class_weights, min_leaf, rng
+
+    def grow(self, probes):
+        """The class-1 share of the leaf that each of ``probes``, trees x members, ends in."""
+        (n_features, n_members), n_trees = self.values.shape, len(probes)
+        per_tree = self.bag.reshape(3, n_trees, -1)
+        member, size = np.flatnonzero(self.bag[0]), np.count_nonzero(per_tree[0], axis=1)
+        totals, constant = per_tree.sum(axis=2), np.zeros((n_trees, n_features), dtype=bool)
+        probe, node = probes.ravel(), np.repeat(np.arange(n_trees), probes.shape[1])
+        shares = np.zeros(n_members, dtype=np.int64)
+
+        while probe.size:
+            feature, n_left, left = self._split(member, size, totals, constant)
+            is_split = feature >= 0
+            goes_on = is_split[node]
+            shares[probe[~goes_on]] = _shares(totals[1:], self.class_weights)[node[~goes_on]]
+
+            member = member[np.repeat(is_split, size)]
+            feature, n_left, left = feature[is_split], n_left[is_split], left[:, is_split]
+            size = _interleave(n_left, size[is_split] - n_left)
+            totals = _interleave(left, totals[:, is_split] - left)
+            constant = np.repeat(constant[is_split], 2, axis=0)
+
+            first_right = np.cumsum(size)[::2]
+            below, above = (self.values[feature, member[first_right - back]] for back in (1, 0))
+            probe, parent = probe[goes_on], (np.cumsum(is_split) - 1)[node[goes_on]]
+            value = self.values.take(feature[parent] * n_members + probe)
+            node = 2 * parent + (value > _threshold(below, above)[parent])
+        return shares[probes]
+
+    def _split(self, member, size, totals, constant):
+        """Each node's best feature (-1 for a leaf), and the size and totals of its left child.
+
+        A node tries a random square root of the features, and draws on while they are constant.
+        ``member`` is left sorted by the best feature, and ``constant`` learns what was seen.
+        """
+        n_nodes, n_features = constant.shape
+        feature, n_left = np.full(n_nodes, -1), np.zeros(n_nodes, dtype=np.int64)
+        left, best_gain = np.zeros_like(totals), np.full(n_nodes, -1.0)
+
+        turn = self.rng.random((n_features, n_nodes))
+        last_turn = np.sort(turn, axis=0)[math.isqrt(n_features) - 1]
+        turn[constant.T] = np.inf
+        is_open = (totals[0] >= 2 * self.min_leaf) & (totals[1] > 0) & (totals[2] > 0)
+        deadline = np.where(is_open, 1.0, -1.0)
+
+        while (searching := turn.min(axis=0) <= deadline).any():
+            nodes, inside = np.flatnonzero(searching), np.repeat(searching, size)
+            tried, unsorted = turn[:, nodes].argmin(axis=0), member[inside]
+            ordered, varies, gain, cut, reached = self._scan(
+                unsorted, size[nodes], totals[:, nodes], tried
+            )
+            turn[tried, nodes], constant[nodes, tried] = np.inf, ~varies
+            deadline[nodes[varies]] = last_turn[nodes[varies]]
+
+            better = gain > best_gain[nodes]
+            member[inside] = np.where(np.repeat(better, size[nodes]), ordered, unsorted)
+            at = nodes[better]
+            feature[at], best_gain[at] = tried[better], gain[better]
+            n_left[at], left[:, at] = cut[better], reached[:, better]
+        return feature, n_left, left
+
+    def _scan(self, member, size, totals, tried):
+        """Sort each node by its ``tried`` feature and find the cut that lowers Gini the most."""
+        first = np.cumsum(size) - size
+        key = self.sort_keys.take(np.repeat(tried * self.values.shape[1], size) + member)
+        key |= np.repeat(np.arange(size.size) << 2 * _BITS, size)
+        key.sort()
+        member, value = key & _LOW_BITS, key >> _BITS
+
+        # Taking the previous node's totals off makes the running sums restart in every node.
+        running = self.bag.take(member, axis=1)
+        running[:, first[1:]] -= totals[:, :-1]
+        np.cumsum(running, axis=1, out=running)
+
+        rows = running[0]
+        allowed = (rows >= self.min_leaf) & (rows <= np.repeat(totals[0] - self.min_leaf, size))
+        allowed[:-1] &= value[1:] != value[:-1]
+        negative, positive = running[1:] * self.class_weights[:, None]
+        all_negative, all_positive = totals[1:] * self.class_weights[:, None]
+        weight, all_weight = negative + positive, all_negative + all_positive
+        surplus = positive - weight * np.repeat(all_positive / all_weight, size)
+        spread = weight * (np.repeat(all_weight, size) - weight)
+        gain = np.divide(surplus * surplus, spread, out=np.full(key.size, -1.0), where=allowed)
+
+        best = np.maximum.reduceat(gain, first)
+        peaks = np.flatnonzero(gain == np.repeat(best, size))
+        last_left = peaks[np.searchsorted(peaks, first)]
+        varies = value[first] != value[first + size - 1]
+        return member, varies, best, last_left - first + 1, running[:, last_left]
 
 
-def _votes_of(draws, class_weights):
+def _bootstrap(counts, rng):
+    """Per member: the distinct rows drawn, and the draws of class 0 and of class 1."""
+    bag = np.zeros((3, counts.shape[1]), dtype=np.int64)
+    for label, n_rows in enumerate(counts, start=1):
+        member = np.flatnonzero(n_rows)
+        drawn = n_rows[member]
+        for time, chance in enumerate(_DRAWN_AT_LEAST[1:] / _DRAWN_AT_LEAST[:-1]):
+            drawn = rng.binomial(drawn, chance)
+            member, drawn = member[drawn > 0], drawn[drawn > 0]
+            bag[label, member] += drawn
+            if time == 0:
+                bag[0, member] += drawn
+    return bag
+
+
+def _shares(draws, class_weights):
     negative, positive = draws * class_weights[:, None]
     share = positive / np.maximum(negative + positive, np.finfo(float).tiny)
     return np.rint(share * VOTE_SCALE).astype(np.int64)
 
 
-def _grow(values, ranks, counts, held_out, class_weights, n_trees, min_leaf, rng):
-    n_cells = values.shape[1]
-    votes = np.zeros(n_cells, dtype=np.int64)
-    bag = _bootstrap(np.tile(counts, n_trees), rng)
-    drawn = np.flatnonzero(bag[0])
-    bag = bag.take(drawn, axis=1)
-    node, cell = np.divmod(drawn, n_cells)
-    probe_node, probe = np.repeat(np.arange(n_trees), held_out.size), np.tile(held_out, n_trees)
-
-    n_nodes = n_trees
-    while n_nodes:
-        totals = np.stack([np.bincount(node, row, n_nodes) for row in bag])
-        feature, threshold = _choose_splits(
-            values, ranks, node, cell, bag, totals, class_weights, min_leaf, rng
-        )
-        is_split = feature >= 0
+def _threshold(below, above):
+    """Half way between two values, or the lower one where no number lies between them."""
+    with np.errstate(invalid="ignore"):
+        middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
 
-        arrived = ~is_split[probe_node]
-        np.add.at(votes, probe[arrived], _votes_of(totals[1:], class_weights)[probe_node[arrived]])
 
-        bag = bag.compress(is_split[node], axis=1)
-        node, cell = _descend(values, feature, threshold, node, cell)
-        probe_node, probe = _descend(values, feature, threshold, probe_node, probe)
-        n_nodes = 2 * np.count_nonzero(is_split)
-    return votes[held_out]
-
-
-def _bootstrap(counts, rng):
-    """Per cell: the distinct rows drawn, and the draws of class 0 and of class 1."""
-    first, *again = _DRAWN_AT_LEAST[1:] / _DRAWN_AT_LEAST[:-1]
-    draws = rng.binomial(counts, first)
-    distinct = draws.sum(axis=0)
-    where = np.flatnonzero(draws)
-    remaining = draws.take(where)
-    for chance in again:
-        remaining = rng.binomial(remaining, chance)
-        where, remaining = where[remaining > 0], remaining[remaining > 0]
-        draws.flat[where] += remaining
-    return np.vstack([distinct, draws]).astype(float)
-
-
-def _choose_splits(values, ranks, node, cell, bag, totals, class_weights, min_leaf, rng):
-    """Each node's best (feature, threshold) among a random square root of the features.
-
-    A node that has only drawn constant features draws on. Leaves get feature -1.
-    """
-    (n_features, n_cells), n_nodes = values.shape, totals.shape[1]
-    feature, threshold = np.full(n_nodes, -1), np.zeros(n_nodes)
-    least_impurity = np.full(n_nodes, np.inf)
-    searching = (totals[0] >= 2 * min_leaf) & (totals[1] > 0) & (totals[2] > 0)
-    has_varied = np.zeros(n_nodes, dtype=bool)
-
-    for n_tried, tried in enumerate(rng.random((n_features, n_nodes)).argsort(axis=0), start=1):
-        member = np.flatnonzero(searching[node])
-        if not member.size:
-            break
-        owner = node[member]
-        rank = ranks.take(tried[owner] * n_cells + cell[member])
-        packed = np.sort(owner << 2 * _BITS | rank << _BITS | member)
-        owner, member = packed >> 2 * _BITS, packed & (MAX_MEMBERS - 1)
-
-        change = packed[1:] ^ packed[:-1]
-        cut = np.flatnonzero((change >= 1 << _BITS) & (change < 1 << 2 * _BITS))
-        has_varied[owner[cut]] = True
-        cut, impurity = _best_cuts(
-            cut, owner, bag.take(member, axis=1), totals * searching, class_weights, min_leaf
-        )
-
-        better = impurity < least_impurity[owner[cut]]
-        cut, at = cut[better], owner[cut[better]]
-        least_impurity[at], feature[at] = impurity[better], tried[at]
-        below, above = (values[tried[at], cell[member[side]]] for side in (cut, cut + 1))
-        with np.errstate(invalid="ignore"):
-            middle = below / 2 + above / 2
-        threshold[at] = np.where(middle < above, middle, below)
-
-        if n_tried >= math.isqrt(n_features):
-            searching &= ~has_varied
-    return feature, threshold
-
-
-def _best_cuts(cut, owner, bag, totals, class_weights, min_leaf):
-    """Of the positions ``cut`` in members sorted by node and value, each node's purest one."""
-    running = np.cumsum(bag, axis=1)
-    through = np.cumsum(totals, axis=1)
-    before = through - totals
-
-    at, rows = owner[cut], running[0, cut]
-    cut = cut[(rows >= (before[0] + min_leaf)[at]) & (rows <= (through[0] - min_leaf)[at])]
-    at, draws = owner[cut], running[1:].take(cut, axis=1)
-
-    impurity = np.zeros(cut.size)
-    for side in (draws - before[1:].take(at, axis=1), through[1:].take(at, axis=1) - draws):
-        negative, positive = side * class_weights[:, None]
-        impurity += negative * positive / (negative + positive)
-
-    least = np.full(totals.shape[1], np.inf)
-    np.minimum.at(least, at, impurity)
-    best = np.flatnonzero(impurity == least[at])
-    best = best[np.diff(at[best], prepend=-1) > 0]
-    return cut[best], impurity[best]
-
-
-def _descend(values, feature, threshold, node, cell):
-    """Move members of split nodes to their child, numbered densely; members of leaves leave."""
-    is_split = feature >= 0
-    left_child = 2 * (np.cumsum(is_split) - 1)
-    stays = np.flatnonzero(is_split[node])
-    node, cell = node[stays], cell[stays]
-    goes_right = values.take(feature[node] * values.shape[1] + cell) > threshold[node]
-    return left_child[node] + goes_right, cell
+def _interleave(left, right):
+    return np.stack([left, right], axis=-1).reshape(*left.shape[:-1], -1)

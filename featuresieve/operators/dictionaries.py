@@ -40,25 +40,17 @@ def by_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("feature", "category", "n_rows", f"{POSITION} AS code")
 
 
-def by_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Codes from 0 in code point order."""
-    ranked = with_position(category_values(rows, columns).distinct(), ["feature"], ["category"])
-    return ranked.selectExpr("feature", "category", f"{POSITION} AS code")
+def by_value(rows: DataFrame, columns: Sequence[str], folds: Folds | None = None) -> DataFrame:
+    """Codes from 0 in code point order.
 
-
-def by_value_per_fold(rows: DataFrame, columns: Sequence[str], folds: Folds) -> DataFrame:
-    """``by_value`` for each ``HELD_OUT`` fold, learnt from the other folds, in one pass."""
-    fold = quote(folds.column)
-    training = (
-        category_values(rows, columns, keep=[folds.column])
-        .groupBy("feature", "category")
-        .agg(F.expr(f"min({fold}) AS first_fold"), F.expr(f"max({fold}) AS last_fold"))
-        .selectExpr("*", f"explode({folds.all_numbers}) AS {HELD_OUT}")
-        .where(f"first_fold != {HELD_OUT} OR last_fold != {HELD_OUT}")
-        .select("feature", HELD_OUT, "category")
-    )
-    ranked = with_position(training, ["feature", HELD_OUT], ["category"])
-    return ranked.selectExpr("feature", HELD_OUT, "category", f"{POSITION} AS code")
+    With ``folds``, one pass gives a dictionary per ``HELD_OUT`` fold, learnt from the other folds.
+    """
+    if folds:
+        groups, categories = ["feature", HELD_OUT], _training_categories(rows, columns, folds)
+    else:
+        groups, categories = ["feature"], category_values(rows, columns).distinct()
+    ranked = with_position(categories, groups, ["category"])
+    return ranked.selectExpr(*groups, "category", f"{POSITION} AS code")
 
 
 def index_strings(rows: DataFrame, dictionary: Lookup, columns: Sequence[str]) -> DataFrame:
@@ -77,6 +69,19 @@ def encode_ordinals(rows: DataFrame, dictionary: Lookup, columns: Sequence[str])
     return _encode(rows, dictionary, fallbacks)
 
 
+def _training_categories(rows: DataFrame, columns: Sequence[str], folds: Folds) -> DataFrame:
+    """A category is known to every held-out fold, unless it occurs in that fold alone."""
+    fold = quote(folds.column)
+    return (
+        category_values(rows, columns, keep=[folds.column])
+        .groupBy("feature", "category")
+        .agg(F.expr(f"min({fold}) AS first_fold"), F.expr(f"max({fold}) AS last_fold"))
+        .selectExpr("*", f"explode({folds.all_numbers}) AS {HELD_OUT}")
+        .where(f"first_fold != {HELD_OUT} OR last_fold != {HELD_OUT}")
+        .select("feature", HELD_OUT, "category")
+    )
+
+
 def _encode(rows: DataFrame, dictionary: Lookup, fallbacks: dict[str, str]) -> DataFrame:
     per_fold = [HELD_OUT] if HELD_OUT in dictionary.table.columns else []
     output = {name: quote(name) for name in rows.columns}

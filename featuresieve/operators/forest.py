@@ -6,18 +6,18 @@ turned into a self-contained pipeline that scores raw rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuresieve.concurrency import side_by_side
 from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import (
     array_of,
@@ -29,16 +29,20 @@ from featuresieve.functions.expressions import (
 )
 from featuresieve.layout import DEFAULT_LAYOUT, LabelKind, Layout
 from featuresieve.operators import profiling, weights
+from featuresieve.operators.groves import GroveClassifier, GroveRegressor
 from featuresieve.operators.metrics import CUT_OFF
 from featuresieve.operators.quantiles import lower_medians
 from featuresieve.settings import DEFAULT_SEED, ForestSettings
 from featuresieve.sources.tables import summary_frame
 
 MAX_CLASSES = 1000
+PREDICTED_CLASS = "predicted_class"
 
-# Spark bags rows per partition, so the partitioning depends on the number of rows alone.
-MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 100_000
+# Spark bags rows per partition, so the partitioning depends on the number of rows alone. Every
+# partition ships a full set of histograms per level, so they grow once there are enough of them.
+MIN_PARTITIONS = 2
+ENOUGH_PARTITIONS = 2000
+ROWS_PER_PARTITION = (30_000, 500_000)
 
 # Multiples of this add up without rounding, so the order in which tasks finish changes no split.
 _WEIGHT_UNIT = 2.0**-16
@@ -47,23 +51,6 @@ _LABEL = "_label"
 _IS_TRAIN = "_is_train"
 
 
-def _with_lazy_trees(estimator: type, model: type) -> type:
-    """The estimator, minus the seconds PySpark spends on wrapping every tree of each new model."""
-
-    class Model(model):
-        trees = property(lambda self: super().trees)
-
-    class Estimator(estimator):
-        def _create_model(self, java_model):
-            return Model(java_model)
-
-    return Estimator
-
-
-_Classifier = _with_lazy_trees(RandomForestClassifier, RandomForestClassificationModel)
-_Regressor = _with_lazy_trees(RandomForestRegressor, RandomForestRegressionModel)
-
-
 @dataclass(frozen=True)
 class Forest:
     """A fit: its features' importances, and the stages from prepared rows to predictions."""
@@ -88,28 +75,20 @@ class Preparation:
         return cls(train, {name: median or 0.0 for name, median in medians.items()})
 
     def column(self, feature: str) -> str:
-        """The prepared feature's name, without the characters that Spark ML cannot address."""
         suffix = profiling.IMPUTED_SUFFIX if feature in self.medians else profiling.INDEXED_SUFFIX
-        return feature.replace(".", "_dot_").replace("`", "_tick_") + suffix
+        return _prepared_name(feature, suffix)
 
-    def stages(self, features: Sequence[str]) -> list[Transformer]:
-        """Strings become unordered categories, with a last one for null and unseen values."""
-        selected = ["*"] + [
+    def filler(self, features: Sequence[str]) -> Transformer:
+        filled = [
             f"coalesce(nanvl(double({quote(name)}), NULL), {literal(self.medians[name])})"
             f" AS {quote(self.column(name))}"
             for name in features
             if name in self.medians
         ]
-        filler = SQLTransformer(statement=f"SELECT {', '.join(selected)} FROM __THIS__")
-        strings = string_columns(self.train, features)
-        if not strings:
-            return [filler]
-        indexer = StringIndexer(
-            inputCols=quoted(strings),
-            outputCols=[self.column(name) for name in strings],
-            handleInvalid="keep",
-        )
-        return [filler, indexer.fit(self.train)]
+        return SQLTransformer(statement=f"SELECT {', '.join(['*', *filled])} FROM __THIS__")
+
+    def stages(self, features: Sequence[str]) -> list[Transformer]:
+        return [self.filler(features), *_indexers(self.train, features)]
 
 
 @dataclass(frozen=True)
@@ -118,7 +97,7 @@ class TrainingSet:
 
     rows: DataFrame
     preparation: Preparation
-    estimator: RandomForestClassifier | RandomForestRegressor
+    estimator: GroveClassifier | GroveRegressor
     last_stages: list[Transformer]
 
     def fit(self, features: Sequence[str]) -> Forest:
@@ -154,41 +133,44 @@ def training_set(
     also after a lost executor.
     """
     train = rows.where(is_train)
-    profiling.require_trainable(train, features, settings.max_bins)
-    parameters = {
-        "labelCol": _LABEL,
-        "numTrees": settings.num_trees,
-        "maxDepth": settings.max_depth,
-        "maxBins": settings.max_bins,
-        "minInstancesPerNode": settings.min_instances_per_node,
-        "cacheNodeIds": True,
-        "seed": seed,
-    }
-    if layout.label_kind == LabelKind.CONTINUOUS:
-        n_rows, last_stages = train.count(), []
-        labelled = [F.expr(f"double({quote(layout.label)}) AS {_LABEL}")]
-        estimator = _Regressor(**parameters)
-    else:
-        classes = _Classes.of(train, layout)
-        n_rows, labelled = classes.n_rows, classes.label_and_weight(layout.label)
-        last_stages = [classes.namer()] if layout.label_kind == LabelKind.MULTICLASS else []
-        estimator = _Classifier(weightCol=weights.SAMPLE_WEIGHT, **parameters)
-    if not n_rows:
-        raise SelectionError("there are no rows to train on")
-
-    keys, preparation = quoted(layout.keys), Preparation.learn(train, features)
-    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
-    ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    profiling.refuse_features(profiling.schema_verdicts(train, features))
+    target, preparation, indexers = side_by_side(
+        rows.sparkSession,
+        [
+            partial(_Target.of, train, layout),
+            partial(Preparation.learn, train, features),
+            partial(_checked_indexers, train, features, settings.max_bins),
+        ],
+    )
+    estimator = target.estimator(
+        labelCol=_LABEL,
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_instances_per_node,
+        cacheNodeIds=True,
+        seed=seed,
+    )
+
+    keys = quoted(layout.keys)
+    ordered = rows.repartition(partitions_for(target.n_rows), *keys).sortWithinPartitions(*keys)
+    prepared = PipelineModel([preparation.filler(features), *indexers]).transform(ordered)
     kept = [preparation.column(name) if name in features else name for name in rows.columns]
-    prepared = PipelineModel(preparation.stages(features)).transform(ordered)
     columns = map(F.expr, [f"{is_train} AS {_IS_TRAIN}", *quoted(kept)])
-    prepared = prepared.select(*labelled, *columns).persist()
+    prepared = prepared.select(*target.columns, *columns).persist()
     try:
-        yield TrainingSet(prepared, preparation, estimator, last_stages)
+        yield TrainingSet(prepared, preparation, estimator, target.last_stages)
     finally:
         prepared.unpersist()
 
 
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a forest's training rows are cut into."""
+    fewest, most = ROWS_PER_PARTITION
+    per_partition = min(max(n_rows / ENOUGH_PARTITIONS, fewest), most)
+    return max(MIN_PARTITIONS, math.ceil(n_rows / per_partition))
+
+
 def importance_ranking(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
     """The features by falling importance, ties by name, with their ``place`` from 1."""
     ordered = sorted(importances, key=lambda name: (-importances[name], name))
@@ -203,40 +185,70 @@ def binary_scores(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     return scores.selectExpr("*", f"int(probability > {CUT_OFF}) AS prediction")
 
 
+def _prepared_name(feature: str, suffix: str) -> str:
+    """The name without the characters that Spark ML cannot address."""
+    return feature.replace(".", "_dot_").replace("`", "_tick_") + suffix
+
+
+def _indexers(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
+    """Strings become unordered categories, with a last one for null and unseen values."""
+    strings = string_columns(train, features)
+    if not strings:
+        return []
+    indexed = [_prepared_name(name, profiling.INDEXED_SUFFIX) for name in strings]
+    indexer = StringIndexer(inputCols=quoted(strings), outputCols=indexed, handleInvalid="keep")
+    return [indexer.fit(train)]
+
+
+def _checked_indexers(
+    train: DataFrame, features: Sequence[str], max_bins: int
+) -> list[Transformer]:
+    """An indexer gathers its categories in one place, so they are counted first."""
+    profiling.require_few_categories(train, features, max_bins)
+    return _indexers(train, features)
+
+
 @dataclass(frozen=True)
-class _Classes:
-    """The training classes in ascending order as SQL literals, and their balanced weights."""
+class _Target:
+    """What a kind of label asks for: its estimator, training columns and stages after the trees."""
 
-    values: list[str]
-    weights: list[float]
     n_rows: int
+    estimator: Callable[..., GroveClassifier | GroveRegressor]
+    columns: list[Column]
+    last_stages: list[Transformer]
+
+    @classmethod
+    def of(cls, train: DataFrame, layout: Layout) -> "_Target":
+        if layout.label_kind != LabelKind.CONTINUOUS:
+            return cls._of_classes(train, layout)
+        if not (n_rows := train.count()):
+            raise SelectionError("there are no rows to train on")
+        label = F.expr(f"double({quote(layout.label)}) AS {_LABEL}")
+        return cls(n_rows, GroveRegressor, [label], [])
 
     @classmethod
-    def of(cls, train: DataFrame, layout: Layout) -> "_Classes":
-        counts = weights.with_balanced_weight(weights.class_counts(train, layout.label))
-        found = counts.orderBy(quote(layout.label)).limit(MAX_CLASSES + 1).collect()
+    def _of_classes(cls, train: DataFrame, layout: Layout) -> "_Target":
+        """Classes are numbered in ascending order; a last stage turns numbers back into labels."""
+        counts = weights.class_counts(train, layout.label).orderBy(quote(layout.label))
+        counts = dict(counts.limit(MAX_CLASSES + 1).collect())
         if layout.label_kind == LabelKind.BINARY:
-            weights.require_both_classes({value for value, _, _ in found})
-        if not 2 <= len(found) <= MAX_CLASSES:
+            weights.require_both_classes(set(counts))
+        if not 2 <= len(counts) <= MAX_CLASSES:
             raise SelectionError(f"the training rows need from 2 to {MAX_CLASSES} classes")
-        sql_type = train.schema[layout.label].dataType.simpleString()
-        return cls(
-            [literal(value, sql_type) for value, _, _ in found],
-            [round(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT for _, _, weight in found],
-            sum(n_rows for _, n_rows, _ in found),
-        )
-
-    def label_and_weight(self, label: str) -> list[Column]:
-        """The class number, whose metadata saves Spark a pass to count classes, and the weight."""
-        number = f"int(array_position({array_of(self.values)}, {quote(label)})) - 1"
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(self.values)}}
-        weight = f"get({array_of(map(literal, self.weights))}, {number})"
-        return [
+
+        n_rows, sql_type = sum(counts.values()), train.schema[layout.label].dataType.simpleString()
+        classes = array_of(literal(value, sql_type) for value in counts)
+        balanced = (n_rows / (len(counts) * n) for n in counts.values())
+        exact = array_of(literal(round(w / _WEIGHT_UNIT) * _WEIGHT_UNIT) for w in balanced)
+        number = f"int(array_position({classes}, {quote(layout.label)})) - 1"
+        # The metadata saves Spark a pass to count the classes.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
+        columns = [
             F.expr(f"double({number})").alias(_LABEL, metadata=metadata),
-            F.expr(f"{weight} AS {weights.SAMPLE_WEIGHT}"),
+            F.expr(f"get({exact}, {number}) AS {weights.SAMPLE_WEIGHT}"),
         ]
-
-    def namer(self) -> Transformer:
-        """A stage that turns the predicted class number back into the label's own value."""
-        predicted = f"{array_of(self.values)}[int(prediction)]"
-        return SQLTransformer(statement=f"SELECT *, {predicted} AS predicted_class FROM __THIS__")
+        naming = f"SELECT *, {classes}[int(prediction)] AS {PREDICTED_CLASS} FROM __THIS__"
+        is_multiclass = layout.label_kind == LabelKind.MULTICLASS
+        last_stages = [SQLTransformer(statement=naming)] if is_multiclass else []
+        estimator = partial(GroveClassifier, weightCol=weights.SAMPLE_WEIGHT)
+        return cls(n_rows, estimator, columns, last_stages)

@@ -1,0 +1,85 @@
+"""Spark ML's random forests, fitted as a few smaller forests (*groves*) side by side.
+
+One large forest alternates between the executors, which count, and a single thread, which plans
+the next level, and every task holds the histograms of all trees at once. Groves fill each other's
+pauses and keep a task's histograms small, which about halves the time of a fit. Each grove learns
+from all rows. Trees are independent, so their union is an ordinary Spark ML model.
+"""
+
+import random
+from functools import partial
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import DataFrame
+
+from featuresieve.concurrency import side_by_side
+
+MAX_GROVES = 4
+MIN_TREES_PER_GROVE = 25
+
+
+def grove_sizes(n_trees: int) -> list[int]:
+    """How many trees each grove grows. This does not depend on the cluster, nor does the forest."""
+    n_groves = max(1, min(MAX_GROVES, n_trees // MIN_TREES_PER_GROVE))
+    return [len(range(first, n_trees, n_groves)) for first in range(n_groves)]
+
+
+class _InGroves:
+    def _fit(self, rows: DataFrame):
+        model = super()._fit(rows)
+        model._transfer_params_to_java()
+        return model
+
+    def _fit_java(self, rows: DataFrame):
+        sizes, seeds = grove_sizes(self.getNumTrees()), random.Random(self.getSeed())
+        estimators = [
+            self.copy({self.numTrees: size, self.seed: seeds.getrandbits(62)}) for size in sizes
+        ]
+        fits = [partial(JavaEstimator._fit_java, estimator, rows) for estimator in estimators]
+        groves = side_by_side(rows.sparkSession, fits)
+
+        jvm, first = rows.sparkSession._jvm, groves[0]
+        tree_class = first.trees().getClass().getComponentType()
+        trees, filled = jvm.java.lang.reflect.Array.newInstance(tree_class, self.getNumTrees()), 0
+        for grove, size in zip(groves, sizes):
+            jvm.System.arraycopy(grove.trees(), 0, trees, filled, size)
+            filled += size
+        return getattr(jvm, first.getClass().getName())(first.uid(), trees, *self._shape(first))
+
+
+class _TreesOnDemand:
+    """PySpark would otherwise spend seconds on wrapping every tree of each new model."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _ClassificationModel(_TreesOnDemand, RandomForestClassificationModel):
+    pass
+
+
+class _RegressionModel(_TreesOnDemand, RandomForestRegressionModel):
+    pass
+
+
+class GroveClassifier(_InGroves, RandomForestClassifier):
+    """Takes the parameters of ``RandomForestClassifier`` and gives the same kind of model."""
+
+    def _shape(self, grove) -> tuple[int, ...]:
+        return grove.numFeatures(), grove.numClasses()
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ClassificationModel(java_model)
+
+
+class GroveRegressor(_InGroves, RandomForestRegressor):
+    """Takes the parameters of ``RandomForestRegressor`` and gives the same kind of model."""
+
+    def _shape(self, grove) -> tuple[int, ...]:
+        return (grove.numFeatures(),)
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _RegressionModel(java_model)

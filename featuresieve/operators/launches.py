@@ -4,6 +4,7 @@ A launch row has ``run_id``, ``job_kind`` (rfe for backward, sfs for forward), t
 of its tables, and one column per setting, which is null where the setting was not given.
 """
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from featuresieve.functions import elimination_rule as rule
 from featuresieve.functions.expressions import literal
-from featuresieve.settings import RANGES, EliminationSettings
+from featuresieve.settings import RANGES, CrossValidationSettings, EliminationSettings
 
 _DEFAULTS = EliminationSettings()
+_VALIDATION = CrossValidationSettings()
 _BACKWARD_DEFAULTS = {"step": _DEFAULTS.step, **asdict(_DEFAULTS.forest)}
 _IS_BACKWARD = "job_kind = 'rfe'"
 _IS_FORWARD = "job_kind = 'sfs'"
@@ -32,13 +34,48 @@ def with_defaults(launches: DataFrame) -> DataFrame:
 
 
 def with_valid_rule(launches: DataFrame) -> DataFrame:
-    """The launches, with defaults, for whose ``num_features`` and ``step`` elimination is defined."""
+    """The launches, with defaults, whose ``num_features`` and ``step`` are in range."""
     return with_defaults(launches).where(f"NOT {_out_of_range('num_features', 'step')}")
 
 
 def check_settings(launches: DataFrame) -> DataFrame:
     """Each launch's effective settings, and the first reason why it would fail or never end."""
-    verdict = f"""CASE
+    return with_defaults(launches).selectExpr(
+        "run_id",
+        "num_features",
+        *[f"IF({_IS_BACKWARD}, {name}, NULL) AS {name}" for name in _BACKWARD_DEFAULTS],
+        f"{_verdict()} AS verdict",
+    )
+
+
+def elimination_schedules(launches: DataFrame) -> DataFrame:
+    """The fits that each feasible backward launch needs if no importances tie. No shuffle."""
+    feasible = with_valid_rule(launches.where(_IS_BACKWARD)).where("input_features >= num_features")
+    fits = feasible.selectExpr("*", f"posexplode({_feature_counts()}) AS (iteration, n_features)")
+    return fits.selectExpr(
+        "run_id", "iteration", "n_features", f"{rule.action_after('n_features')} AS action"
+    )
+
+
+def launch_costs(launches: DataFrame) -> DataFrame:
+    """The forests and trees that each sound launch of a known width grows, ties and pruning aside.
+
+    A forward launch grows a forest per fold for every candidate that is left at every choice.
+    """
+    sound = with_defaults(launches).where(f"{_verdict()} = 'ok' AND input_features IS NOT NULL")
+    n_feature_sets = "num_features * (2L * input_features - num_features + 1) div 2"
+    n_forests = f"""IF({_IS_BACKWARD}, size({_feature_counts()}),
+                       ({n_feature_sets}) * {_VALIDATION.num_folds})"""
+    return sound.selectExpr("*", f"{n_forests} AS n_forests").selectExpr(
+        "run_id",
+        "job_kind",
+        "n_forests",
+        f"n_forests * IF({_IS_BACKWARD}, num_trees, {_VALIDATION.num_trees}) AS n_trees",
+    )
+
+
+def _verdict() -> str:
+    return f"""CASE
         WHEN job_kind IS NULL OR NOT ({_IS_BACKWARD} OR {_IS_FORWARD}) THEN 'unknown_job'
         WHEN coalesce(input_name, '') = ''
             OR {_IS_BACKWARD} AND coalesce(output_name, '') = ''
@@ -51,29 +88,18 @@ def check_settings(launches: DataFrame) -> DataFrame:
         WHEN input_features < num_features
             OR {_IS_FORWARD} AND input_features = num_features THEN 'too_few_features'
         ELSE 'ok' END"""
-    return with_defaults(launches).selectExpr(
-        "run_id",
-        "num_features",
-        *[f"IF({_IS_BACKWARD}, {name}, NULL) AS {name}" for name in _BACKWARD_DEFAULTS],
-        f"{verdict} AS verdict",
-    )
 
 
-def elimination_schedules(launches: DataFrame) -> DataFrame:
-    """The fits that each feasible backward launch needs if no importances tie. No shuffle."""
-    feasible = with_valid_rule(launches.where(_IS_BACKWARD)).where("input_features >= num_features")
+def _feature_counts() -> str:
+    """An array of each fit's number of features, from ``input_features`` down to those wanted."""
     # Each cut shrinks (features - 1) by at least the factor (1 - step), which bounds the cuts.
     most_cuts = "int(coalesce(try_divide(ln(input_features), -ln(1 - step)), 0)) + 2"
     latest = "element_at(counts, -1)"
-    counts = f"""IF(step = 0,
+    return f"""IF(step = 0,
         sequence(input_features, num_features, -1),
         aggregate(sequence(1, {most_cuts}), array(input_features), (counts, cut) ->
             IF({latest} = num_features, counts, array_append(counts, {rule.count_after(latest)}))))
     """
-    fits = feasible.selectExpr("*", f"posexplode({counts}) AS (iteration, n_features)")
-    return fits.selectExpr(
-        "run_id", "iteration", "n_features", f"{rule.action_after('n_features')} AS action"
-    )
 
 
 def _out_of_range(*names: str) -> str:
@@ -81,6 +107,6 @@ def _out_of_range(*names: str) -> str:
     for name in names:
         lowest, highest = RANGES[name]
         breaches.append(f"{name} < {lowest}")
-        if highest is not None:
+        if math.isfinite(highest):
             breaches.append(f"{name} > {highest}")
     return f"({' OR '.join(breaches)})"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuresieve.functions.expressions import quoted
+from featuresieve.operators.lookup import Lookup
 from featuresieve.operators.quantiles import approximate_edges
 from featuresieve.operators.ranking import with_running_totals
 from featuresieve.sources.workspace import checkpoint, shuffle_partitions
@@ -147,6 +148,33 @@ def best_feature_counts(scores: DataFrame, run: str) -> DataFrame:
     )
 
 
+def tuned_cut_offs(scores: DataFrame, model: Sequence[str]) -> DataFrame:
+    """Per model, the ``cut_off`` with the best F1 on train, and what it does to the F1 on test.
+
+    Rows at or above the cut-off are predicted 1, and among equally good ones the highest wins.
+    ``default_test_f1`` is the F1 at ``CUT_OFF``. Both test scores are null without test rows.
+    """
+    f1 = f1_score("running_positives", "running_negatives", "total_positives")
+    curve = _exact_curve(scores.where("set_name = 'train'"), model)
+    tuned = Lookup.of(
+        curve.groupBy(*quoted(model)).agg(
+            F.expr(f"max_by(threshold, struct({f1}, threshold)) AS cut_off"),
+            F.expr(f"max({f1}) AS train_f1"),
+        )
+    )
+
+    def f1_where(predicted: str) -> str:
+        tp, fp = (f"count_if({predicted} AND target = {label})" for label in (1, 0))
+        return f1_score(tp, fp, "count_if(target = 1)")
+
+    test = tuned.attach_to(valid_scores(scores).where("set_name = 'test'"), model)
+    on_test = test.groupBy(*quoted(model)).agg(
+        F.expr(f"{f1_where('probability >= cut_off')} AS test_f1"),
+        F.expr(f"{f1_where(f'probability > {CUT_OFF}')} AS default_test_f1"),
+    )
+    return tuned.table.join(on_test, list(model), "left")
+
+
 def multiclass_metrics(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``accuracy`` and ``meanRecall`` over the classes present, from ``prediction``."""
     per_class = scores.groupBy(*quoted(groups), "target").agg(

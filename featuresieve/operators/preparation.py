@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featuresieve.concurrency import side_by_side
 from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import (
     Number,
@@ -19,8 +20,8 @@ from featuresieve.functions.expressions import (
     fields_of,
     is_boolean,
     is_number,
-    non_string_columns,
     literal,
+    non_string_columns,
     present,
     quote,
     quoted,
@@ -45,12 +46,16 @@ def fill_gaps(rows: DataFrame, fills: dict[str, Number | None]) -> DataFrame:
 
 def prepare_by_type(train: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Index the strings and fill the numbers of ``rows`` with what ``train`` holds."""
-    strings = string_columns(train, features)
-    filled = fill_gaps(rows, lower_medians(train, non_string_columns(train, features)))
-    if not strings:
-        return filled
-    dictionary = Lookup.of(dictionaries.by_frequency(train, strings))
-    return dictionaries.index_strings(filled, dictionary, strings)
+    strings, numbers = string_columns(train, features), non_string_columns(train, features)
+    medians, dictionary = side_by_side(
+        train.sparkSession,
+        [
+            lambda: lower_medians(train, numbers),
+            lambda: Lookup.of(dictionaries.by_frequency(train, strings)) if strings else None,
+        ],
+    )
+    filled = fill_gaps(rows, medians)
+    return dictionaries.index_strings(filled, dictionary, strings) if strings else filled
 
 
 def assemble(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -92,7 +97,13 @@ def prepare_by_name(
     ``train`` in shared passes, and each of ``rows`` names its own in the column ``HELD_OUT``.
     """
     amounts, strings = routing.by_route[Route.MEDIAN], routing.by_route[Route.ORDINAL]
-    medians = interpolated_medians(train, amounts, folds)
+    medians, dictionary = side_by_side(
+        train.sparkSession,
+        [
+            lambda: interpolated_medians(train, amounts, folds),
+            lambda: Lookup.of(dictionaries.by_value(train, strings, folds)) if strings else None,
+        ],
+    )
 
     def median_of(name: str) -> str:
         if not folds:
@@ -105,13 +116,7 @@ def prepare_by_name(
         for field in fields_of(rows, amounts)
     }
     rows = fill_gaps(_replace_columns(rows, filled), dict.fromkeys(routing.by_route[Route.ZERO], 0))
-    if not strings:
-        return rows
-    if folds:
-        dictionary = dictionaries.by_value_per_fold(train, strings, folds)
-    else:
-        dictionary = dictionaries.by_value(train, strings)
-    return dictionaries.encode_ordinals(rows, Lookup.of(dictionary), strings)
+    return dictionaries.encode_ordinals(rows, dictionary, strings) if strings else rows
 
 
 def _require_one_fitting_route(field: T.StructField, routes: list[Route]) -> None:

@@ -153,15 +153,14 @@ def refuse_features(verdicts: dict[str, str]) -> None:
         raise SelectionError(f"unusable features: {listed}")
 
 
-def require_usable_features(table: DataFrame, max_bins: int, layout: Layout) -> None:
-    """Fail on whatever ``preflight`` finds, except booleans, which training casts to 0 and 1."""
+def unusable_features(table: DataFrame, max_bins: int, layout: Layout) -> dict[str, str]:
+    """Whatever ``preflight`` finds, except booleans, which training casts to 0 and 1."""
     unusable = preflight(table, max_bins, layout).where("verdict NOT IN ('ok', 'needs_cast')")
-    refuse_features({row.feature: row.verdict for row in unusable.collect()})
+    return {row.feature: row.verdict for row in unusable.collect()}
 
 
-def require_trainable(train: DataFrame, features: Sequence[str], max_bins: int) -> None:
-    """Fail on what a forest cannot take at all. This also bounds the size of its dictionaries."""
-    refuse_features(schema_verdicts(train, features))
+def require_few_categories(train: DataFrame, features: Sequence[str], max_bins: int) -> None:
+    """Fail on strings whose categories, with one more for unknown values, exceed the bins."""
     too_many = _count_categories(train, features).where(f"n_categories + 1 > {max_bins:d}")
     refuse_features({row.feature: "too_many_categories" for row in too_many.collect()})
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuresieve.functions.expressions import quoted, struct_of
+from featuresieve.operators.lookup import Lookup
 from featuresieve.sources.workspace import checkpoint
 
 POSITION = "_position"
@@ -44,9 +45,8 @@ def with_position(
         f"coalesce(sum(n_rows) OVER {_EARLIER_SLICES}, 0) - first_index AS _offset",
         f"sum(n_rows) OVER {_ALL_SLICES} AS {GROUP_SIZE}",
     )
-    return ordered.join(offsets, ["_group", "_slice"], "left").selectExpr(
-        *quoted(rows.columns), f"_index + _offset AS {POSITION}", GROUP_SIZE
-    )
+    placed = Lookup.of(offsets).attach_to(ordered, ["_group", "_slice"])
+    return placed.selectExpr(*quoted(rows.columns), f"_index + _offset AS {POSITION}", GROUP_SIZE)
 
 
 def with_running_totals(

@@ -118,7 +118,7 @@ def require_disjoint(split: DataFrame, keys: Sequence[str], set_name: str = "set
 
 
 def key_membership(key_list: DataFrame, keys: Sequence[str], tile: str = "tile") -> DataFrame:
-    """Each listed key once, with ``_in_train`` and ``_in_test``; an unchecked list may give both."""
+    """Each listed key once, with ``_in_train`` and ``_in_test``; a list may give it both."""
     listed = " AND ".join(f"{name} IS NOT NULL" for name in quoted([*keys, tile]))
     return (
         key_list.where(listed)

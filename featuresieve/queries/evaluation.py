@@ -148,3 +148,29 @@ SELECT run_name, count(*)::INT AS n_models,
        max(n_features) AS full_n_features, first(f1 ORDER BY n_features DESC) AS full_f1
 FROM ({CONFUSION_METRICS_SQL}) WHERE set_name = 'test' GROUP BY run_name
 """
+
+
+def tuned_cut_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's best cut-off on train, and whether it beats 0.5 on the hold-out rows.
+
+    Balanced class weights push probabilities up, so 0.5 is seldom where the F1 peaks.
+    """
+    return metrics.tuned_cut_offs(_scores(spark, data_dir), MODEL)
+
+
+TUNED_CUT_OFF_SQL = f"""
+WITH tuned AS (
+    SELECT run_name, n_features, threshold AS cut_off,
+           2 * tp / (tp + fp + max(tp) OVER (PARTITION BY run_name, n_features)) AS train_f1
+    FROM ({ROC_PR_CURVE_POINTS_SQL}) WHERE set_name = 'train'),
+best AS (
+    FROM tuned QUALIFY row_number() OVER (
+        PARTITION BY run_name, n_features ORDER BY train_f1 DESC, cut_off DESC) = 1),
+test AS (FROM {VALID_SCORES_SQL} WHERE set_name = 'test')
+SELECT run_name, n_features, cut_off, train_f1,
+       2 * sum(target * (probability >= cut_off)::INT)
+         / list_max([sum(target + (probability >= cut_off)::INT), 1]) AS test_f1,
+       2 * sum(target * (probability > 0.5)::INT)
+         / list_max([sum(target + (probability > 0.5)::INT), 1]) AS default_test_f1
+FROM best LEFT JOIN test USING (run_name, n_features) GROUP BY 1, 2, 3, 4
+"""

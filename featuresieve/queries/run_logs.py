@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featuresieve.operators import candidates, importances, launches
 from featuresieve.queries.common import read_table
+from featuresieve.queries.validation import RUN_SETTINGS_CHECK_SQL
 from featuresieve.settings import EliminationSettings
 from featuresieve.sources.reports import write_csv
 from featuresieve.sources.workspace import checkpoint, new_folder
@@ -25,7 +26,7 @@ _RANKED_SQL = """(
 
 
 def importance_quantile_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged fit's importance threshold at the default step, and the features it would drop."""
+    """Each logged fit's importance threshold at the default step, and the features it drops."""
     return importances.quantile_cut(_fits(spark, data_dir), EliminationSettings.step)
 
 
@@ -97,6 +98,27 @@ SELECT run_id, iteration, n AS n_features, {_ACTION_SQL} AS action FROM fits
 """
 
 
+def launch_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many forests and trees each sound launch of either kind will grow, to budget for it."""
+    return launches.launch_costs(read_table(spark, data_dir, "selection_runs"))
+
+
+LAUNCH_COSTS_SQL = f"""
+WITH sound AS (
+    SELECT run_id, job_kind, input_features, checked.num_features, checked.num_trees
+    FROM ({RUN_SETTINGS_CHECK_SQL}) checked JOIN selection_runs USING (run_id)
+    WHERE verdict = 'ok' AND input_features IS NOT NULL),
+forests AS (
+    SELECT run_id, job_kind, num_trees, count(*) AS n_forests
+    FROM sound JOIN ({ELIMINATION_SCHEDULE_SQL}) USING (run_id) GROUP BY ALL
+    UNION ALL
+    SELECT run_id, job_kind, 100, sum(5 * (input_features - n_chosen))::BIGINT
+    FROM (SELECT *, unnest(range(num_features)) AS n_chosen FROM sound WHERE job_kind = 'sfs')
+    GROUP BY run_id, job_kind)
+SELECT run_id, job_kind, n_forests, n_forests * num_trees AS n_trees FROM forests
+"""
+
+
 def importance_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's importances aligned by feature across its fits, also written as a wide CSV."""
     history = checkpoint(importances.histories(read_table(spark, data_dir, "importance_log")))
@@ -159,6 +181,19 @@ QUALIFY row_number() OVER (PARTITION BY run_id, round_no ORDER BY round(f1, 9) D
 """
 
 
+def best_selection_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many features each logged forward run scored best, against where it ended."""
+    return candidates.best_stops(candidates.winners(_candidates(spark, data_dir)))
+
+
+BEST_SELECTION_SIZE_SQL = f"""
+SELECT run_id, first(round_no ORDER BY round(f1, 9) DESC, round_no) AS best_round,
+       first(f1 ORDER BY round(f1, 9) DESC, round_no) AS best_f1,
+       max(round_no) AS last_round, last(f1 ORDER BY round_no) AS last_f1
+FROM ({SELECTION_REPORT_SQL}) GROUP BY run_id
+"""
+
+
 def useless_candidate_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that pruning at 0 would remove, the fits saved, and their later best score."""
     return candidates.pruning_effects(_candidates(spark, data_dir))

@@ -84,7 +84,7 @@ UNION ALL SELECT 'test', epk_id, report_dt, target, segment, income_amt FROM tes
 
 
 def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the supplied key list splits the mart into disjoint sets, and how large the leak is."""
+    """Whether the supplied key list splits the mart into disjoint sets, and the size of the leak."""
     mart, key_list = (read_table(spark, data_dir, name) for name in ("feature_mart", "split_keys"))
     return splits.overlap_audit(mart, key_list, KEYS)
 
@@ -131,7 +131,7 @@ def bucketed_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a fifth of each approximate decile of spending, and record the edges and the seed."""
+    """Hold out a fifth of each approximate decile of spending; record the edges and the seed."""
     labels = checkpoint(_usable_labels(read_table(spark, data_dir, "spend_mart"), CONTINUOUS))
     edges = approximate_edges(labels, LABEL, n_buckets=10)
     record = {"edges": edges, "seed": DEFAULT_SEED}

@@ -3,21 +3,22 @@
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import StrEnum
+from math import inf
 
 from featuresieve.errors import SelectionError
 
 DEFAULT_SEED = 42
 
-# Lowest and highest allowed value of each setting; None leaves that end open.
+# Lowest and highest allowed value of each setting.
 RANGES = {
-    "num_features": (1, None),
+    "num_features": (1, inf),
     "step": (0, 1),
-    "num_trees": (1, None),
+    "num_trees": (1, inf),
     "max_depth": (0, 30),
-    "max_bins": (2, None),
-    "min_instances_per_node": (1, None),
-    "subsample": (1, None),
-    "num_folds": (2, None),
+    "max_bins": (2, inf),
+    "min_instances_per_node": (1, inf),
+    "subsample": (1, inf),
+    "num_folds": (2, inf),
 }
 
 
@@ -29,11 +30,13 @@ class ScorerKind(StrEnum):
 
 
 class _Ranged:
+    """Refuses a setting that lies outside ``RANGES``."""
+
     def __post_init__(self):
         for name, (lowest, highest) in RANGES.items():
             value = getattr(self, name, None)
-            if value is not None and not lowest <= value <= (value if highest is None else highest):
-                allowed = f"at least {lowest}" if highest is None else f"from {lowest} to {highest}"
+            if value is not None and not lowest <= value <= highest:
+                allowed = f"at least {lowest}" if highest == inf else f"from {lowest} to {highest}"
                 raise SelectionError(f"{name} must be {allowed}, not {value}")
 
 
@@ -52,12 +55,14 @@ class EliminationSettings(_Ranged):
     """Keep ``num_features``, dropping the least important share ``step`` after each fit.
 
     A continuous label is stratified by ``bucket_edges``, or by its deciles if there are none.
+    With ``skip_unusable``, features that no forest can take are set aside instead of refused.
     """
 
     num_features: int = 1
     step: Decimal | float = Decimal("0.2")
     forest: ForestSettings = ForestSettings()
     bucket_edges: tuple[float, ...] = ()
+    skip_unusable: bool = False
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):

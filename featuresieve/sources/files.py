@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 def write_json(spark: SparkSession, path: str, record) -> None:
     """Write a new record, which appears whole or not at all. An existing one is never replaced."""
     file_system, target = _resolve(spark, path)

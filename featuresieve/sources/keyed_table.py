@@ -4,13 +4,15 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import quote, quoted, struct_of
-from featuresieve.sources.files import RecordLog
-from featuresieve.sources.workspace import checkpoint
+from featuresieve.sources.files import RecordLog, subfolders
+
+_MONTH = "_month"
 
 
 @dataclass(frozen=True)
@@ -33,23 +35,38 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read(self._current()[1].values())
 
+    def create(self, rows: DataFrame) -> None:
+        """Store the first version from rows whose keys are unique already."""
+        if len(self._versions):
+            raise SelectionError(f"{self.folder} holds a table already")
+        self._publish(0, {}, rows.selectExpr(*quoted(self.schema.names)))
+
     def upsert(self, changes: DataFrame) -> None:
-        """Merge rows in, reading them once. A null in ``newest_by`` is older than any value."""
-        changes = checkpoint(changes.selectExpr(*quoted(self.schema.names)))
+        """Merge rows in. A null in ``newest_by`` is older than any value."""
+        changes = changes.selectExpr(*quoted(self.schema.names)).persist()
+        try:
+            if touched := [row[0] for row in changes.select(self._month).distinct().collect()]:
+                n_versions, months = self._current()
+                stored = self._read(months[month] for month in touched if month in months)
+                self._publish(n_versions, months, self._newest(changes.unionByName(stored)))
+        finally:
+            changes.unpersist()
+
+    def _publish(self, version: int, months: dict[str, str], rows: DataFrame) -> None:
+        """Write the rows, then the record that puts their months in place of the earlier ones."""
+        batch = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
+        by_month = rows.withColumn(_MONTH, self._month).hint("rebalance", _MONTH)
+        by_month.write.partitionBy(_MONTH).parquet(f"{self.folder}/{batch}")
+        written = {
+            name.removeprefix(f"{_MONTH}="): f"{batch}/{name}"
+            for name in subfolders(self.spark, f"{self.folder}/{batch}")
+        }
+        self._versions.write(version, months | written)
+
+    @property
+    def _month(self) -> Column:
         date = quote(self.date) if self.date else "NULL"
-        month = F.expr(f"coalesce(string(trunc({date}, 'month')), 'any')")
-        touched = [row[0] for row in changes.select(month).distinct().collect()]
-        if not touched:
-            return
-
-        n_versions, months = self._current()
-        stored = self._read(months[name] for name in touched if name in months)
-        merged = self._newest(changes.unionByName(stored)).withColumn("_month", month)
-        batch = f"data/{n_versions:08d}-{uuid.uuid4().hex[:8]}"
-        writer = merged.hint("rebalance", "_month").write.partitionBy("_month")
-        writer.parquet(f"{self.folder}/{batch}")
-        months.update({name: f"{batch}/_month={name}" for name in touched})
-        self._versions.write(n_versions, months)
+        return F.expr(f"coalesce(string(year({date}) * 100 + month({date})), 'any')")
 
     @property
     def _versions(self) -> RecordLog:

@@ -19,7 +19,7 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 
     The folders of a partitioned table are its partitions, which Spark resolves by itself.
     """
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if _is_partitioned(spark, name):
         return spark.read.table(name)
     return spark.read.option("recursiveFileLookup", "true").table(name)
 
@@ -30,6 +30,8 @@ def external_table(spark: SparkSession, path: str) -> Iterator[str]:
     name = f"featuresieve_input_{uuid.uuid4().hex[:16]}"
     spark.catalog.createTable(name, path=path, source="parquet")
     try:
+        if _is_partitioned(spark, name):
+            spark.catalog.recoverPartitions(name)
         yield name
     finally:
         spark.sql(f"DROP TABLE {name}")
@@ -79,3 +81,8 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    description = spark.sql(f"DESCRIBE TABLE {name}").collect()
+    return any(row.col_name == "# Partition Information" for row in description)
