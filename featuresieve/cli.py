@@ -60,7 +60,9 @@ def _build(settings_class: type, given: dict, **parts):
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("featuresieve").getOrCreate()
+    """A session that also reads the folders nested below a Hive table's location."""
+    nested = "spark.hadoop.mapreduce.input.fileinputformat.input.dir.recursive"
+    return SparkSession.builder.appName("featuresieve").config(nested, "true").getOrCreate()
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -99,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--num-trees", type=int, help="trees per forest (200)")
     option("--max-depth", type=int, help="levels per tree (7)")
     option("--max-bins", type=int, help="bins per feature, which also limits categories (128)")
+    option("--max-groves", type=int, help="parts of a forest that are fitted side by side (4)")
     option("--label-kind", type=LabelKind, choices=list(LabelKind), help="(binary)")
     option("--bucket-edges", type=_numbers, help="strata of a continuous label (its deciles)")
     option("--skip-unusable", action="store_true", help="set unusable features aside")

@@ -2,23 +2,26 @@
 
 A block is a bounded number of *cells*: distinct feature tuples with their row counts per class.
 Trees are never stored. They grow together, level by level, and the held-out cells travel down
-with the training cells until they reach a leaf. A *member* is one cell in one tree, and the members
-of a node always lie next to each other, so that a level is a few operations on whole arrays.
+with the training cells until they reach a leaf. A *member* is a cell that one tree has drawn, and
+the members of a node lie next to each other, so that a level is a few operations on whole arrays.
 """
 
 import math
 
 import numpy as np
 
+# Leaf shares are returned as integers, so that their sum does not depend on the order of adding.
+VOTE_SCALE = 1 << 30
+
 # Node, rank of the value and member are packed into one sort key of three times this many bits.
 _BITS = 21
 _LOW_BITS = (1 << _BITS) - 1
 
 # Trees are grown in batches whose arrays fit the processor's cache.
-_MEMBERS_AT_ONCE = 130_000
+_CELLS_AT_ONCE = 200_000
 
-# Leaf shares are returned as integers, so that their sum does not depend on the order of adding.
-VOTE_SCALE = 1 << 30
+# Class weights are scaled by this and rounded, so that their running sums are exact.
+_WEIGHT_SCALE = 1 << 16
 
 # P(a row is drawn at least j times) for j = 0, 1, 2, ... when bagging draws it Poisson(1) times.
 _DRAWN_AT_LEAST = np.array(
@@ -29,142 +32,164 @@ _DRAWN_AT_LEAST = np.array(
 def tree_votes(values, counts, held_out, class_weights, n_trees, min_leaf, rng):
     """Sum over ``n_trees`` unpruned trees of each held-out cell's class-1 share of its leaf.
 
-    ``values`` is features x cells, ``counts`` is classes x cells and holds training rows only,
-    and ``held_out`` indexes the cells to vote on. Shares are in units of ``1 / VOTE_SCALE``.
+    ``values`` is features x cells, sorted by the first feature. ``counts`` is classes x cells and
+    holds training rows only, and ``held_out`` indexes the cells to vote on. Shares are in units of
+    ``1 / VOTE_SCALE``.
     """
     if np.count_nonzero(counts.sum(axis=0)) < 2:
         # Nothing can be split, and bagging would only turn a balanced tie into a coin toss.
-        share = _shares(counts.sum(axis=1, keepdims=True), class_weights)
-        return np.repeat(share * n_trees, held_out.size)
+        negative, positive = counts.sum(axis=1) * class_weights
+        return np.repeat(_shares(negative + positive, positive) * n_trees, held_out.size)
 
     ranks = np.stack([np.unique(feature, return_inverse=True)[1] for feature in values])
-    together = max(1, _MEMBERS_AT_ONCE // values.shape[1])
+    whole_weights = np.rint(class_weights / class_weights.min() * _WEIGHT_SCALE)
+    together = max(1, _CELLS_AT_ONCE // values.shape[1])
     votes = np.zeros(held_out.size, dtype=np.int64)
     for done in range(0, n_trees, together):
-        n = min(together, n_trees - done)
-        probes = np.add.outer(np.arange(n) * values.shape[1], held_out)
-        trees = _Trees(values, ranks, counts, n, class_weights, min_leaf, rng)
-        votes += trees.grow(probes).sum(axis=0)
+        bag = _bootstrap(np.tile(counts, min(together, n_trees - done)), rng)
+        votes += _Trees(values, ranks, bag, whole_weights, min_leaf, rng).vote(values[:, held_out])
     return votes
 
 
 class _Trees:
-    """A batch of trees. A ``totals`` array is (distinct rows, class-0 draws, class-1 draws)."""
-
-    def __init__(self, values, ranks, counts, n_trees, class_weights, min_leaf, rng):
-        self.values = np.tile(values, n_trees)
-        self.sort_keys = np.tile(ranks << _BITS, n_trees) | np.arange(self.values.shape[1])
-        self.bag = _bootstrap(np.tile(counts, n_trees), rng)
-        self.class_weights, self.min_leaf, self.rng = class_weights, min_leaf, rng
-
-    def grow(self, probes):
-        """The class-1 share of the leaf that each of ``probes``, trees x members, ends in."""
-        (n_features, n_members), n_trees = self.values.shape, len(probes)
-        per_tree = self.bag.reshape(3, n_trees, -1)
-        member, size = np.flatnonzero(self.bag[0]), np.count_nonzero(per_tree[0], axis=1)
-        totals, constant = per_tree.sum(axis=2), np.zeros((n_trees, n_features), dtype=bool)
-        probe, node = probes.ravel(), np.repeat(np.arange(n_trees), probes.shape[1])
-        shares = np.zeros(n_members, dtype=np.int64)
-
-        while probe.size:
-            feature, n_left, left = self._split(member, size, totals, constant)
-            is_split = feature >= 0
-            goes_on = is_split[node]
-            shares[probe[~goes_on]] = _shares(totals[1:], self.class_weights)[node[~goes_on]]
-
-            member = member[np.repeat(is_split, size)]
-            feature, n_left, left = feature[is_split], n_left[is_split], left[:, is_split]
-            size = _interleave(n_left, size[is_split] - n_left)
-            totals = _interleave(left, totals[:, is_split] - left)
-            constant = np.repeat(constant[is_split], 2, axis=0)
-
-            first_right = np.cumsum(size)[::2]
-            below, above = (self.values[feature, member[first_right - back]] for back in (1, 0))
-            probe, parent = probe[goes_on], (np.cumsum(is_split) - 1)[node[goes_on]]
-            value = self.values.take(feature[parent] * n_members + probe)
-            node = 2 * parent + (value > _threshold(below, above)[parent])
-        return shares[probes]
-
-    def _split(self, member, size, totals, constant):
-        """Each node's best feature (-1 for a leaf), and the size and totals of its left child.
-
-        A node tries a random square root of the features, and draws on while they are constant.
-        ``member`` is left sorted by the best feature, and ``constant`` learns what was seen.
+    """A batch of trees. ``totals`` are, per node: members, distinct rows, weight, class-1 weight."""
+
+    def __init__(self, values, ranks, bag, class_weights, min_leaf, rng):
+        drawn = np.flatnonzero(bag[0])
+        tree, self.cell = np.divmod(drawn, values.shape[1])
+        self.rows = bag[0, drawn]
+        negative, positive = bag[1:].take(drawn, axis=1) * class_weights[:, None]
+        # As one complex number, both weights are gathered and summed in a single pass.
+        self.weights = negative + positive + 1j * positive
+        self.sort_keys = ranks.take(self.cell, axis=1) << _BITS | np.arange(drawn.size)
+        amounts = None, self.rows, negative + positive, positive
+        self.roots = np.stack([np.bincount(tree, amount) for amount in amounts])
+        self.values, self.min_leaf, self.rng = values, min_leaf, rng
+
+    def vote(self, probes):
+        """For ``probes``, features x cells, the summed class-1 shares of the leaves they end in."""
+        (n_features, n_probes), totals = probes.shape, self.roots
+        member, probes = np.arange(self.cell.size), probes.ravel()
+        constant = np.zeros((n_features, totals.shape[1]), dtype=bool)
+        node, probe = np.divmod(np.arange(totals.shape[1] * n_probes), max(n_probes, 1))
+        votes = np.zeros(n_probes, dtype=np.int64)
+
+        while True:
+            size, rows, weight, positive = totals
+            is_open = (size > 1) & (rows >= 2 * self.min_leaf) & (0 < positive) & (positive < weight)
+            goes_on = is_open.take(node)
+            ends = np.flatnonzero(~goes_on)
+            np.add.at(votes, probe.take(ends), _shares(weight, positive).take(node.take(ends)))
+            if ends.size == probe.size:
+                return votes
+            member = member[np.repeat(is_open, size.astype(np.int64))]
+            probe, node = probe[goes_on], (np.cumsum(is_open) - 1).take(node[goes_on])
+            totals, constant = totals[:, is_open], constant[:, is_open]
+
+            member, feature, threshold, left = self._split(member, totals, constant)
+            value = probes.take((feature * n_probes).take(node) + probe)
+            node = 2 * node + (value > threshold.take(node))
+            totals = np.stack([left, totals - left], axis=-1).reshape(4, -1)
+            constant = np.repeat(constant, 2, axis=1)
+
+    def _split(self, member, totals, constant):
+        """The members sorted by their node's best feature, that feature, its cut, the left totals.
+
+        A node tries a random square root of the features, and draws on while they are constant,
+        which ``constant`` remembers. A node without any cut becomes a left child of no rows.
         """
-        n_nodes, n_features = constant.shape
-        feature, n_left = np.full(n_nodes, -1), np.zeros(n_nodes, dtype=np.int64)
-        left, best_gain = np.zeros_like(totals), np.full(n_nodes, -1.0)
+        n_features, n_nodes = constant.shape
+        size = totals[0].astype(np.int64)
+        feature, threshold = np.zeros(n_nodes, dtype=np.int64), np.full(n_nodes, np.inf)
+        left, best_gain = totals * [[1], [0], [1], [1]], np.zeros(n_nodes, dtype=np.int64)
 
         turn = self.rng.random((n_features, n_nodes))
         last_turn = np.sort(turn, axis=0)[math.isqrt(n_features) - 1]
-        turn[constant.T] = np.inf
-        is_open = (totals[0] >= 2 * self.min_leaf) & (totals[1] > 0) & (totals[2] > 0)
-        deadline = np.where(is_open, 1.0, -1.0)
-
+        turn[constant], deadline = np.inf, np.ones(n_nodes)
         while (searching := turn.min(axis=0) <= deadline).any():
-            nodes, inside = np.flatnonzero(searching), np.repeat(searching, size)
+            nodes = np.flatnonzero(searching)
+            inside = slice(None) if searching.all() else np.repeat(searching, size)
             tried, unsorted = turn[:, nodes].argmin(axis=0), member[inside]
-            ordered, varies, gain, cut, reached = self._scan(
-                unsorted, size[nodes], totals[:, nodes], tried
-            )
-            turn[tried, nodes], constant[nodes, tried] = np.inf, ~varies
+            ordered, varies, gain, cut, reached = self._scan(unsorted, totals[:, nodes], tried)
+            turn[tried, nodes], constant[tried, nodes] = np.inf, ~varies
             deadline[nodes[varies]] = last_turn[nodes[varies]]
 
             better = gain > best_gain[nodes]
-            member[inside] = np.where(np.repeat(better, size[nodes]), ordered, unsorted)
-            at = nodes[better]
+            if best_gain[nodes].any():
+                ordered = np.where(np.repeat(better, size[nodes]), ordered, unsorted)
+            member[inside], at = ordered, nodes[better]
             feature[at], best_gain[at] = tried[better], gain[better]
-            n_left[at], left[:, at] = cut[better], reached[:, better]
-        return feature, n_left, left
+            threshold[at], left[:, at] = cut[better], reached[:, better]
+        return member, feature, threshold, left
 
-    def _scan(self, member, size, totals, tried):
+    def _scan(self, member, totals, tried):
         """Sort each node by its ``tried`` feature and find the cut that lowers Gini the most."""
-        first = np.cumsum(size) - size
-        key = self.sort_keys.take(np.repeat(tried * self.values.shape[1], size) + member)
-        key |= np.repeat(np.arange(size.size) << 2 * _BITS, size)
-        key.sort()
-        member, value = key & _LOW_BITS, key >> _BITS
+        size, rows = totals[:2].astype(np.int64)
+        last = np.cumsum(size) - 1
+        if len(self.values) == 1:
+            key = self.sort_keys.take(member)
+        else:
+            key = self.sort_keys.take(np.repeat(tried * self.cell.size, size) + member)
+            key |= np.repeat(np.arange(size.size) << 2 * _BITS, size)
+            key.sort()
+            member = key & _LOW_BITS
 
         # Taking the previous node's totals off makes the running sums restart in every node.
-        running = self.bag.take(member, axis=1)
-        running[:, first[1:]] -= totals[:, :-1]
-        np.cumsum(running, axis=1, out=running)
-
-        rows = running[0]
-        allowed = (rows >= self.min_leaf) & (rows <= np.repeat(totals[0] - self.min_leaf, size))
-        allowed[:-1] &= value[1:] != value[:-1]
-        negative, positive = running[1:] * self.class_weights[:, None]
-        all_negative, all_positive = totals[1:] * self.class_weights[:, None]
-        weight, all_weight = negative + positive, all_negative + all_positive
-        surplus = positive - weight * np.repeat(all_positive / all_weight, size)
-        spread = weight * (np.repeat(all_weight, size) - weight)
-        gain = np.divide(surplus * surplus, spread, out=np.full(key.size, -1.0), where=allowed)
-
-        best = np.maximum.reduceat(gain, first)
-        peaks = np.flatnonzero(gain == np.repeat(best, size))
-        last_left = peaks[np.searchsorted(peaks, first)]
-        varies = value[first] != value[first + size - 1]
-        return member, varies, best, last_left - first + 1, running[:, last_left]
+        running = self.weights.take(member)
+        running[last[:-1] + 1] -= totals[2, :-1] + 1j * totals[3, :-1]
+        np.cumsum(running, out=running)
+        merit = _merits(running.real.copy(), running.imag, totals, size)
+        merit[:-1] *= (key[1:] ^ key[:-1]) > _LOW_BITS
+
+        rows_so_far, rows_before = np.cumsum(self.rows.take(member)), np.cumsum(rows) - rows
+        limits = rows_before + self.min_leaf, rows_before + rows - self.min_leaf + 1
+        allowed = np.searchsorted(rows_so_far, np.stack(limits, axis=-1).ravel())
+        best = np.maximum.reduceat(merit, allowed)[::2] * (allowed[::2] < allowed[1::2])
+        at = np.where(best > 0, ~best & _LOW_BITS, last - 1)
+
+        below, above = (self.values[tried, self.cell[member[at + step]]] for step in (0, 1))
+        left = size - last + at, rows_so_far[at] - rows_before, running[at].real, running[at].imag
+        varies = (key[last - size + 1] ^ key[last]) > _LOW_BITS
+        return member, varies, best, _threshold(below, above), np.stack(left)
+
+
+def _merits(weight, positive, totals, size):
+    """The Gini gain of a cut after each member, as a positive integer that ends in its position.
+
+    Doubles above 0 sort like their bits, so one maximum gives the best gain and its first place.
+    """
+    gain, spread = np.repeat(totals[3] / totals[2], size), np.repeat(totals[2], size)
+    gain *= weight
+    gain -= positive
+    gain *= gain
+    spread -= weight
+    spread *= weight
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain /= spread
+    merit = gain.view(np.int64)
+    merit |= _LOW_BITS
+    merit -= np.arange(merit.size)
+    return merit
 
 
 def _bootstrap(counts, rng):
-    """Per member: the distinct rows drawn, and the draws of class 0 and of class 1."""
+    """Per cell: the distinct rows drawn, and the draws of class 0 and of class 1."""
     bag = np.zeros((3, counts.shape[1]), dtype=np.int64)
     for label, n_rows in enumerate(counts, start=1):
-        member = np.flatnonzero(n_rows)
-        drawn = n_rows[member]
-        for time, chance in enumerate(_DRAWN_AT_LEAST[1:] / _DRAWN_AT_LEAST[:-1]):
-            drawn = rng.binomial(drawn, chance)
-            member, drawn = member[drawn > 0], drawn[drawn > 0]
-            bag[label, member] += drawn
-            if time == 0:
-                bag[0, member] += drawn
+        single = np.flatnonzero(n_rows == 1)
+        chance = rng.random(single.size, dtype=np.float32)
+        bag[label, single] = sum((chance < float(p)).view(np.int8) for p in _DRAWN_AT_LEAST[1:])
+        bag[0] += bag[label] > 0
+
+        cell = np.flatnonzero(n_rows > 1)
+        times = rng.multinomial(n_rows[cell], -np.diff(_DRAWN_AT_LEAST, append=0))
+        bag[label, cell] = times @ np.arange(_DRAWN_AT_LEAST.size)
+        bag[0, cell] += n_rows[cell] - times[:, 0]
     return bag
 
 
-def _shares(draws, class_weights):
-    negative, positive = draws * class_weights[:, None]
-    share = positive / np.maximum(negative + positive, np.finfo(float).tiny)
+def _shares(weight, positive):
+    share = positive / np.maximum(weight, np.finfo(float).tiny)
     return np.rint(share * VOTE_SCALE).astype(np.int64)
 
 
@@ -173,7 +198,3 @@ def _threshold(below, above):
     with np.errstate(invalid="ignore"):
         middle = below / 2 + above / 2
     return np.where(middle < above, middle, below)
-
-
-def _interleave(left, right):
-    return np.stack([left, right], axis=-1).reshape(*left.shape[:-1], -1)

@@ -5,7 +5,6 @@ learnt once. Each fit only assembles its columns from the cached, prepared rows,
 turned into a self-contained pipeline that scores raw rows.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,8 +27,7 @@ from featuresieve.functions.expressions import (
     string_columns,
 )
 from featuresieve.layout import DEFAULT_LAYOUT, LabelKind, Layout
-from featuresieve.operators import profiling, weights
-from featuresieve.operators.groves import GroveClassifier, GroveRegressor
+from featuresieve.operators import groves, profiling, weights
 from featuresieve.operators.metrics import CUT_OFF
 from featuresieve.operators.quantiles import lower_medians
 from featuresieve.settings import DEFAULT_SEED, ForestSettings
@@ -38,14 +36,8 @@ from featuresieve.sources.tables import summary_frame
 MAX_CLASSES = 1000
 PREDICTED_CLASS = "predicted_class"
 
-# Spark bags rows per partition, so the partitioning depends on the number of rows alone. Every
-# partition ships a full set of histograms per level, so they grow once there are enough of them.
-MIN_PARTITIONS = 2
-ENOUGH_PARTITIONS = 2000
-ROWS_PER_PARTITION = (30_000, 500_000)
-
-# Multiples of this add up without rounding, so the order in which tasks finish changes no split.
-_WEIGHT_UNIT = 2.0**-16
+# Spark ML refuses infinities. Trees only compare, so these stand in for them.
+_FAR_OUT = "1e300D"
 
 _LABEL = "_label"
 _IS_TRAIN = "_is_train"
@@ -53,9 +45,10 @@ _IS_TRAIN = "_is_train"
 
 @dataclass(frozen=True)
 class Forest:
-    """A fit: its features' importances, and the stages from prepared rows to predictions."""
+    """A fit: its features' importances, their assembler, and the stages that follow on it."""
 
     importances: dict[str, float]
+    assembler: VectorAssembler
     stages: list[Transformer]
 
 
@@ -65,30 +58,39 @@ class Preparation:
 
     train: DataFrame
     medians: dict[str, float]
+    strings: list[str]
+    indexers: list[Transformer]
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Sequence[str]) -> "Preparation":
+    def learn(cls, train: DataFrame, features: Sequence[str], max_bins: int) -> "Preparation":
         """Booleans count as 0 and 1. A number without any training value becomes the constant 0."""
-        numbers = non_string_columns(train, features)
+        numbers, strings = non_string_columns(train, features), string_columns(train, features)
         doubles = train.selectExpr(*[f"double({name}) AS {name}" for name in quoted(numbers)])
-        medians = lower_medians(doubles, numbers)
-        return cls(train, {name: median or 0.0 for name, median in medians.items()})
+        medians, indexers = side_by_side(
+            train.sparkSession,
+            [
+                partial(lower_medians, doubles, numbers),
+                partial(_checked_indexers, train, strings, max_bins),
+            ],
+        )
+        medians = {name: median or 0.0 for name, median in medians.items()}
+        return cls(train, medians, strings, indexers)
 
     def column(self, feature: str) -> str:
         suffix = profiling.IMPUTED_SUFFIX if feature in self.medians else profiling.INDEXED_SUFFIX
         return _prepared_name(feature, suffix)
 
-    def filler(self, features: Sequence[str]) -> Transformer:
-        filled = [
-            f"coalesce(nanvl(double({quote(name)}), NULL), {literal(self.medians[name])})"
-            f" AS {quote(self.column(name))}"
-            for name in features
-            if name in self.medians
-        ]
-        return SQLTransformer(statement=f"SELECT {', '.join(['*', *filled])} FROM __THIS__")
-
     def stages(self, features: Sequence[str]) -> list[Transformer]:
-        return [self.filler(features), *_indexers(self.train, features)]
+        """Stages that prepare these features and need no other column."""
+        filled = [self._filled(name) for name in features if name in self.medians]
+        filler = SQLTransformer(statement=f"SELECT {', '.join(['*', *filled])} FROM __THIS__")
+        strings = [name for name in self.strings if name in features]
+        indexers = self.indexers if strings == self.strings else _indexers(self.train, strings)
+        return [filler, *indexers]
+
+    def _filled(self, name: str) -> str:
+        value = f"coalesce(nanvl(double({quote(name)}), NULL), {literal(self.medians[name])})"
+        return f"{within_range(value)} AS {quote(self.column(name))}"
 
 
 @dataclass(frozen=True)
@@ -97,23 +99,29 @@ class TrainingSet:
 
     rows: DataFrame
     preparation: Preparation
-    estimator: GroveClassifier | GroveRegressor
+    estimator: groves.Classifier | groves.Regressor
+    grove_sizes: list[int]
     last_stages: list[Transformer]
 
     def fit(self, features: Sequence[str]) -> Forest:
         columns = [self.preparation.column(name) for name in features]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
-        trees = self.estimator.fit(assembler.transform(self.rows.where(_IS_TRAIN)))
-        importances = dict(zip(features, trees.featureImportances.toArray().tolist()))
-        return Forest(importances, [assembler, trees, *self.last_stages])
+        train = self._assembled(assembler).where(_IS_TRAIN)
+        trees = groves.Groves.fit(self.estimator, train, self.grove_sizes)
+        importances = dict(zip(features, trees.importances))
+        return Forest(importances, assembler, [*trees.stages, *self.last_stages])
 
     def predict(self, forest: Forest) -> DataFrame:
         """The forest's output for all cached rows, whether they trained it or not."""
-        return PipelineModel(forest.stages).transform(self.rows)
+        return PipelineModel(forest.stages).transform(self._assembled(forest.assembler))
 
     def pipeline(self, forest: Forest) -> PipelineModel:
         """The forest with the preparation of just its features, for raw rows."""
-        return PipelineModel([*self.preparation.stages(list(forest.importances)), *forest.stages])
+        preparing = self.preparation.stages(list(forest.importances))
+        return PipelineModel([*preparing, forest.assembler, *forest.stages])
+
+    def _assembled(self, assembler: VectorAssembler) -> DataFrame:
+        return assembler.transform(self.rows).drop(*assembler.getInputCols())
 
 
 @contextmanager
@@ -134,17 +142,15 @@ def training_set(
     """
     train = rows.where(is_train)
     profiling.refuse_features(profiling.schema_verdicts(train, features))
-    target, preparation, indexers = side_by_side(
+    target, preparation = side_by_side(
         rows.sparkSession,
         [
             partial(_Target.of, train, layout),
-            partial(Preparation.learn, train, features),
-            partial(_checked_indexers, train, features, settings.max_bins),
+            partial(Preparation.learn, train, features, settings.max_bins),
         ],
     )
     estimator = target.estimator(
         labelCol=_LABEL,
-        numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node,
@@ -152,23 +158,22 @@ def training_set(
         seed=seed,
     )
 
-    keys = quoted(layout.keys)
-    ordered = rows.repartition(partitions_for(target.n_rows), *keys).sortWithinPartitions(*keys)
-    prepared = PipelineModel([preparation.filler(features), *indexers]).transform(ordered)
+    keys, n_partitions = quoted(layout.keys), groves.partitions_for(target.n_rows)
+    ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    prepared = PipelineModel(preparation.stages(features)).transform(ordered)
     kept = [preparation.column(name) if name in features else name for name in rows.columns]
     columns = map(F.expr, [f"{is_train} AS {_IS_TRAIN}", *quoted(kept)])
     prepared = prepared.select(*target.columns, *columns).persist()
+    sizes = groves.grove_sizes(settings, target.n_rows)
     try:
-        yield TrainingSet(prepared, preparation, estimator, target.last_stages)
+        yield TrainingSet(prepared, preparation, estimator, sizes, target.last_stages)
     finally:
         prepared.unpersist()
 
 
-def partitions_for(n_rows: int) -> int:
-    """How many partitions a forest's training rows are cut into."""
-    fewest, most = ROWS_PER_PARTITION
-    per_partition = min(max(n_rows / ENOUGH_PARTITIONS, fewest), most)
-    return max(MIN_PARTITIONS, math.ceil(n_rows / per_partition))
+def within_range(value: str) -> str:
+    """SQL for a present double as Spark ML takes it, without infinities."""
+    return f"least(greatest({value}, -{_FAR_OUT}), {_FAR_OUT})"
 
 
 def importance_ranking(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
@@ -190,9 +195,8 @@ def _prepared_name(feature: str, suffix: str) -> str:
     return feature.replace(".", "_dot_").replace("`", "_tick_") + suffix
 
 
-def _indexers(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
+def _indexers(train: DataFrame, strings: Sequence[str]) -> list[Transformer]:
     """Strings become unordered categories, with a last one for null and unseen values."""
-    strings = string_columns(train, features)
     if not strings:
         return []
     indexed = [_prepared_name(name, profiling.INDEXED_SUFFIX) for name in strings]
@@ -200,12 +204,10 @@ def _indexers(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
     return [indexer.fit(train)]
 
 
-def _checked_indexers(
-    train: DataFrame, features: Sequence[str], max_bins: int
-) -> list[Transformer]:
+def _checked_indexers(train: DataFrame, strings: Sequence[str], max_bins: int) -> list[Transformer]:
     """An indexer gathers its categories in one place, so they are counted first."""
-    profiling.require_few_categories(train, features, max_bins)
-    return _indexers(train, features)
+    profiling.require_few_categories(train, strings, max_bins)
+    return _indexers(train, strings)
 
 
 @dataclass(frozen=True)
@@ -213,7 +215,7 @@ class _Target:
     """What a kind of label asks for: its estimator, training columns and stages after the trees."""
 
     n_rows: int
-    estimator: Callable[..., GroveClassifier | GroveRegressor]
+    estimator: Callable[..., groves.Classifier | groves.Regressor]
     columns: list[Column]
     last_stages: list[Transformer]
 
@@ -224,7 +226,7 @@ class _Target:
         if not (n_rows := train.count()):
             raise SelectionError("there are no rows to train on")
         label = F.expr(f"double({quote(layout.label)}) AS {_LABEL}")
-        return cls(n_rows, GroveRegressor, [label], [])
+        return cls(n_rows, groves.Regressor, [label], [])
 
     @classmethod
     def _of_classes(cls, train: DataFrame, layout: Layout) -> "_Target":
@@ -238,8 +240,7 @@ class _Target:
 
         n_rows, sql_type = sum(counts.values()), train.schema[layout.label].dataType.simpleString()
         classes = array_of(literal(value, sql_type) for value in counts)
-        balanced = (n_rows / (len(counts) * n) for n in counts.values())
-        exact = array_of(literal(round(w / _WEIGHT_UNIT) * _WEIGHT_UNIT) for w in balanced)
+        exact = array_of(map(literal, weights.summable_weights(list(counts.values()))))
         number = f"int(array_position({classes}, {quote(layout.label)})) - 1"
         # The metadata saves Spark a pass to count the classes.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": len(counts)}}
@@ -250,5 +251,5 @@ class _Target:
         naming = f"SELECT *, {classes}[int(prediction)] AS {PREDICTED_CLASS} FROM __THIS__"
         is_multiclass = layout.label_kind == LabelKind.MULTICLASS
         last_stages = [SQLTransformer(statement=naming)] if is_multiclass else []
-        estimator = partial(GroveClassifier, weightCol=weights.SAMPLE_WEIGHT)
+        estimator = partial(groves.Classifier, weightCol=weights.SAMPLE_WEIGHT)
         return cls(n_rows, estimator, columns, last_stages)

@@ -1,52 +1,56 @@
 """Spark ML's random forests, fitted as a few smaller forests (*groves*) side by side.
 
-One large forest alternates between the executors, which count, and a single thread, which plans
-the next level, and every task holds the histograms of all trees at once. Groves fill each other's
-pauses and keep a task's histograms small, which about halves the time of a fit. Each grove learns
-from all rows. Trees are independent, so their union is an ordinary Spark ML model.
+A forest's tasks each ship the histograms of all its trees, so cutting few rows into many
+partitions costs more than it gains. Groves keep the cores busy instead: each learns from all rows,
+and since trees are independent, their votes add up to those of one forest. Rows that fill a
+cluster by themselves are fitted as a single forest, which reads and caches them only once.
 """
 
+import math
 import random
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import add
 
+import numpy as np
+from pyspark.ml import Model, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.wrapper import JavaEstimator
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featuresieve.concurrency import side_by_side
+from featuresieve.settings import ForestSettings
 
-MAX_GROVES = 4
 MIN_TREES_PER_GROVE = 25
+MAX_PARTITIONS_FOR_GROVES = 64
 
+# Every partition ships a full set of histograms per level, so they grow once there are enough.
+MIN_PARTITIONS = 2
+ENOUGH_PARTITIONS = 2000
+ROWS_PER_PARTITION = (100_000, 500_000)
 
-def grove_sizes(n_trees: int) -> list[int]:
-    """How many trees each grove grows. This does not depend on the cluster, nor does the forest."""
-    n_groves = max(1, min(MAX_GROVES, n_trees // MIN_TREES_PER_GROVE))
-    return [len(range(first, n_trees, n_groves)) for first in range(n_groves)]
 
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a forest's training rows are cut into.
 
-class _InGroves:
-    def _fit(self, rows: DataFrame):
-        model = super()._fit(rows)
-        model._transfer_params_to_java()
-        return model
+    Spark bags rows per partition, so this depends on the rows alone and never on the cluster.
+    """
+    fewest, most = ROWS_PER_PARTITION
+    per_partition = min(max(n_rows / ENOUGH_PARTITIONS, fewest), most)
+    return MIN_PARTITIONS * max(1, math.ceil(n_rows / per_partition / MIN_PARTITIONS))
 
-    def _fit_java(self, rows: DataFrame):
-        sizes, seeds = grove_sizes(self.getNumTrees()), random.Random(self.getSeed())
-        estimators = [
-            self.copy({self.numTrees: size, self.seed: seeds.getrandbits(62)}) for size in sizes
-        ]
-        fits = [partial(JavaEstimator._fit_java, estimator, rows) for estimator in estimators]
-        groves = side_by_side(rows.sparkSession, fits)
 
-        jvm, first = rows.sparkSession._jvm, groves[0]
-        tree_class = first.trees().getClass().getComponentType()
-        trees, filled = jvm.java.lang.reflect.Array.newInstance(tree_class, self.getNumTrees()), 0
-        for grove, size in zip(groves, sizes):
-            jvm.System.arraycopy(grove.trees(), 0, trees, filled, size)
-            filled += size
-        return getattr(jvm, first.getClass().getName())(first.uid(), trees, *self._shape(first))
+def grove_sizes(settings: ForestSettings, n_rows: int) -> list[int]:
+    """How many trees each grove grows."""
+    most = settings.max_groves if partitions_for(n_rows) <= MAX_PARTITIONS_FOR_GROVES else 1
+    n_groves = max(1, min(most, settings.num_trees // MIN_TREES_PER_GROVE))
+    return [len(range(first, settings.num_trees, n_groves)) for first in range(n_groves)]
 
 
 class _TreesOnDemand:
@@ -65,21 +69,75 @@ class _RegressionModel(_TreesOnDemand, RandomForestRegressionModel):
     pass
 
 
-class GroveClassifier(_InGroves, RandomForestClassifier):
-    """Takes the parameters of ``RandomForestClassifier`` and gives the same kind of model."""
-
-    def _shape(self, grove) -> tuple[int, ...]:
-        return grove.numFeatures(), grove.numClasses()
+class Classifier(RandomForestClassifier):
+    """``RandomForestClassifier``, whose model wraps its trees only if they are asked for."""
 
     def _create_model(self, java_model) -> RandomForestClassificationModel:
         return _ClassificationModel(java_model)
 
 
-class GroveRegressor(_InGroves, RandomForestRegressor):
-    """Takes the parameters of ``RandomForestRegressor`` and gives the same kind of model."""
-
-    def _shape(self, grove) -> tuple[int, ...]:
-        return (grove.numFeatures(),)
+class Regressor(RandomForestRegressor):
+    """``RandomForestRegressor``, whose model wraps its trees only if they are asked for."""
 
     def _create_model(self, java_model) -> RandomForestRegressionModel:
         return _RegressionModel(java_model)
+
+
+class VoteCounter(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces the groves' raw predictions by the three columns that a single forest gives."""
+
+    def __init__(self, columns: Sequence[str] = ()):
+        super().__init__()
+        self.set(self.inputCols, list(columns))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        per_grove = map(vector_to_array, self.getInputCols())
+        counted = rows.withColumn("_votes", reduce(partial(F.zip_with, f=add), per_grove))
+        shares = "transform(_votes, votes -> votes / aggregate(_votes, 0D, (a, b) -> a + b))"
+        outputs = {
+            "rawPrediction": array_to_vector(F.col("_votes")),
+            "probability": array_to_vector(F.expr(shares)),
+            "prediction": F.expr("double(array_position(_votes, array_max(_votes)) - 1)"),
+        }
+        return counted.withColumns(outputs).drop("_votes", *self.getInputCols())
+
+
+@dataclass(frozen=True)
+class Groves:
+    """The stages from a ``features`` vector to a forest's output, and each slot's importance."""
+
+    stages: list[Transformer]
+    importances: list[float]
+
+    @classmethod
+    def fit(
+        cls, estimator: Classifier | Regressor, rows: DataFrame, sizes: Sequence[int]
+    ) -> "Groves":
+        """Fit a grove of each size. A single one is the estimator's own model and nothing else."""
+        if len(sizes) == 1:
+            forest = estimator.fit(rows, {estimator.numTrees: sizes[0]})
+            return cls([forest], _importances([forest], sizes))
+
+        columns = [f"_grove_{number}" for number in range(len(sizes))]
+        if isinstance(estimator, Classifier):
+            silent = {estimator.probabilityCol: "", estimator.predictionCol: ""}
+            outputs = [{estimator.rawPredictionCol: column, **silent} for column in columns]
+            tally = VoteCounter(columns)
+        else:
+            outputs = [{estimator.predictionCol: column} for column in columns]
+            total = " + ".join(f"{size} * {column}" for size, column in zip(sizes, columns))
+            mean = f"SELECT * EXCEPT ({', '.join(columns)}), ({total}) / {sum(sizes)} AS prediction"
+            tally = SQLTransformer(statement=f"{mean} FROM __THIS__")
+
+        seeds, fits = random.Random(estimator.getSeed()), []
+        for size, output in zip(sizes, outputs):
+            own = {estimator.numTrees: size, estimator.seed: seeds.getrandbits(62), **output}
+            fits.append(partial(estimator.copy(own).fit, rows))
+        groves = side_by_side(rows.sparkSession, fits)
+        return cls([*groves, tally], _importances(groves, sizes))
+
+
+def _importances(groves: Sequence[Model], sizes: Sequence[int]) -> list[float]:
+    """The mean over all trees. It sums to 1, unless no tree found anything to split."""
+    total = np.dot(sizes, [grove.featureImportances.toArray() for grove in groves])
+    return (total / (total.sum() or 1)).tolist()

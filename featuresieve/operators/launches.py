@@ -5,7 +5,6 @@ of its tables, and one column per setting, which is null where the setting was n
 """
 
 import math
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,13 @@ from featuresieve.settings import RANGES, CrossValidationSettings, EliminationSe
 
 _DEFAULTS = EliminationSettings()
 _VALIDATION = CrossValidationSettings()
-_BACKWARD_DEFAULTS = {"step": _DEFAULTS.step, **asdict(_DEFAULTS.forest)}
+_BACKWARD_DEFAULTS = {
+    "step": _DEFAULTS.step,
+    "num_trees": _DEFAULTS.forest.num_trees,
+    "max_depth": _DEFAULTS.forest.max_depth,
+    "max_bins": _DEFAULTS.forest.max_bins,
+    "min_instances_per_node": _DEFAULTS.forest.min_instances_per_node,
+}
 _IS_BACKWARD = "job_kind = 'rfe'"
 _IS_FORWARD = "job_kind = 'sfs'"
 

@@ -1,0 +1,69 @@
+"""Cross-validation by one Spark ML forest per feature set and fold.
+
+The folds and their preparation are those of ``ForestScorer``. Each fit spreads over the whole
+cluster, takes a job per level of its trees and keeps their nodes in the application's own memory,
+so this suits a few feature sets on a subsample, such as a second opinion on a close choice.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from featuresieve.concurrency import side_by_side
+from featuresieve.functions.expressions import array_of, literal, quoted
+from featuresieve.operators import groves
+from featuresieve.operators.cross_validation import ForestScorer
+from featuresieve.operators.dictionaries import HELD_OUT
+from featuresieve.operators.forest import within_range
+from featuresieve.operators.metrics import f1_score
+from featuresieve.operators.weights import summable_weights
+from featuresieve.settings import RANGES, ForestSettings
+from featuresieve.sources.tables import summary_frame
+
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+class SparkMlScorer(ForestScorer):
+    """Its trees are as deep as Spark ML allows, and cut each feature at its bins' borders only."""
+
+    def fold_scores(self, feature_sets: Sequence[Sequence[str]]) -> DataFrame:
+        spark = self.design.sparkSession
+        fits = list(product(range(len(feature_sets)), self.training_counts))
+        tasks = [partial(self._held_out_counts, feature_sets[n], fold) for n, fold in fits]
+        rows = [(*fit, *counts) for fit, counts in zip(fits, side_by_side(spark, tasks))]
+        schema = "feature_set int, fold int, n_rows bigint, n_positive bigint, tp bigint, fp bigint"
+        counts = summary_frame(spark, rows, schema).where("n_rows > 0")
+        return counts.selectExpr("*", f"{f1_score('tp', 'fp', 'n_positive')} AS f1")
+
+    def _held_out_counts(self, features: Sequence[str], fold: int) -> Row:
+        class_sizes = self.training_counts[fold]
+        negative, positive = map(literal, summable_weights(class_sizes))
+        vector = array_to_vector(F.expr(array_of(map(within_range, quoted(features)))))
+        rows = self.design.where(f"{HELD_OUT} = {fold}").select(
+            "_draw",
+            "_is_test",
+            F.expr("double(_is_positive)").alias("label", metadata=_TWO_CLASSES),
+            F.expr(f"IF(_is_positive, {positive}, {negative}) AS weight"),
+            vector.alias("features"),
+        )
+        n_partitions = groves.partitions_for(sum(class_sizes))
+        train = rows.where("NOT _is_test").repartition(n_partitions, "_draw")
+        forest = groves.Classifier(
+            weightCol="weight",
+            numTrees=self.settings.num_trees,
+            maxDepth=max(RANGES["max_depth"]),
+            maxBins=ForestSettings.max_bins,
+            minInstancesPerNode=self.settings.min_instances_per_node,
+            seed=self.seed,
+        ).fit(train.sortWithinPartitions("_draw"))
+        counts = forest.transform(rows.where("_is_test")).selectExpr(
+            "count(*)",
+            "count_if(label = 1)",
+            "count_if(prediction = 1 AND label = 1)",
+            "count_if(prediction = 1 AND label = 0)",
+        )
+        return counts.first()

@@ -1,5 +1,7 @@
 """Weights that give every class the same total weight."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from featuresieve.sources.workspace import checkpoint
 
 SAMPLE_WEIGHT = "sample_weight"
 
+_WEIGHT_UNIT = 2.0**-16
+
 
 def class_counts(rows: DataFrame, label: str) -> DataFrame:
     return rows.groupBy(quote(label)).agg(F.expr("count(*) AS n_rows"))
@@ -35,6 +39,12 @@ def binary_class_weights(rows: DataFrame, label: str) -> DataFrame:
     return weights
 
 
+def summable_weights(class_sizes: Sequence[int]) -> list[float]:
+    """Balanced weights that add up without rounding, so that task order changes no tree's split."""
+    balanced = (sum(class_sizes) / (len(class_sizes) * max(size, 1)) for size in class_sizes)
+    return [round(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT for weight in balanced]
+
+
 def require_both_classes(labels: set) -> None:
     absent = sorted({0, 1} - labels)
     if absent:

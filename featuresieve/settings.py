@@ -17,15 +17,21 @@ RANGES = {
     "max_depth": (0, 30),
     "max_bins": (2, inf),
     "min_instances_per_node": (1, inf),
+    "max_groves": (1, inf),
     "subsample": (1, inf),
     "num_folds": (2, inf),
 }
 
 
 class ScorerKind(StrEnum):
-    """What scores a candidate: a random forest, or the much cheaper vote per cell of bins."""
+    """What scores the candidates of a forward selection.
+
+    ``FOREST`` grows all candidates' forests in one job. ``SPARK_ML`` fits a Spark ML forest per
+    candidate and fold, which takes far longer. ``CELLS`` is a cheap vote per cell of bins.
+    """
 
     FOREST = "forest"
+    SPARK_ML = "spark-ml"
     CELLS = "cells"
 
 
@@ -42,12 +48,17 @@ class _Ranged:
 
 @dataclass(frozen=True)
 class ForestSettings(_Ranged):
-    """The Spark ML forest whose importances guide backward elimination."""
+    """The Spark ML forest whose importances guide backward elimination.
+
+    On few rows, its trees are fitted in up to ``max_groves`` parts side by side. With 1, a saved
+    model consists of stock Spark ML stages and loads without this library.
+    """
 
     num_trees: int = 200
     max_depth: int = 7
     max_bins: int = 128
     min_instances_per_node: int = 5
+    max_groves: int = 4
 
 
 @dataclass(frozen=True)
