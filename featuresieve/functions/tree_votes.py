@@ -52,7 +52,7 @@ def tree_votes(values, counts, held_out, class_weights, n_trees, min_leaf, rng):
 
 
 class _Trees:
-    """A batch of trees. ``totals`` are, per node: members, distinct rows, weight, class-1 weight."""
+    """A batch of trees. A node's ``totals``: members, distinct rows, weight, class-1 weight."""
 
     def __init__(self, values, ranks, bag, class_weights, min_leaf, rng):
         drawn = np.flatnonzero(bag[0])
@@ -76,7 +76,8 @@ class _Trees:
 
         while True:
             size, rows, weight, positive = totals
-            is_open = (size > 1) & (rows >= 2 * self.min_leaf) & (0 < positive) & (positive < weight)
+            is_mixed = (0 < positive) & (positive < weight)
+            is_open = is_mixed & (size > 1) & (rows >= 2 * self.min_leaf)
             goes_on = is_open.take(node)
             ends = np.flatnonzero(~goes_on)
             np.add.at(votes, probe.take(ends), _shares(weight, positive).take(node.take(ends)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featuresieve.functions.expressions import quoted
 from featuresieve.operators.lookup import Lookup
 from featuresieve.operators.quantiles import approximate_edges
-from featuresieve.operators.ranking import with_running_totals
+from featuresieve.operators.ranking import SLICES_PER_PARTITION, with_running_totals
 from featuresieve.sources.workspace import checkpoint, shuffle_partitions
 
 # A row is predicted 1 if its probability exceeds this.
@@ -30,7 +30,6 @@ REPORT_NAMES = {
     "f1": "fMeasureByLabel",
 }
 
-SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
 
 # Coarse curves bin the log-odds, which keeps probabilities near 0 and 1 apart.
@@ -212,7 +211,7 @@ def _exact_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     points = valid.groupBy(*quoted(groups), F.expr("double(probability) AS threshold"))
     points = slicer.transform(points.agg(*map(F.expr, _CLASS_COUNTS)))
     counts = ["positives", "negatives"]
-    return with_running_totals(points, groups, "-bucket", F.desc("threshold"), counts)
+    return with_running_totals(points, groups, "-bucket", [F.desc("threshold")], counts)
 
 
 def _summarize(curve: DataFrame, groups: Sequence[str], *more: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Medians and other quantiles of many columns at once, exact or from a sketch.
+"""Medians and other quantiles of many columns at once.
 
-Spark's exact ``percentile`` gathers all of a column's distinct values in one task. The exact
-functions here instead narrow down on the wanted position: each pass counts the values in a bounded
-number of bins and keeps the bin that holds the position. No values are sorted, and only counts are
-shuffled. Two passes usually settle it, three for billions of rows.
+Spark's exact ``percentile`` gathers all of a column's distinct values in one task, and its sketch
+is slow for dozens of columns. The functions here instead narrow down on the wanted position: each
+pass counts the values in a bounded number of bins and keeps the bin that holds the position. No
+values are sorted, and only counts are shuffled. Two passes usually settle it, and an exact answer
+takes three for billions of rows.
 """
 
 from collections import defaultdict
@@ -15,14 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featuresieve.functions.expressions import (
-    Number,
-    array_of,
-    fields_of,
-    present,
-    quote,
-    text_literal,
-)
+from featuresieve.functions.expressions import Number, array_of, fields_of, present, quote
 from featuresieve.operators.folds import NO_FOLD, Folds
 from featuresieve.sources.tables import summary_frame
 
@@ -48,22 +42,26 @@ class OrderStatistics(NamedTuple):
 
 
 def order_statistics(
-    rows: DataFrame, columns: Sequence[str], positions: Sequence[str], folds: Folds | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    positions: Sequence[str],
+    folds: Folds | None = None,
+    relative_error: float = 0,
 ) -> dict[tuple[str, int], OrderStatistics]:
-    """Exact values at ``positions``, by column and held-out fold.
+    """Values at ``positions``, or up to ``relative_error * n`` below, by column and held-out fold.
 
     With ``folds``, each fold's entry describes the rows of all other folds. Without, the only
     fold is ``NO_FOLD`` and describes all rows.
     """
     held_out = folds.numbers if folds else [NO_FOLD]
     fields = fields_of(rows, columns)
-    found = _search(rows, fields, "double", positions, folds) if fields else {}
+    found = _search(rows, fields, "double", positions, folds, relative_error) if fields else {}
 
     result = {}
     for field in fields:
         keys = [(field.name, fold) for fold in held_out]
         values = [value for key in keys for value in found.get(key, OrderStatistics()).values]
-        if any(_lost_digits(value, field.dataType) for value in values):
+        if any(exceeds_double(value, field.dataType) for value in values):
             found.update(_search(rows, [field], field.dataType.simpleString(), positions, folds))
         for key in keys:
             n_present, values = found.get(key, OrderStatistics())
@@ -92,15 +90,14 @@ def interpolated_medians(
 def approximate_medians(
     rows: DataFrame, columns: Sequence[str], relative_error: float = 0.001
 ) -> DataFrame:
-    """One pass: per column, a present value whose rank is within ``relative_error`` of half."""
-    summaries = [
-        f"""named_struct('feature', {text_literal(field.name)},
-                         'n_present', count({present(field)}),
-                         'median_value', percentile_approx(
-                             double({present(field)}), 0.5, {_accuracy(relative_error)}))"""
-        for field in fields_of(rows, columns)
+    """Per column, a present value whose rank is within ``relative_error`` of half."""
+    found = order_statistics(rows, columns, [LOWER_MIDDLE], relative_error=relative_error)
+    medians = [
+        (column, n_present, float(values[0]) if values else None)
+        for (column, _), (n_present, values) in found.items()
     ]
-    return rows.selectExpr(f"{array_of(summaries)} AS summaries").selectExpr("inline(summaries)")
+    schema = "feature string, n_present bigint, median_value double"
+    return summary_frame(rows.sparkSession, medians, schema)
 
 
 def approximate_edges(
@@ -108,12 +105,15 @@ def approximate_edges(
 ) -> list[float]:
     """One pass: values that cut the column into equally full buckets. Edges may coincide."""
     shares = [i / n_buckets for i in range(1, n_buckets)]
-    return rows.approxQuantile(quote(column), shares, 1 / _accuracy(relative_error))
+    # A sketch twice as fine as promised leaves room for merging the tasks' sketches.
+    return rows.approxQuantile(quote(column), shares, relative_error / 2)
 
 
-def _accuracy(relative_error: float) -> int:
-    """A sketch twice as fine as promised, which leaves room for merging the tasks' sketches."""
-    return round(2 / relative_error)
+def exceeds_double(value: Number, data_type: T.DataType) -> bool:
+    """Whether a double may fail to tell this value from its neighbours in its own type."""
+    if isinstance(data_type, T.DecimalType):
+        return abs(value) >= 10 ** (_EXACT_DIGITS - data_type.scale)
+    return isinstance(data_type, T.LongType) and abs(value) >= 10**_EXACT_DIGITS
 
 
 def _search(
@@ -122,13 +122,18 @@ def _search(
     sql_type: str,
     positions: Sequence[str],
     folds: Folds | None,
+    relative_error: float = 0,
 ) -> dict[tuple[str, int], OrderStatistics]:
-    """Narrow one bracket per column, held-out fold and position until it holds a single value."""
+    """Narrow one bracket per column, held-out fold and position until its lowest value will do."""
+
+    def is_settled(bracket: Row) -> bool:
+        return bracket.low == bracket.high or bracket.rank - 1 <= relative_error * bracket.n
+
     settled = []
     brackets = _first_brackets(_values(rows, fields, sql_type, folds), positions, folds)
     while brackets:
-        settled += [bracket for bracket in brackets if bracket.low == bracket.high]
-        brackets = [bracket for bracket in brackets if bracket.low < bracket.high]
+        settled += [bracket for bracket in brackets if is_settled(bracket)]
+        brackets = [bracket for bracket in brackets if not is_settled(bracket)]
         if brackets:
             wanted = {bracket.slot for bracket in brackets}
             unsettled = [field if slot in wanted else None for slot, field in enumerate(fields)]
@@ -206,13 +211,6 @@ def _holding(histogram: DataFrame) -> list[Row]:
     ).collect()
 
 
-def _lost_digits(value: float, data_type: T.DataType) -> bool:
-    """Whether several values of the column's own type may have become this one double."""
-    if isinstance(data_type, T.DecimalType):
-        return abs(value) >= 10 ** (_EXACT_DIGITS - data_type.scale)
-    return isinstance(data_type, T.LongType) and abs(value) >= 10**_EXACT_DIGITS
-
-
 def _as_type(value: Number, data_type: T.DataType) -> Number:
     if isinstance(data_type, T.DecimalType):
         return Decimal(str(value))

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from featuresieve.functions.expressions import quoted, struct_of
 from featuresieve.operators.lookup import Lookup
-from featuresieve.sources.workspace import checkpoint
+from featuresieve.sources.workspace import checkpoint, shuffle_partitions
 
 POSITION = "_position"
 GROUP_SIZE = "_group_size"
 
+SLICES_PER_PARTITION = 4
+
 _EARLIER_SLICES = (
     "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 )
@@ -49,8 +51,26 @@ def with_position(
     return placed.selectExpr(*quoted(rows.columns), f"_index + _offset AS {POSITION}", GROUP_SIZE)
 
 
+def with_drawn_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``with_position`` for an order that starts with a uniform random bigint.
+
+    Its leading bits give even slices, so there is nothing to sample and nothing to checkpoint.
+    """
+    n_bits = (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    slice_no = f"shiftright({order[0]}, {64 - n_bits})"
+    ones = rows.selectExpr("*", "1L AS _one")
+    counted = with_running_totals(ones, groups, slice_no, order, ["_one"])
+    return counted.selectExpr(
+        *quoted(rows.columns), f"running__one - 1 AS {POSITION}", f"total__one AS {GROUP_SIZE}"
+    )
+
+
 def with_running_totals(
-    rows: DataFrame, groups: Sequence[str], slice_no: str, order: Column, counts: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    slice_no: str,
+    order: Sequence[str | Column],
+    counts: Sequence[str],
 ) -> DataFrame:
     """Add ``running_<count>``, up to and including the row, and ``total_<count>`` of its group.
 
@@ -66,7 +86,7 @@ def with_running_totals(
         *[f"coalesce(sum({n}) OVER {_EARLIER_SLICES}, 0) AS _earlier_{n}" for n in counts],
         *[f"sum({n}) OVER {_ALL_SLICES} AS total_{n}" for n in counts],
     )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(order)
+    so_far = Window.partitionBy("_group", "_slice").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sliced.join(offsets, ["_group", "_slice"], "left").select(
         *quoted(rows.columns),

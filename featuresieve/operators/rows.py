@@ -26,6 +26,9 @@ from featuresieve.sources.workspace import shuffle_partitions, stage
 VERDICTS = ("null_key", "conflicting_key", "bad_label", "copy", "usable")
 COPIES_PER_CHUNK = 100_000
 
+# From this many rows on, it pays to look at the keys alone before any feature is moved.
+LARGE_TABLE_ROWS = 2_000_000
+
 
 def usable_rows(
     table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
@@ -34,6 +37,23 @@ def usable_rows(
     return unambiguous_rows(table, layout, features).where(layout.label_is_valid)
 
 
+def settle_usable_rows(
+    table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
+) -> DataFrame:
+    """``usable_rows``, worked out now so that they are cheap to read several times.
+
+    A large table in which few keys repeat is neither shuffled nor copied: only the rows of those
+    keys are compared and staged, and all others are read in place.
+    """
+    repeated = _few_repeated_keys(table, layout)
+    if not repeated:
+        return stage(usable_rows(table, layout, features))
+    marked = repeated.attach_to(table, layout.keys)
+    merged = stage(usable_rows(marked.where("_repeats").drop("_repeats"), layout, features))
+    sound = f"_repeats IS NULL AND {layout.key_is_filled} AND {layout.label_is_valid}"
+    return marked.where(sound).selectExpr(*quoted(merged.columns)).union(merged)
+
+
 def unambiguous_rows(
     table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
 ) -> DataFrame:
@@ -45,38 +65,39 @@ def unambiguous_rows(
     return groups.where("NOT _conflict").drop("_conflict", "_n_rows")
 
 
-def separate_unusable(
-    table: DataFrame, layout: Layout = DEFAULT_LAYOUT
-) -> tuple[DataFrame, DataFrame]:
-    """The usable rows, and every other input row with the first of ``VERDICTS`` that applies."""
-    columns = quoted(table.columns)
-    groups = stage(_key_groups(table, layout, layout.features(table)))
-    usable = groups.where(f"NOT _conflict AND {layout.label_is_valid}")
+def with_verdict(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every input row with its ``verdict``, the first of ``VERDICTS`` that applies.
 
-    conflicts = Lookup.of(groups.where("_conflict").select(*quoted(layout.keys), "_conflict"))
+    Of a set of identical rows one is usable and the others are copies.
+    """
+    columns = quoted(table.columns)
+    repeated = _key_groups(table, layout, features=[]).where("_n_rows > 1")
+    repeated = Lookup.of(repeated.select(*quoted(layout.keys), "_conflict"))
     verdict = f"""CASE WHEN NOT ({layout.key_is_filled}) THEN 'null_key'
                        WHEN _conflict THEN 'conflicting_key'
-                       WHEN NOT {layout.label_is_valid} THEN 'bad_label' END"""
-    marked = conflicts.attach_to(table, layout.keys).selectExpr(*columns, f"{verdict} AS verdict")
-    copies = _surplus_copies(usable, layout).selectExpr(*columns, "'copy' AS verdict")
-    return usable.selectExpr(*columns), marked.where("verdict IS NOT NULL").union(copies)
+                       WHEN NOT {layout.label_is_valid} THEN 'bad_label'
+                       WHEN NOT _conflict THEN 'copy'
+                       ELSE 'usable' END AS verdict"""
+    marked = repeated.attach_to(table, layout.keys).selectExpr(*columns, verdict)
+    identical = marked.where("verdict = 'copy'").drop("verdict")
+    numbered = _unfold(_key_groups(identical, layout, layout.features(table)), layout)
+    copies = numbered.selectExpr(*columns, "IF(_copy_no = 1, 'usable', 'copy')")
+    return marked.where("verdict != 'copy'").union(copies)
 
 
-def verdict_counts(
-    usable: DataFrame, unusable: DataFrame, layout: Layout = DEFAULT_LAYOUT
-) -> DataFrame:
+def verdict_counts(judged: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Rows, positive rows and distinct clients (the first key column) for each of ``VERDICTS``."""
     tally = [
         f"{quote(layout.keys[0])} AS client",
         "1 AS n_rows",
         f"IF({quote(layout.label)} = 1, 1, 0) AS n_positive",
     ]
-    every_verdict = usable.sparkSession.sql(
+    every_verdict = judged.sparkSession.sql(
         f"SELECT explode({array_of(map(text_literal, VERDICTS))}), NULL, 0, 0"
     )
-    marked = unusable.selectExpr("verdict", *tally).union(usable.selectExpr("'usable'", *tally))
     return (
-        marked.union(every_verdict)
+        judged.selectExpr("verdict", *tally)
+        .union(every_verdict)
         .groupBy("verdict")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
@@ -90,6 +111,9 @@ def repeated_keys(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     """The keys that would leak between train and test (repeated) or vanish in a join (null)."""
     keys, label = quoted(layout.keys), quote(layout.label)
     values = [field for field in table.schema if field.name not in layout.keys]
+    if repeated := _few_repeated_keys(table, layout):
+        marked = repeated.attach_to(table, layout.keys)
+        table = marked.where(f"_repeats OR NOT ({layout.key_is_filled})")
     # One key can have billions of versions, too many to count with 64 bits of hash.
     version = [F.expr(f"{row_fingerprint(values, salt)} AS _version_{salt}") for salt in (0, 1)]
     versions = table.groupBy(*keys, label, *version).agg(F.expr("count(*) AS n_rows"))
@@ -104,6 +128,15 @@ def repeated_keys(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return per_key.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")
 
 
+def _few_repeated_keys(table: DataFrame, layout: Layout) -> Lookup | None:
+    """A large table's repeated keys, marked ``_repeats``, if they are few enough to broadcast."""
+    if table.count() < LARGE_TABLE_ROWS:
+        return None
+    per_key = table.where(layout.key_is_filled).groupBy(*quoted(layout.keys))
+    repeated = Lookup.of(per_key.agg(F.expr("count(*) > 1 AS _repeats")).where("_repeats"))
+    return repeated if repeated.is_small else None
+
+
 def _key_groups(table: DataFrame, layout: Layout, features: Sequence[str]) -> DataFrame:
     """One row per filled key: any of its rows, their number, and whether they differ."""
     values = [field for field in table.schema if field.name not in layout.keys]
@@ -126,13 +159,11 @@ def _key_groups(table: DataFrame, layout: Layout, features: Sequence[str]) -> Da
     return groups.selectExpr(*kept, "_n_rows", "_conflict")
 
 
-def _surplus_copies(groups: DataFrame, layout: Layout) -> DataFrame:
-    """Each group's row again for all copies but one; a large group is unfolded by many tasks."""
-    chunk_starts = f"explode(sequence(2L, _n_rows, {COPIES_PER_CHUNK}L)) AS _start"
-    chunk = f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK - 1}, _n_rows))) AS _copy"
+def _unfold(groups: DataFrame, layout: Layout) -> DataFrame:
+    """Each group's row once per ``_copy_no``, from 1; a large group is unfolded by many tasks."""
+    chunk_end = f"least(_start + {COPIES_PER_CHUNK - 1}, _n_rows)"
     return (
-        groups.where("_n_rows > 1")
-        .selectExpr("*", chunk_starts)
+        groups.selectExpr("*", f"explode(sequence(1L, _n_rows, {COPIES_PER_CHUNK}L)) AS _start")
         .repartition(shuffle_partitions(groups.sparkSession), *quoted(layout.keys), "_start")
-        .selectExpr("*", chunk)
+        .selectExpr("*", f"explode(sequence(_start, {chunk_end})) AS _copy_no")
     )

@@ -6,6 +6,7 @@ order or partitioning of the input and after any retry.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,28 @@ from featuresieve.functions.expressions import (
     struct_of,
 )
 from featuresieve.operators.lookup import Lookup
-from featuresieve.operators.ranking import GROUP_SIZE, POSITION, with_position
+from featuresieve.operators.ranking import GROUP_SIZE, POSITION, with_drawn_position, with_position
 
 N_TILES = 5
 TEST_TILE = 1
 
 
-def random_order(keys: Sequence[str], seed: int) -> list[str]:
-    """Sort expressions that shuffle the rows; the key settles the rare equal draws."""
-    return [random_draw(keys, seed), *quoted(keys)]
+@dataclass(frozen=True)
+class RowOrder:
+    """Sort expressions under which no two rows tie, and whether the first is a random draw."""
 
+    parts: list[str]
+    is_random: bool
 
-def key_order(keys: Sequence[str]) -> list[str]:
-    """Sort expressions for unshuffled folds."""
-    return quoted(keys)
+
+def random_order(keys: Sequence[str], seed: int) -> RowOrder:
+    """An order that shuffles the rows; the key settles the rare equal draws."""
+    return RowOrder([random_draw(keys, seed), *quoted(keys)], is_random=True)
+
+
+def key_order(keys: Sequence[str]) -> RowOrder:
+    """The order of unshuffled folds."""
+    return RowOrder(quoted(keys), is_random=False)
 
 
 def set_name_of(tile: str) -> str:
@@ -41,14 +50,15 @@ def set_name_of(tile: str) -> str:
 
 
 def deal_tiles(
-    rows: DataFrame, stratum: str, order: Sequence[str], tile: str = "tile", n_tiles: int = N_TILES
+    rows: DataFrame, stratum: str, order: RowOrder, tile: str = "tile", n_tiles: int = N_TILES
 ) -> DataFrame:
     """Add ``ntile(n_tiles) OVER (PARTITION BY stratum ORDER BY order)``, using all executors.
 
     The rows themselves are sorted, so this suits narrow ones; ``mark_tiles`` suits wide ones.
     """
-    sort_keys = {f"_order_{i}": F.expr(expression) for i, expression in enumerate(order)}
-    ranked = with_position(rows.withColumns(sort_keys), [stratum], list(sort_keys))
+    sort_keys = {f"_order_{i}": F.expr(part) for i, part in enumerate(order.parts)}
+    rank = with_drawn_position if order.is_random else with_position
+    ranked = rank(rows.withColumns(sort_keys), [stratum], list(sort_keys))
     small, n_large = f"({GROUP_SIZE} div {n_tiles})", f"({GROUP_SIZE} % {n_tiles})"
     index = f"""IF({POSITION} < {n_large} * ({small} + 1),
                    {POSITION} div ({small} + 1),
@@ -57,16 +67,17 @@ def deal_tiles(
 
 
 def mark_tiles(
-    rows: DataFrame, stratum: str, order: Sequence[str], tile: str = "tile", n_tiles: int = N_TILES
+    rows: DataFrame, stratum: str, order: RowOrder, tile: str = "tile", n_tiles: int = N_TILES
 ) -> DataFrame:
     """The same tiles as ``deal_tiles``, without moving the rows, which are read twice.
 
     Only the sort keys are sorted. That yields the first sort key of each tile, and a row's tile is
     the number of its stratum's first keys that it has reached.
     """
-    parts = [f"_part_{i}" for i in range(len(order))]
-    named = [f"{expression} AS {part}" for expression, part in zip(order, parts)]
-    dealt = deal_tiles(rows.selectExpr(quote(stratum), *named), stratum, parts, "_tile", n_tiles)
+    parts = [f"_part_{i}" for i in range(len(order.parts))]
+    named = [f"{expression} AS {part}" for expression, part in zip(order.parts, parts)]
+    sort_keys = rows.selectExpr(quote(stratum), *named)
+    dealt = deal_tiles(sort_keys, stratum, replace(order, parts=parts), "_tile", n_tiles)
     starts = {f"_start_{number}": number for number in range(1, n_tiles + 1)}
     borders = dealt.groupBy(quote(stratum)).agg(
         *[

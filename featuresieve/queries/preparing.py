@@ -13,7 +13,7 @@ from featuresieve.operators.folds import Folds
 from featuresieve.operators.lookup import Lookup
 from featuresieve.operators.preparation import Routing
 from featuresieve.operators.profiling import IMPUTED_SUFFIX, INDEXED_SUFFIX
-from featuresieve.operators.rows import usable_rows
+from featuresieve.operators.rows import settle_usable_rows
 from featuresieve.plans.refresh import DELIVERY_ID, distinct_deliveries
 from featuresieve.queries.common import (
     FOLD_SQL,
@@ -27,7 +27,7 @@ from featuresieve.queries.common import (
 )
 from featuresieve.sources.files import write_json
 from featuresieve.sources.tables import summary_frame
-from featuresieve.sources.workspace import new_folder, stage
+from featuresieve.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def fold_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's exact fill values, learnt from the other four folds so that nothing leaks."""
     mart, features = _mart(spark, data_dir)
     amounts, folds = Routing.of(mart, features).by_route[Route.MEDIAN], Folds()
-    usable = stage(usable_rows(mart, features=amounts))
+    usable = settle_usable_rows(mart, features=amounts)
     medians = quantiles.interpolated_medians(folds.assign(usable, DEFAULT_LAYOUT), amounts, folds)
     rows = [(fold, name, *found) for (name, fold), found in medians.items()]
     schema = "fold int, feature string, n_present bigint, median_value double"
@@ -198,7 +198,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model-ready vector per usable mart row, prepared by type; the slots are recorded."""
     mart, features = _mart(spark, data_dir)
     write_json(spark, f"{new_folder(spark, 'vectors')}/slots.json", {"slots": features})
-    usable = stage(usable_rows(mart))
+    usable = settle_usable_rows(mart)
     prepared = preparation.prepare_by_type(usable, usable, features)
     return preparation.assemble(prepared, [*KEYS, LABEL], features)
 
@@ -247,7 +247,7 @@ def out_of_fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate row as cross-validation sees it when testing: prepared by the other folds."""
     table = read_table(spark, data_dir, "potential_features")
     routing, folds = Routing.of(table, DEFAULT_LAYOUT.features(table)), Folds("fold")
-    folded = folds.assign(stage(usable_rows(table)), DEFAULT_LAYOUT)
+    folded = folds.assign(settle_usable_rows(table), DEFAULT_LAYOUT)
     tested = folded.withColumn(dictionaries.HELD_OUT, F.col(folds.column))
     prepared = preparation.prepare_by_name(folded, tested, routing, folds)
     return prepared.selectExpr(*KEYS, LABEL, folds.column, *quoted(routing.features))

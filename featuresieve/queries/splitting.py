@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
 from featuresieve.operators import splits, weights
 from featuresieve.operators.quantiles import approximate_edges
-from featuresieve.operators.rows import usable_rows
+from featuresieve.operators.rows import settle_usable_rows, usable_rows
 from featuresieve.operators.sampling import sample_exactly
 from featuresieve.queries.common import (
     CONTINUOUS,
@@ -21,7 +21,7 @@ from featuresieve.queries.common import (
 from featuresieve.settings import DEFAULT_SEED
 from featuresieve.sources.files import write_json
 from featuresieve.sources.tables import write_parquet
-from featuresieve.sources.workspace import checkpoint, new_folder, stage
+from featuresieve.sources.workspace import checkpoint, new_folder
 
 SAMPLE_SIZE = 200_000
 
@@ -56,7 +56,7 @@ FROM (SELECT target, {FOLD_SQL} AS tile FROM {usable_sql("feature_mart")}) GROUP
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the candidates' train and test sets, prove them disjoint, and return them as stored."""
-    usable = stage(usable_rows(read_table(spark, data_dir, "potential_features")))
+    usable = settle_usable_rows(read_table(spark, data_dir, "potential_features"))
     tiled = splits.mark_tiles(usable, LABEL, _SHUFFLED)
     split = tiled.withColumn("set_name", F.expr(splits.set_name_of("tile"))).drop("tile")
     stored = write_parquet(split, new_folder(spark, "holdout"), partition_by=["set_name"])
@@ -84,7 +84,7 @@ UNION ALL SELECT 'test', epk_id, report_dt, target, segment, income_amt FROM tes
 
 
 def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the supplied key list splits the mart into disjoint sets, and the size of the leak."""
+    """Whether the supplied key list splits the mart into disjoint sets, and how much leaks."""
     mart, key_list = (read_table(spark, data_dir, name) for name in ("feature_mart", "split_keys"))
     return splits.overlap_audit(mart, key_list, KEYS)
 

@@ -12,12 +12,14 @@ _LABELLED = ["feature_mart", "potential_features", "spend_mart", "product_mart",
 
 
 def row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mart's usable rows and quarantine the others; account for every written row."""
-    folder = new_folder(spark, "quarantine")
-    usable, unusable = rows.separate_unusable(read_table(spark, data_dir, "feature_mart"))
-    return rows.verdict_counts(
-        write_parquet(usable, f"{folder}/usable"), write_parquet(unusable, f"{folder}/quarantine")
-    )
+    """Write the mart's usable rows and quarantine the others; account for every written row.
+
+    One pass fills both folders, ``status=usable`` and ``status=quarantine``.
+    """
+    judged = rows.with_verdict(read_table(spark, data_dir, "feature_mart"))
+    routed = judged.selectExpr("*", "IF(verdict = 'usable', 'usable', 'quarantine') AS status")
+    stored = write_parquet(routed, new_folder(spark, "checked-rows"), partition_by=["status"])
+    return rows.verdict_counts(stored)
 
 
 ROW_QUARANTINE_SQL = """

@@ -41,7 +41,7 @@ class _Ranged:
     def __post_init__(self):
         for name, (lowest, highest) in RANGES.items():
             value = getattr(self, name, None)
-            if value is not None and not lowest <= value <= highest:
+            if value is not None and not lowest <= float(value) <= highest:
                 allowed = f"at least {lowest}" if highest == inf else f"from {lowest} to {highest}"
                 raise SelectionError(f"{name} must be {allowed}, not {value}")
 

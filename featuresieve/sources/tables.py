@@ -21,6 +21,8 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """
     if _is_partitioned(spark, name):
         return spark.read.table(name)
+    # The session may remember the table's files from a read that did not look into the folders.
+    spark.catalog.refreshTable(name)
     return spark.read.option("recursiveFileLookup", "true").table(name)
 
 

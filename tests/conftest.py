@@ -4,8 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from featuresieve.operators import lookup
 from tests import made_up
 
+# The tests run thousands of tiny jobs, for which a quick start matters more than peak speed.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +17,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -44,3 +51,21 @@ def many_slices(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    """Run a test as it is, and again as if no lookup fitted in memory and keys were hot."""
+    if request.param == "salted":
+        monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(lookup, "ROWS_PER_SALT", 3)
+
+
+@pytest.fixture(scope="session")
+def candidates_path(odd_data) -> str:
+    return f"{odd_data}/potential_features.parquet"
+
+
+@pytest.fixture(scope="session")
+def candidate_table(spark, candidates_path):
+    return spark.read.parquet(candidates_path)

@@ -158,7 +158,7 @@ def feed(n_rows: int = 500) -> pa.Table:
         loaded_at = datetime(2025, 2, 1, tzinfo=UTC) + timedelta(days=rng.randrange(4) * 30)
         changed = rng.choice([{}] * 12 + [{"epk_id": None}, {"report_dt": None}, {"target": None}])
         unseen = rng.choice([{}] * 9 + [{"channel": "new"}, {"channel": "NULL"}, {"segment": ""}])
-        rows.append({**row, **changed, **unseen, "delivery_id": delivery_id, "loaded_at": loaded_at})
+        rows.append(row | changed | unseen | {"delivery_id": delivery_id, "loaded_at": loaded_at})
     schema = f"delivery_id bigint, loaded_at timestamp, {KEY}, target int, {MART_FEATURES}"
     return arrow_table(rows + rng.choices(rows, k=40), schema)
 

@@ -8,6 +8,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from featuresieve.sources.tables import summary_frame
+
+
+def frame(spark, rows, schema: str) -> DataFrame:
+    """The rows, given as tuples, spread over a few partitions."""
+    return summary_frame(spark, rows, schema).repartition(3)
+
+
+def as_text(rows: DataFrame) -> list[str]:
+    """The rows in a fixed order and in a form under which NaN equals NaN."""
+    return sorted(map(repr, rows.collect()))
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The SQL's result in DuckDB, over a view of each table in the folder."""

@@ -81,7 +81,7 @@ def test_elimination_for_several_classes(spark, odd_data):
 
 
 def test_elimination_of_an_unprepared_table_accounts_for_every_column(spark, odd_data):
-    outcomes = {row.feature: row.outcome for row in backward.rfe_legacy_job(spark, odd_data).collect()}
+    outcomes = dict(backward.rfe_legacy_job(spark, odd_data).select("feature", "outcome").collect())
 
     assert {name: why for name, why in outcomes.items() if why not in ("selected", "dropped")} == {
         **dict.fromkeys(["opened_dt", "product_codes"], "bad_type"),

@@ -1,0 +1,74 @@
+"""The array version of bagged trees against trees grown by recursion. No Spark is needed."""
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from featuresieve.functions import tree_votes as trees
+from featuresieve.functions.tree_votes import VOTE_SCALE, tree_votes
+from tests import brute_force
+
+EVEN = np.ones(2)
+
+
+def shares(values, counts, n_trees=30, min_leaf=5, seed=0, weights=EVEN):
+    cells, rng = np.arange(counts.shape[1]), np.random.default_rng(seed)
+    return tree_votes(values, counts, cells, weights, n_trees, min_leaf, rng) / VOTE_SCALE / n_trees
+
+
+@pytest.mark.parametrize("min_leaf", [1, 5, 40])
+@pytest.mark.parametrize("n_constant", [0, 1, 4])
+def test_a_tree_on_a_given_bag_equals_the_recursive_one(monkeypatch, min_leaf, n_constant):
+    rng = np.random.default_rng(min_leaf)
+    x = np.sort(rng.normal(size=400))
+    y = (x + rng.normal(size=400) > 0.5).astype(int)
+    # Large, unequal numbers of draws leave no two cuts equally good.
+    draws = rng.integers(1, 1000, 400) * (rng.random(400) < 0.7)
+    bag = np.stack([draws > 0, draws * (1 - y), draws * y])
+    monkeypatch.setattr(trees, "_bootstrap", lambda counts, rng: bag)
+    values, weights = np.vstack([np.zeros((n_constant, 400)), x]), np.array([1.0, 2.5])
+
+    found = shares(values, np.stack([1 - y, y]), 1, min_leaf, weights=weights)
+
+    drawn, column = draws > 0, x[:, None]
+    weight = (draws * weights[y])[drawn]
+    expected = brute_force.tree_shares(column[drawn], y[drawn], weight, column, min_leaf, rng)
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_label_that_needs_two_features_at_once_is_learnt():
+    rng = np.random.default_rng(1)
+    values = rng.normal(size=(4, 3000))
+    y, trains = (values[1] > 0) ^ (values[3] > 0), np.arange(3000) % 3 > 0
+    found = shares(values, np.stack([~y & trains, y & trains]).astype(int))
+    assert np.mean((found > 0.5)[~trains] == y[~trains]) > 0.95
+
+
+def test_cells_of_billions_of_rows_keep_their_shares():
+    counts = np.array([[9, 1, 5], [1, 9, 5]]) * 10**9
+    assert shares(np.array([[-np.inf, 0, 1]]), counts) == pytest.approx([0.1, 0.9, 0.5], abs=1e-3)
+
+
+def test_a_constant_feature_ties_exactly():
+    counts = np.array([[70], [30]])
+    assert shares(np.zeros((1, 1)), counts, weights=1 / counts[:, 0]) == [0.5]
+
+
+def test_a_block_without_held_out_cells_gives_no_votes():
+    values, counts = np.arange(50.0)[None], np.ones((2, 50), dtype=int)
+    assert not tree_votes(values, counts, np.arange(0), EVEN, 3, 5, np.random.default_rng(0)).size
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(1, 5), st.integers(1, 40), st.integers(1, 8), st.integers(0, 2**32))
+def test_shares_are_repeatable_and_from_zero_to_one(n_features, n_cells, min_leaf, seed):
+    rng = np.random.default_rng(seed)
+    choices = [-np.inf, -1.7e308, 0, 5e-324, 1, 1.7e308, np.inf]
+    values = np.unique(rng.choice(choices, (n_features, n_cells)), axis=1)
+    counts = rng.choice([0, 0, 1, 1, 2, 1000], (2, values.shape[1]))
+
+    found = shares(values, counts, 4, min_leaf, seed)
+
+    assert np.all((0 <= found) & (found <= 1))
+    assert np.array_equal(found, shares(values, counts, 4, min_leaf, seed))
