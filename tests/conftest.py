@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import SparkSession
 from featuresieve.operators import lookup
 from tests import made_up
 
-# The tests run thousands of tiny jobs, for which a quick start matters more than peak speed.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+JOBS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -44,6 +45,29 @@ def odd_data(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.standard_tables())
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """Start the ``job`` of each selected test of the module. Small jobs mostly wait for Spark."""
+
+    def run(job, data_dir: str):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        started = {}
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("job")):
+                data_dir = request.getfixturevalue(mark.kwargs.get("tables", "odd_data"))
+                started[test] = pool.submit(run, mark.kwargs["function"], data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_jobs):
+    """What the job that the test is marked with returned, as an Arrow table."""
+    return started_jobs[request.node].result()
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging small partitions, so that the sliced code paths really run."""

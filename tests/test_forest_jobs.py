@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 
 from featuresieve.queries import backward, forward, streams
 from tests import brute_force, made_up
@@ -18,6 +19,11 @@ def candidates(odd_data) -> dict:
     return brute_force.usable(brute_force.read(odd_data, "potential_features"))
 
 
+@pytest.fixture
+def rows(result) -> list[Row]:
+    return [Row(**row) for row in result.to_pylist()]
+
+
 def assert_shrinks_to_the_signal(fits, n_features: list[int]) -> None:
     assert [(fit.iteration, fit.n_features) for fit in fits] == list(enumerate(n_features))
     for earlier, fit in zip([fits[0], *fits], fits):
@@ -36,6 +42,14 @@ def assert_scores_every_delivery_well(scored, data_dir: str) -> None:
     assert brute_force.roc_area(pairs) > 0.9
 
 
+@pytest.mark.job(function=backward.rfe_default_job)
+def test_the_default_elimination_reports_twelve_metrics_per_fit(rows):
+    assert Counter(row.n_features for row in rows) == dict.fromkeys([11, 8, 6, 4, 3, 2, 1], 12)
+    assert all(0 <= row.value <= 1 for row in rows)
+    roc = {row.n_features: row.value for row in rows if row[1:3] == ("test", "areaUnderROC")}
+    assert roc[11] > roc[1] > 0.7 and roc[3] > 0.9
+
+
 def test_the_launch_keeps_fifty_features(spark, tmp_path):
     noise = ", ".join(f"noise_{number} double" for number in range(39))
     mart = made_up.labelled(f"{made_up.MART_FEATURES}, {noise}", 450)
@@ -50,38 +64,27 @@ def test_the_launch_keeps_fifty_features(spark, tmp_path):
     assert set(stored.columns[3:]) == selected and stored.count() == mart.num_rows
 
 
-def test_the_default_elimination_reports_twelve_metrics_per_fit(spark, odd_data):
-    rows = backward.rfe_default_job(spark, odd_data).collect()
-
-    assert Counter(row.n_features for row in rows) == dict.fromkeys([11, 8, 6, 4, 3, 2, 1], 12)
-    assert all(0 <= row.value <= 1 for row in rows)
-    roc = {row.n_features: row.value for row in rows if row[1:3] == ("test", "areaUnderROC")}
-    assert roc[11] > roc[1] > 0.7 and roc[3] > 0.9
-
-
-def test_a_restarted_elimination_marks_its_second_attempt(spark, odd_data):
-    fits = backward.rfe_resume(spark, odd_data).collect()
-
-    assert_shrinks_to_the_signal(fits, [11, 8, 6, 4])
-    assert [fit.attempt for fit in fits] == [1, 1, 2, 2]
-
-
-def test_elimination_for_a_continuous_label(spark, odd_data):
-    fits = backward.rfe_regression_job(spark, odd_data).collect()
+@pytest.mark.job(function=backward.rfe_resume)
+def test_a_restarted_elimination_marks_its_second_attempt(rows):
+    assert_shrinks_to_the_signal(rows, [11, 8, 6, 4])
+    assert [fit.attempt for fit in rows] == [1, 1, 2, 2]
 
-    assert_shrinks_to_the_signal(fits, [8, 6, 4])
-    assert all(0.6 < fit.test_r2 < 1 for fit in fits)
 
+@pytest.mark.job(function=backward.rfe_regression_job)
+def test_elimination_for_a_continuous_label(rows):
+    assert_shrinks_to_the_signal(rows, [8, 6, 4])
+    assert all(0.6 < fit.test_r2 < 1 for fit in rows)
 
-def test_elimination_for_several_classes(spark, odd_data):
-    fits = backward.rfe_multiclass_job(spark, odd_data).collect()
 
-    assert_shrinks_to_the_signal(fits, [8, 6, 4])
-    assert all(fit.test_recall > 0.6 for fit in fits)
+@pytest.mark.job(function=backward.rfe_multiclass_job)
+def test_elimination_for_several_classes(rows):
+    assert_shrinks_to_the_signal(rows, [8, 6, 4])
+    assert all(fit.test_recall > 0.6 for fit in rows)
 
 
-def test_elimination_of_an_unprepared_table_accounts_for_every_column(spark, odd_data):
-    outcomes = dict(backward.rfe_legacy_job(spark, odd_data).select("feature", "outcome").collect())
+@pytest.mark.job(function=backward.rfe_legacy_job)
+def test_elimination_of_an_unprepared_table_accounts_for_every_column(rows):
+    outcomes = {row.feature: row.outcome for row in rows}
 
     assert {name: why for name, why in outcomes.items() if why not in ("selected", "dropped")} == {
         **dict.fromkeys(["opened_dt", "product_codes"], "bad_type"),
@@ -93,26 +96,26 @@ def test_elimination_of_an_unprepared_table_accounts_for_every_column(spark, odd
     assert len(outcomes) == 18 and len(selected) == 5 and SIGNAL <= selected
 
 
-def test_the_signal_is_selected_on_every_split(spark, odd_data):
-    rows = backward.rfe_seed_stability(spark, odd_data).collect()
-
+@pytest.mark.job(function=backward.rfe_seed_stability)
+def test_the_signal_is_selected_on_every_split(rows):
     times = {row.feature: row.times_selected for row in rows}
     assert sum(times.values()) == 18 and times["closed_nflag"] == 0
     assert all(times[name] == 3 for name in SIGNAL)
     assert math.fsum(row.mean_importance for row in rows) == pytest.approx(1)
 
 
-def test_one_forest_ranks_the_signal_first(spark, odd_data):
-    rows = backward.forest_importances(spark, odd_data).orderBy("place").collect()
+@pytest.mark.job(function=backward.forest_importances)
+def test_one_forest_ranks_the_signal_first(rows):
+    rows.sort(key=lambda row: row.place)
 
     assert [row.place for row in rows] == list(range(1, 16))
     assert {row.feature for row in rows[:3]} == SIGNAL
     assert math.fsum(row.importance for row in rows) == pytest.approx(1)
 
 
-def test_the_hold_out_is_scored_well(spark, odd_data):
+@pytest.mark.job(function=backward.forest_holdout_scores)
+def test_the_hold_out_is_scored_well(rows, odd_data):
     usable = brute_force.usable(brute_force.read(odd_data, "feature_mart"))
-    rows = backward.forest_holdout_scores(spark, odd_data).collect()
 
     assert sorted(map(key_of, rows)) == sorted(usable)
     test = [row for row in rows if row.set_name == "test"]
@@ -121,24 +124,23 @@ def test_the_hold_out_is_scored_well(spark, odd_data):
     assert brute_force.roc_area([(row.target, row.probability) for row in test]) > 0.9
 
 
-def test_a_saved_model_scores_raw_deliveries(spark, odd_data):
-    scored = backward.saved_model_scoring(spark, odd_data).collect()
-    assert_scores_every_delivery_well(scored, odd_data)
-
+@pytest.mark.job(function=backward.saved_model_scoring)
+def test_a_saved_model_scores_raw_deliveries(rows, odd_data):
+    assert_scores_every_delivery_well(rows, odd_data)
 
-def test_a_saved_model_scores_a_stream(spark, odd_data):
-    scored = streams.stream_model_scoring(spark, odd_data).collect()
-    assert_scores_every_delivery_well(scored, odd_data)
 
+@pytest.mark.job(function=streams.stream_model_scoring)
+def test_a_saved_model_scores_a_stream(rows, odd_data):
+    assert_scores_every_delivery_well(rows, odd_data)
 
-def test_forward_selection_finds_the_signal(spark, odd_data, candidates):
-    choices = forward.sfs_job(spark, odd_data).collect()
 
-    chosen = [choice.feature for choice in choices]
-    assert [choice.round_no for choice in choices] == [1, 2, 3]
+@pytest.mark.job(function=forward.sfs_job)
+def test_forward_selection_finds_the_signal(rows, candidates):
+    chosen = [choice.feature for choice in rows]
+    assert [choice.round_no for choice in rows] == [1, 2, 3]
     assert chosen[0] == "income_amt" and set(chosen) == SIGNAL
     independent = brute_force.cross_validated_f1(candidates, chosen)
-    assert choices[-1].f1 == pytest.approx(independent, abs=0.05)
+    assert rows[-1].f1 == pytest.approx(independent, abs=0.05)
 
 
 def test_the_best_single_candidate_is_named(spark, odd_data, candidates):
@@ -151,33 +153,29 @@ def test_the_best_single_candidate_is_named(spark, odd_data, candidates):
         assert rows[name].f1 == pytest.approx(independent, abs=0.05)
 
 
-def test_a_pruned_candidate_is_not_tried_again(spark, odd_data):
-    rows = forward.sfs_pruning_job(spark, odd_data).collect()
-
+@pytest.mark.job(function=forward.sfs_pruning_job)
+def test_a_pruned_candidate_is_not_tried_again(rows):
     first = {row.feature: row.outcome for row in rows if row.round_no == 1}
     assert first["closed_nflag"] == "pruned" and first["income_amt"] == "chosen"
     kept = {name for name, outcome in first.items() if outcome == "kept"}
     assert {row.feature for row in rows if row.round_no == 2} == kept
 
 
-def test_a_restarted_forward_selection_marks_its_second_attempt(spark, odd_data):
-    choices = forward.sfs_resume(spark, odd_data).collect()
+@pytest.mark.job(function=forward.sfs_resume)
+def test_a_restarted_forward_selection_marks_its_second_attempt(rows):
+    assert [(choice.round_no, choice.attempt) for choice in rows] == [(1, 1), (2, 2)]
+    assert {choice.feature for choice in rows} < SIGNAL
 
-    assert [(choice.round_no, choice.attempt) for choice in choices] == [(1, 1), (2, 2)]
-    assert {choice.feature for choice in choices} < SIGNAL
-
-
-def test_survivors_are_put_in_order(spark, odd_data):
-    rows = forward.rfe_then_sfs(spark, odd_data).collect()
 
+@pytest.mark.job(function=forward.rfe_then_sfs)
+def test_survivors_are_put_in_order(rows):
     ordered = sorted((row for row in rows if row.round_no), key=lambda row: row.round_no)
     assert len(rows) == 8 and {row.feature for row in ordered[:3]} == SIGNAL
     assert [row.round_no for row in ordered] == list(range(1, len(ordered) + 1))
 
 
-def test_cross_validation_agrees_with_an_independent_one(spark, odd_data, candidates):
-    rows = forward.cross_validated_f1(spark, odd_data).collect()
-
+@pytest.mark.job(function=forward.cross_validated_f1)
+def test_cross_validation_agrees_with_an_independent_one(rows, candidates):
     fold_of = brute_force.folds(candidates)
     assert {row.fold: row.n_rows for row in rows} == Counter(fold_of.values())
     positives = Counter(fold_of[key] for key, row in candidates.items() if row["target"])
@@ -189,8 +187,9 @@ def test_cross_validation_agrees_with_an_independent_one(spark, odd_data, candid
     assert sum(row.f1 for row in rows) / 5 == pytest.approx(independent, abs=0.05)
 
 
-def test_the_missing_cause_adds_most_to_the_features_in_use(spark, odd_data, candidates):
-    rows = forward.candidate_round_scores(spark, odd_data).orderBy("place").collect()
+@pytest.mark.job(function=forward.candidate_round_scores)
+def test_the_missing_cause_adds_most_to_the_features_in_use(rows, candidates):
+    rows.sort(key=lambda row: row.place)
 
     assert [row.place for row in rows] == list(range(1, ROUTED - 1))
     assert rows[0].feature == "income_amt"

@@ -16,18 +16,29 @@ def jobs_with_sql() -> list:
         for name, job in members.items():
             if getattr(job, "__module__", None) == entry.name and name.islower():
                 if sql := members.get(f"{name.upper()}_SQL"):
-                    found.append(pytest.param(job, sql, id=name))
+                    found.append((job, sql))
     return found
 
 
+CASES = [
+    pytest.param(
+        tables,
+        sql,
+        id=f"{job.__name__}-{tables}",
+        marks=pytest.mark.job(function=job, tables=tables),
+    )
+    # One set of tables after the other, so that no job meets itself at its output table.
+    for tables in ("sample_data", "odd_data")
+    for job, sql in jobs_with_sql()
+]
+
+
 def test_the_jobs_are_found():
     assert len(jobs_with_sql()) >= 50
 
 
-@pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
-@pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
-def test_job_equals_its_sql(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(sql, data_dir)
+@pytest.mark.parametrize(("tables", "sql"), CASES)
+def test_job_equals_its_sql(request, result, tables, sql):
+    expected = run_sql(sql, request.getfixturevalue(tables))
     assert expected.num_rows or tables == "sample_data"
-    assert_same_rows(job(spark, data_dir).toArrow(), expected)
+    assert_same_rows(result, expected)
