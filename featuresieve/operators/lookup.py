@@ -56,18 +56,20 @@ def _bytes_of(field: T.StructField) -> str:
 def _salted_left_join(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
     """Spread each frequent key over several tasks and repeat its one table row for each of them.
 
-    A key outside the ``MAX_SALTED_KEYS`` most frequent is too rare to hold a task up, and joins
-    unsalted. The salt is the row's input partition: it survives a task retry, and it also spreads
-    identical copies and null keys, which no hash of the content would.
+    Only the hashes of the ``MAX_SALTED_KEYS`` most frequent keys are broadcast, however long the
+    keys are. Any other key is too rare to hold a task up, and joins unsalted. The salt is the row's
+    input partition: it survives a task retry, and it also spreads identical copies, which no hash
+    of the content would.
     """
-    keys = quoted(on)
-    frequent = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _n_salts"))
-    frequent = frequent.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)
-    frequent = F.broadcast(checkpoint(frequent))
-
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({has_null}, spark_partition_id(), spark_partition_id() % coalesce(_n_salts, 1))"
-    every_salt = "explode(sequence(0L, coalesce(_n_salts, 1) - 1))"
-    left = rows.join(frequent, on, "left").withColumn("_salt", F.expr(salt))
-    right = table.join(frequent, on, "left").withColumn("_salt", F.expr(every_salt))
-    return left.drop("_n_salts").join(right.drop("_n_salts"), [*on, "_salt"], "left")
+    key_hash = f"xxhash64({', '.join(quoted(on))}) AS _key_hash"
+    n_salts = F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _n_salts")
+    frequent = rows.selectExpr(key_hash).groupBy("_key_hash").agg(n_salts).where("_n_salts > 1")
+    frequent = F.broadcast(checkpoint(frequent.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(frequent, "_key_hash", "left")
+        return marked.selectExpr(*quoted(side.columns), f"{salt} AS _salt")
+
+    left = salted(rows, "spark_partition_id() % coalesce(_n_salts, 1)")
+    right = salted(table, "explode(sequence(0L, coalesce(_n_salts, 1) - 1))")
+    return left.join(right, [*on, "_salt"], "left")

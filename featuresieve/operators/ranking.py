@@ -55,6 +55,7 @@ def with_drawn_position(rows: DataFrame, groups: Sequence[str], order: Sequence[
     """``with_position`` for an order that starts with a uniform random bigint.
 
     Its leading bits give even slices, so there is nothing to sample and nothing to checkpoint.
+    ``rows`` is read twice.
     """
     n_bits = (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     slice_no = f"shiftright({order[0]}, {64 - n_bits})"
