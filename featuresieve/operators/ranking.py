@@ -17,7 +17,8 @@ from featuresieve.sources.workspace import checkpoint, shuffle_partitions
 POSITION = "_position"
 GROUP_SIZE = "_group_size"
 
-SLICES_PER_PARTITION = 4
+# Slices are hashed to partitions, so it takes many per partition to load these evenly.
+SLICES_PER_PARTITION = 16
 
 _EARLIER_SLICES = (
     "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

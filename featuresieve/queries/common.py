@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featuresieve.functions.expressions import text_literal
 from featuresieve.layout import DEFAULT_LAYOUT, LabelKind, Layout
+from featuresieve.sources.tables import read_parquet
 from featuresieve.sources.workspace import new_folder
 
 DATABASE = "featuresieve"
@@ -27,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def output_table(spark: SparkSession, name: str) -> str:

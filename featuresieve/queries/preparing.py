@@ -62,7 +62,8 @@ def fold_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLD_MEDIANS_SQL = f"""
 WITH folded AS (
-    SELECT {FOLD_SQL} AS own, COLUMNS('_amt|_nv|_rate')::DOUBLE FROM {usable_sql("feature_mart")}),
+    SELECT {FOLD_SQL} AS own, COLUMNS('_amt|_nv|_rate')::DOUBLE FROM {usable_sql("feature_mart")}
+    UNION ALL BY NAME SELECT 0 AS own),
 long AS (FROM folded UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE own))))
 SELECT fold::INT AS fold, feature, count(v) FILTER (own != fold AND NOT isnan(v)) AS n_present,
        median(v) FILTER (own != fold AND NOT isnan(v)) AS median_value
@@ -101,16 +102,12 @@ FROM {categories} GROUP BY feature, category
 """
 
 
-_LEGACY_STRINGS = (
-    "old_remark",
-    "grade",
-    "desk_code",
-    "office_code",
-    "town_name",
-    "limit_amt",
-    "manager_note",
-)
-SORTED_DICTIONARY_SQL = _sorted_sql(categories_sql("legacy_mart", _LEGACY_STRINGS))
+_LEGACY_CATEGORIES_SQL = """(
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM legacy_mart)
+          ON COLUMNS(*) INTO NAME feature VALUE category)
+    WHERE feature IN (
+        SELECT column_name FROM (DESCRIBE legacy_mart) WHERE column_type = 'VARCHAR'))"""
+SORTED_DICTIONARY_SQL = _sorted_sql(_LEGACY_CATEGORIES_SQL)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.isFile(hadoop_path)

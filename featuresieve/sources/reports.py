@@ -15,7 +15,7 @@ METRICS_REPORT = "rfe-{started}-metrics.csv"
 SELECTION_REPORT = "sfs-{started}-selected-features.csv"
 MODEL_FOLDER = "model-rfe-{started}"
 
-# RFC 4180 quoting, with white space kept, so that names survive the round trip.
+# RFC 4180 quoting, with white space kept, so that names are read back unchanged.
 _CSV = {
     "header": True,
     "escape": '"',

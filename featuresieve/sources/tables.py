@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from featuresieve.errors import SelectionError
 from featuresieve.functions.expressions import quoted
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
+from featuresieve.sources.files import matches_any
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -26,11 +27,16 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").table(name)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file, or a folder with its partitions or other nested folders."""
+    return spark.read.options(**_nesting(spark, path)).parquet(path)
+
+
 @contextmanager
 def external_table(spark: SparkSession, path: str) -> Iterator[str]:
     """Put Parquet data in the catalog under a new name while the block runs; the files stay."""
     name = f"featuresieve_input_{uuid.uuid4().hex[:16]}"
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", **_nesting(spark, path))
     try:
         if _is_partitioned(spark, name):
             spark.catalog.recoverPartitions(name)
@@ -85,6 +91,11 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _nesting(spark: SparkSession, path: str) -> dict[str, str]:
+    """The option that makes Spark look into the path's subfolders, unless they are partitions."""
+    return {} if matches_any(spark, f"{path}/*=*") else {"recursiveFileLookup": "true"}
+
+
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
     description = spark.sql(f"DESCRIBE TABLE {name}").collect()
     return any(row.col_name == "# Partition Information" for row in description)

@@ -20,6 +20,7 @@ NAN = math.nan
 SIGNAL = {"income_amt", "card_util_rate", "segment"}
 POOLED_CLIENT = 0
 MONTHS = [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
+EDGES = [500, 1000, 2500]
 SEGMENTS = ["mass", "Mass", "mass ", "premium"]
 
 # Awkward on purpose. The last two sort differently by code point than by UTF-16 unit.
@@ -104,6 +105,9 @@ def labelled(features: str, n_rows: int, label=_class_of, label_type: str = "int
         {**sound[16], "report_dt": None},
         *[{**sound[17], "epk_id": -10 - i, "target": bad} for i, bad in enumerate(bad_labels)] * 2,
     ]
+    if label is _spending:
+        on_edges = {edge: min(sound, key=lambda row: abs(row["target"] - edge)) for edge in EDGES}
+        odd += [{**row, "epk_id": -edge, "target": edge} for edge, row in on_edges.items()]
     rows = sound + pooled + odd
     rng.shuffle(rows)
     return arrow_table(rows, f"{KEY}, target {label_type}, {features}")

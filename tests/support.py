@@ -33,7 +33,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ in their last digits."""
     assert found.column_names == expected.column_names
-    assert found.num_rows == expected.num_rows
+    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
     for left, right in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert _is_close(left, right), f"{left} != {right}"
 

@@ -48,6 +48,13 @@ def test_held_out_rows_and_the_layout_change_nothing(rows):
     assert math.fsum(expected.values()) == pytest.approx(1)
 
 
+def test_a_lost_cache_gives_the_same_forest(rows):
+    with forest.training_set(rows, FEATURES, BY_ID, TWO_GROVES) as training:
+        before = training.fit(FEATURES).importances
+        training.rows.unpersist(blocking=True)
+        assert training.fit(FEATURES).importances == before
+
+
 @pytest.mark.parametrize("max_groves", [1, 2])
 def test_a_saved_model_needs_only_its_own_features(rows, tmp_path, max_groves):
     settings, used = replace(TWO_GROVES, max_groves=max_groves), FEATURES[: 1 + max_groves]

@@ -89,7 +89,7 @@ def test_fixed_buckets_put_an_edge_in_the_upper_bucket(spark, odd_data):
     usable = usable_spending(odd_data)
     tiled = by_key(splitting.bucketed_target_split(spark, odd_data))
 
-    assert {0, 500, 1000} <= {row["target"] for row in usable.values()}
+    assert {0, 500, 1000, 2500} <= {row["target"] for row in usable.values()}
     assert {key: row.bucket for key, row in tiled.items()} == {
         key: bisect_right([0, 500, 1000, 2500], row["target"]) for key, row in usable.items()
     }

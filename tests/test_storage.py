@@ -68,6 +68,7 @@ def test_a_catalog_table_is_read_from_nested_folders(spark, tmp_path):
     spark.sql(f"CREATE TABLE nested (id bigint) USING parquet LOCATION '{tmp_path}'")
     assert spark.read.table("nested").count() == 0
     assert tables.read_catalog_table(spark, "nested").count() == 10
+    assert tables.read_parquet(spark, str(tmp_path)).count() == 10
     with tables.external_table(spark, str(tmp_path)) as name:
         assert tables.read_catalog_table(spark, name).count() == 10
 
