@@ -1,43 +1,16 @@
 """Every ready-made job ``name`` that has a ``NAME_SQL`` beside it returns what the SQL returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from featuresieve import queries
+from tests.sql_cases import jobs_with_sql, sql_cases
 from tests.support import assert_same_rows, run_sql
 
 
-def jobs_with_sql() -> list:
-    found = []
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(entry.name))
-        for name, job in members.items():
-            if getattr(job, "__module__", None) == entry.name and name.islower():
-                if sql := members.get(f"{name.upper()}_SQL"):
-                    found.append((job, sql))
-    return found
-
-
-CASES = [
-    pytest.param(
-        tables,
-        sql,
-        id=f"{job.__name__}-{tables}",
-        marks=pytest.mark.job(function=job, tables=tables),
-    )
-    # One set of tables after the other, so that no job meets itself at its output table.
-    for tables in ("sample_data", "odd_data")
-    for job, sql in jobs_with_sql()
-]
-
-
 def test_the_jobs_are_found():
     assert len(jobs_with_sql()) >= 50
 
 
-@pytest.mark.parametrize(("tables", "sql"), CASES)
+@pytest.mark.parametrize(("tables", "sql"), sql_cases(["sample_data", "odd_data"]))
 def test_job_equals_its_sql(request, result, tables, sql):
     expected = run_sql(sql, request.getfixturevalue(tables))
     assert expected.num_rows or tables == "sample_data"

@@ -5,8 +5,8 @@ import pytest
 from featuresieve import SelectionError
 from featuresieve.queries import forward, splitting
 from tests import made_up
+from tests.sql_cases import sql_cases
 from tests.support import assert_same_rows, run_sql
-from tests.test_jobs_against_sql import jobs_with_sql
 
 NEED_BOTH_CLASSES = [splitting.class_weights, forward.cell_forward_selection]
 
@@ -26,20 +26,7 @@ def four_rows(tmp_path_factory) -> str:
     return first_rows(tmp_path_factory, 4)
 
 
-CASES = [
-    pytest.param(
-        tables,
-        sql,
-        id=f"{job.__name__}-{tables}",
-        marks=pytest.mark.job(function=job, tables=tables),
-    )
-    for tables in ("no_rows", "four_rows")
-    for job, sql in jobs_with_sql()
-    if job not in NEED_BOTH_CLASSES
-]
-
-
-@pytest.mark.parametrize(("tables", "sql"), CASES)
+@pytest.mark.parametrize(("tables", "sql"), sql_cases(["no_rows", "four_rows"], NEED_BOTH_CLASSES))
 def test_job_equals_its_sql(request, result, tables, sql):
     assert_same_rows(result, run_sql(sql, request.getfixturevalue(tables)))
 
