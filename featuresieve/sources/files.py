@@ -1,4 +1,4 @@
-"""Small JSON records on whatever file system Spark itself writes to."""
+"""Small files and JSON records on whatever file system Spark itself writes to."""
 
 import json
 import uuid
@@ -32,15 +32,25 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, in the one spelling that the file system uses."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def write_json(spark: SparkSession, path: str, record) -> None:
-    """Write a new record, which appears whole or not at all. An existing one is never replaced."""
+    write_bytes(spark, path, json.dumps(record, default=str, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file, which appears whole or not at all. An existing one is never replaced."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(record, default=str, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, target):
