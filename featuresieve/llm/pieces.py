@@ -54,7 +54,7 @@ class PieceCache:
     """
 
     def __init__(self, spec: dict, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self._may_cut = _respects_cuts(spec)
+        self._may_cut = respects_cuts(spec)
         self._encode_pieces = encode_pieces
         self._pieces = pa.array([""])
         self._ids = pa.array([[]], _IDS)
@@ -108,7 +108,7 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return (is_blank & after_visible) | (is_stop & after_letter)
 
 
-def _respects_cuts(spec: dict) -> bool:
+def respects_cuts(spec: dict) -> bool:
     def steps(name: str, plural: str) -> list[dict]:
         return spec[name].get(plural, [spec[name]]) if spec[name] else []
 

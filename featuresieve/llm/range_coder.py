@@ -97,7 +97,7 @@ class _Mixture:
         replaced = ~hits & (self._confidences == 0)
         guesses = self._guesses + (ids - self._guesses) * replaced
         confidences = self._confidences + (hits & (self._confidences < 3)) - ~(hits | replaced)
-        self._votes.put(self._slots, 4 * guesses + confidences)
+        self._votes[self._slots.ravel()] = (4 * guesses + confidences).ravel()
 
         latest = ids.view(np.uint32)
         pair = (self._previous * np.uint32(0x85EBCA6B) ^ latest) * np.uint32(0x9E3779B1)

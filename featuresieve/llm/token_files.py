@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from featuresieve.llm.batches import from_bytes, running_sum, slices, supply_library
 from featuresieve.llm.columns import column, text_or_empty
-from featuresieve.llm.pieces import PieceCache, read_tokenizer
+from featuresieve.llm.pieces import PieceCache, read_tokenizer, respects_cuts
 from featuresieve.llm.range_coder import decode_block, encode_block
 from featuresieve.operators.lookup import Lookup
 
 BLOCK_IDS = 1 << 21
+_PIECES_PER_TEXT = 100
 
 _BLOCKS = """shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>,
     code binary"""
@@ -93,15 +96,48 @@ class LibraryEncoder:
 
     @cached_property
     def cache(self) -> PieceCache:
+        spec, model = self._spec, self._spec["model"]
+        tokens_spell_the_text = (
+            respects_cuts(spec)
+            and spec["pre_tokenizer"]["type"] == "ByteLevel"
+            and not spec["normalizer"]
+            and model["type"] == "BPE"
+            and not (model["end_of_word_suffix"] or model["continuing_subword_prefix"])
+            and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        )
+        return PieceCache(spec, self._encode_joined if tokens_spell_the_text else self._encode)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(json.dumps(self._spec))
+        return Tokenizer.from_str(json.dumps(self._spec))
 
-        def encode(pieces: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
-
-        return PieceCache(self._spec, encode)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = {number: len(token) for token, number in self._spec["model"]["vocab"].items()}
+        sizes |= {own["id"]: len(own["content"].encode()) for own in self._spec["added_tokens"]}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _encode_joined(self, pieces: list[str]) -> list[list[int]]:
+        """Half of the library's time for a piece is overhead per text. So words that bring their
+        own space are strung together, and their ids are parted again by counting bytes.
+        """
+        words = [piece for piece in pieces if piece[0] in " \n" and piece[-1].isalnum()]
+        starts = range(0, len(words), _PIECES_PER_TEXT)
+        texts = ["".join(words[start : start + _PIECES_PER_TEXT]) for start in starts]
+        ids = list(chain.from_iterable(self._encode(texts)))
+        word_bounds = running_sum([len(word.encode()) for word in words])
+        bounds = np.searchsorted(running_sum(self._token_bytes[ids]), word_bounds).tolist()
+
+        ids_of = {word: ids[start:end] for word, (start, end) in zip(words, pairwise(bounds))}
+        others = [piece for piece in pieces if piece not in ids_of]
+        ids_of.update(zip(others, self._encode(others)))
+        return [ids_of[piece] for piece in pieces]
 
 
 def _documents(

@@ -10,6 +10,7 @@ from itertools import combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 DOCS = "doc_id long, text string"
@@ -26,6 +27,9 @@ ODD_TEXTS = [
     "a" * 3001,
 ]
 
+_BITS = [*"  \n\n\t.,'aaZ1!\u00a0\u0301\u03a3\u2028", "the", "'s", "tion", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(_BITS) | st.characters(codec="utf-8"), max_size=30).map("".join)
+
 
 def prose(seed: int, n_words: int) -> str:
     """Random words of which hardly any two in a row recur."""

@@ -12,12 +12,9 @@ from featuresieve.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from featuresieve.llm.pieces import read_tokenizer
 from featuresieve.llm.prefix_table import PrefixEncoder
 from featuresieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_round_trip
-from tests.llm.support import DOCS, ODD_TEXTS, library_tokenizer, packed, sha256, table_texts
+from tests.llm.support import DOCS, ODD_TEXTS, TEXTS, library_tokenizer, packed, sha256, table_texts
 from tests.support import frame
 
-BITS = [*"  \n\n\t.,'aaZ1!\u00a0\u0301\u03a3\u2028", "the", "'s", "tion", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(BITS) | st.characters(codec="utf-8"), max_size=30).map("".join)
-
 
 @cache
 def both(name: str) -> tuple[BytePairCodec, Tokenizer]:

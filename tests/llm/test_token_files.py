@@ -1,16 +1,18 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from featuresieve.llm.queries import BYTE_TOKENIZER, token_file_index
+from featuresieve.llm.pieces import read_tokenizer
+from featuresieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_index
 from featuresieve.llm.range_coder import MAX_ALPHABET, CorruptBlockError, decode_block, encode_block
-from featuresieve.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import DOCS, ODD_TEXTS, library_tokenizer, packed, prose, table_texts
+from featuresieve.llm.token_files import LibraryEncoder, read_token_files, write_token_files
+from tests.llm.support import DOCS, ODD_TEXTS, TEXTS, library_tokenizer, packed, prose, table_texts
 from tests.support import frame
 
 
@@ -60,6 +62,19 @@ def test_damage_anywhere_in_a_block_is_noticed():
         encode_block(np.array([MAX_ALPHABET]))
 
 
+@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
+def encoders(request):
+    return LibraryEncoder(read_tokenizer(request.param)), library_tokenizer(request.param)
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_encoding_in_pieces_equals_encoding_whole_texts(encoders, texts):
+    in_pieces, whole = encoders
+    (ids,) = in_pieces.cache.encode(pa.array(texts))
+    assert ids.to_pylist() == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_odd_rows_are_stored_in_order_over_many_blocks_and_files(spark, tmp_path, many_slices):
     documents = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(ODD_TEXTS)]
     documents += [(20 + n, prose(n, 30)) for n in range(40)] + [(99, "a long text, " * 100_000)]
