@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ MAX_THREADS = 8
 
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, task: Callable) -> Future:
-    """Run the task in the pool under the caller's job group, so that cancelling reaches it."""
-    return pool.submit(inheritable_thread_target(spark)(task))
+    """Run the task in the pool, within the caller's job group and scratch space."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
 
 
 def side_by_side(

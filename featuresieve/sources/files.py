@@ -32,6 +32,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Only for folders that the library has named and written itself in this run."""
+    file_system, hadoop_path = _resolve(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, in the one spelling that the file system uses."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -5,13 +5,19 @@ Whatever must outlive an executor is written there, never to an executor's own d
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featuresieve.errors import SelectionError
+from featuresieve.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may leave it unset."""
@@ -36,20 +42,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove what ``checkpoint`` and ``stage`` write during the block when it ends.
+
+    No DataFrame that reads those files may leave the block.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if removals := _removals.get():
+        folder = stored._jdf.logicalPlan().rdd().getCheckpointFile()
+        if folder.isDefined():
+            removals.callback(files.remove, rows.sparkSession, folder.get())
+    return stored
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute wide rows once, as Parquet, so that later passes read only the columns they need.
 
-    The copy gets a new folder of its own, which is removed when the application ends.
+    The copy gets a new folder of its own, which goes with its ``scratch_space``, or else when the
+    application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    if removals := _removals.get():
+        removals.callback(files.remove, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

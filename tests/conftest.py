@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from featuresieve.operators import lookup
+from featuresieve.sources import workspace
 from tests import made_up
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
@@ -77,6 +78,14 @@ def many_slices(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def shared(spark, tmp_path, monkeypatch) -> Path:
+    """A place of the test's own for all that jobs write below the shared folder."""
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    return tmp_path / "featuresieve"
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, monkeypatch):
     """Run a test as it is, and again as if no lookup fitted in memory and keys were hot."""
