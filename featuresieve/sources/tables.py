@@ -1,8 +1,11 @@
 """Catalog tables and Parquet folders."""
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +32,14 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, or a folder with its partitions or other nested folders."""
-    return spark.read.options(**_nesting(spark, path)).parquet(path)
+    return spark.read.options(**nesting_options(spark, path)).parquet(path)
 
 
 @contextmanager
 def external_table(spark: SparkSession, path: str) -> Iterator[str]:
     """Put Parquet data in the catalog under a new name while the block runs; the files stay."""
     name = f"featuresieve_input_{uuid.uuid4().hex[:16]}"
-    spark.catalog.createTable(name, path=path, source="parquet", **_nesting(spark, path))
+    spark.catalog.createTable(name, path=path, source="parquet", **nesting_options(spark, path))
     try:
         if _is_partitioned(spark, name):
             spark.catalog.recoverPartitions(name)
@@ -46,14 +49,17 @@ def external_table(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def require_different_tables(spark: SparkSession, input_table: str, output_table: str) -> None:
-    """Refuse an output that is the input under any spelling of its name."""
+    """Refuse an output whose folder holds any of the input's files, or lies in the input's folder.
 
-    def identity(name: str) -> list[str]:
-        table = spark.catalog.getTable(name)
-        parts = [table.catalog or "", *(table.namespace or []), table.name]
-        return [part.lower() for part in parts]
-
-    if spark.catalog.tableExists(output_table) and identity(output_table) == identity(input_table):
+    Locations are compared, since a view or a second table can reach the same files by any name.
+    """
+    if not spark.catalog.tableExists(output_table):
+        return
+    if not (output := _location(spark, output_table)):
+        raise SelectionError(f"the output {output_table} is not a table of files")
+    read = read_catalog_table(spark, input_table).inputFiles()
+    own = _location(spark, input_table)
+    if any(_lies_in(file, output) for file in read) or (own and _lies_in(output, own)):
         raise SelectionError(f"the output {output_table} would overwrite the input {input_table}")
 
 
@@ -64,7 +70,10 @@ def write_selected_table(
     features: Sequence[str],
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Replace the output table with the key, label and given features of every input row."""
+    """Replace the output table with the key, label and given features of every input row.
+
+    The rows are written under another name first, so a failed write leaves the old table as it was.
+    """
     require_different_tables(spark, input_table, output_table)
     table = read_catalog_table(spark, input_table)
     unknown = sorted(set(features) - set(layout.features(table)))
@@ -73,7 +82,10 @@ def write_selected_table(
     if len(set(features)) < len(features):
         raise SelectionError(f"features are listed twice in {list(features)}")
     selected = table.select(*quoted([*layout.key_and_label, *features]))
-    selected.write.mode("overwrite").saveAsTable(output_table)
+    draft = re.sub("`?$", rf"_draft_{uuid.uuid4().hex[:8]}\g<0>", output_table, count=1)
+    selected.write.saveAsTable(draft)
+    spark.sql(f"DROP TABLE IF EXISTS {output_table}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {output_table}")
     return spark.read.table(output_table)
 
 
@@ -91,7 +103,7 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _nesting(spark: SparkSession, path: str) -> dict[str, str]:
+def nesting_options(spark: SparkSession, path: str) -> dict[str, str]:
     """The option that makes Spark look into the path's subfolders, unless they are partitions."""
     return {} if matches_any(spark, f"{path}/*=*") else {"recursiveFileLookup": "true"}
 
@@ -99,3 +111,15 @@ def _nesting(spark: SparkSession, path: str) -> dict[str, str]:
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
     description = spark.sql(f"DESCRIBE TABLE {name}").collect()
     return any(row.col_name == "# Partition Information" for row in description)
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """A table's folder; a view has none. A column may be called Location too."""
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    details = description[len(spark.read.table(name).columns) :]
+    return next((row.data_type for row in details if row.col_name == "Location"), None)
+
+
+def _lies_in(path: str, folder: str) -> bool:
+    """``file:/a`` and ``file:///a`` are the same folder."""
+    return PurePosixPath(unquote(path)).is_relative_to(unquote(folder))
