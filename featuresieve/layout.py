@@ -43,11 +43,14 @@ class Layout:
         }[self.label_kind]
         return f"coalesce({condition}, false)"
 
-    def features(self, table: DataFrame) -> list[str]:
-        """The table's features in table order."""
+    def require_columns(self, table: DataFrame) -> None:
         absent = [name for name in self.key_and_label if name not in table.columns]
         if absent:
             raise SelectionError(f"the table lacks the key or label columns {absent}")
+
+    def features(self, table: DataFrame) -> list[str]:
+        """The table's features in table order."""
+        self.require_columns(table)
         return [name for name in table.columns if name not in self.key_and_label]
 
 

@@ -4,6 +4,10 @@ A split by key is only disjoint if every key is filled and names one row. All ch
 aggregations by key, so a key on a third of the rows shrinks to one row per task before any
 shuffle. Rows of one key are compared by a fingerprint of all their columns, so only the features
 that the caller goes on to use are shuffled.
+
+Most keys of a wide table are unique, and their rows need no comparison. So the keys are counted
+alone first, and the repeated ones set bits in a bitmap of a fixed size, which is broadcast. Only
+rows whose key hits a set bit are compared. A fuller bitmap costs time, and changes no result.
 """
 
 from collections.abc import Sequence
@@ -21,13 +25,13 @@ from featuresieve.functions.expressions import (
 )
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
 from featuresieve.operators.lookup import Lookup
-from featuresieve.sources.workspace import shuffle_partitions, stage
+from featuresieve.sources.workspace import checkpoint, shuffle_partitions, stage
 
 VERDICTS = ("null_key", "conflicting_key", "bad_label", "copy", "usable")
 COPIES_PER_CHUNK = 100_000
 
-# From this many rows on, it pays to look at the keys alone before any feature is moved.
-LARGE_TABLE_ROWS = 2_000_000
+# The bitmap has at most this many words of 64 bits. Ten million repeated keys set 7% of the bits.
+BITMAP_WORDS = 1 << 21
 
 
 def usable_rows(
@@ -42,16 +46,12 @@ def settle_usable_rows(
 ) -> DataFrame:
     """``usable_rows``, worked out now so that they are cheap to read several times.
 
-    A large table in which few keys repeat is neither shuffled nor copied: only the rows of those
-    keys are compared and staged, and all others are read in place.
+    Only the rows whose key may repeat are compared and staged. All others are read in place.
     """
-    repeated = _few_repeated_keys(table, layout)
-    if not repeated:
-        return stage(usable_rows(table, layout, features))
-    marked = repeated.attach_to(table, layout.keys)
-    merged = stage(usable_rows(marked.where("_repeats").drop("_repeats"), layout, features))
-    sound = f"_repeats IS NULL AND {layout.key_is_filled} AND {layout.label_is_valid}"
-    return marked.where(sound).selectExpr(*quoted(merged.columns)).union(merged)
+    suspects, others = _by_repeats(table, layout)
+    merged = stage(usable_rows(suspects, layout, features))
+    sound = others.where(f"{layout.key_is_filled} AND {layout.label_is_valid}")
+    return sound.selectExpr(*quoted(merged.columns)).union(merged)
 
 
 def unambiguous_rows(
@@ -71,18 +71,21 @@ def with_verdict(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     Of a set of identical rows one is usable and the others are copies.
     """
     columns = quoted(table.columns)
-    repeated = _key_groups(table, layout, features=[]).where("_n_rows > 1")
+    suspects, others = _by_repeats(table, layout)
+    suspects = stage(suspects)
+    repeated = _key_groups(suspects, layout, features=[]).where("_n_rows > 1")
     repeated = Lookup.of(repeated.select(*quoted(layout.keys), "_conflict"))
     verdict = f"""CASE WHEN NOT ({layout.key_is_filled}) THEN 'null_key'
                        WHEN _conflict THEN 'conflicting_key'
                        WHEN NOT {layout.label_is_valid} THEN 'bad_label'
                        WHEN NOT _conflict THEN 'copy'
                        ELSE 'usable' END AS verdict"""
-    marked = repeated.attach_to(table, layout.keys).selectExpr(*columns, verdict)
+    single = others.withColumn("_conflict", F.expr("boolean(NULL)")).selectExpr(*columns, verdict)
+    marked = repeated.attach_to(suspects, layout.keys).selectExpr(*columns, verdict)
     identical = marked.where("verdict = 'copy'").drop("verdict")
     numbered = _unfold(_key_groups(identical, layout, layout.features(table)), layout)
     copies = numbered.selectExpr(*columns, "IF(_copy_no = 1, 'usable', 'copy')")
-    return marked.where("verdict != 'copy'").union(copies)
+    return single.union(marked.where("verdict != 'copy'")).union(copies)
 
 
 def verdict_counts(judged: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -111,9 +114,7 @@ def repeated_keys(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     """The keys that would leak between train and test (repeated) or vanish in a join (null)."""
     keys, label = quoted(layout.keys), quote(layout.label)
     values = [field for field in table.schema if field.name not in layout.keys]
-    if repeated := _few_repeated_keys(table, layout):
-        marked = repeated.attach_to(table, layout.keys)
-        table = marked.where(f"_repeats OR NOT ({layout.key_is_filled})")
+    table = _with_suspicion(table, layout).where(f"_may_repeat OR NOT ({layout.key_is_filled})")
     # One key can have billions of versions, too many to count with 64 bits of hash.
     version = [F.expr(f"{row_fingerprint(values, salt)} AS _version_{salt}") for salt in (0, 1)]
     versions = table.groupBy(*keys, label, *version).agg(F.expr("count(*) AS n_rows"))
@@ -128,13 +129,26 @@ def repeated_keys(table: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return per_key.withColumn("problem", F.expr(problem)).where("problem IS NOT NULL")
 
 
-def _few_repeated_keys(table: DataFrame, layout: Layout) -> Lookup | None:
-    """A large table's repeated keys, marked ``_repeats``, if they are few enough to broadcast."""
-    if table.count() < LARGE_TABLE_ROWS:
-        return None
-    per_key = table.where(layout.key_is_filled).groupBy(*quoted(layout.keys))
-    repeated = Lookup.of(per_key.agg(F.expr("count(*) > 1 AS _repeats")).where("_repeats"))
-    return repeated if repeated.is_small else None
+def _by_repeats(table: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be on another row too, and the rest."""
+    marked = _with_suspicion(table, layout)
+    suspects, others = marked.where("_may_repeat"), marked.where("NOT _may_repeat")
+    return suspects.drop("_may_repeat"), others.drop("_may_repeat")
+
+
+def _with_suspicion(table: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``_may_repeat``: true for every filled key that repeats, and for a few others."""
+    layout.require_columns(table)
+    key_hash = f"xxhash64({', '.join(quoted(layout.keys))})"
+    hashed = table.selectExpr("*", f"{key_hash} AS _hash")
+    word, bit = F.expr(f"pmod(_hash >> 6, {BITMAP_WORDS}) AS _word"), "(1L << int(_hash & 63))"
+    repeated = hashed.where(layout.key_is_filled).groupBy("_hash").count().where("count > 1")
+    bitmap = checkpoint(repeated.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    return (
+        hashed.select("*", word)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .selectExpr(*quoted(table.columns), f"coalesce(_bits & {bit}, 0) != 0 AS _may_repeat")
+    )
 
 
 def _key_groups(table: DataFrame, layout: Layout, features: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Telling usable rows from the others, by every path that the size of a table can take."""
+"""Telling usable rows from the others."""
 
 import math
 from collections import Counter
@@ -6,42 +6,44 @@ from collections import Counter
 import pytest
 
 from featuresieve import Layout, SelectionError
-from featuresieve.operators import rows
+from featuresieve.operators import lookup, rows
 from tests import brute_force
 from tests.support import as_text, frame, plan_of
 
 BY_ID = Layout(keys=("id",), label="y")
 
 
-@pytest.fixture
-def every_table_is_large(monkeypatch):
-    monkeypatch.setattr(rows, "LARGE_TABLE_ROWS", 0)
-
-
 def test_usable_rows_equal_brute_force(candidate_table, odd_data):
     expected = brute_force.usable(brute_force.read(odd_data, "potential_features"))
     found = [row.asDict() for row in rows.usable_rows(candidate_table).collect()]
     assert sorted(map(repr, found)) == sorted(map(repr, expected.values()))
 
 
-def test_a_large_table_settles_to_the_same_rows(candidate_table, every_table_is_large, either_join):
+@pytest.mark.parametrize("n_words", [1, rows.BITMAP_WORDS])
+def test_a_crowded_bitmap_settles_to_the_same_rows(candidate_table, monkeypatch, n_words):
+    monkeypatch.setattr(rows, "BITMAP_WORDS", n_words)
     settled = rows.settle_usable_rows(candidate_table, features=["segment", "income_amt"])
     expected = rows.usable_rows(candidate_table, features=["segment", "income_amt"])
     assert as_text(settled) == as_text(expected)
 
 
-def test_a_large_table_with_few_repeats_is_read_in_place(
-    candidate_table, every_table_is_large, capsys
+def test_rows_with_unique_keys_are_read_in_place_however_many_keys_repeat(
+    spark, candidate_table, monkeypatch, shared, capsys
 ):
-    plan = plan_of(rows.settle_usable_rows(candidate_table).select("segment"), capsys)
-    assert "potential_features" in plan and "hashpartitioning" not in plan
-    assert "income_amt" not in plan
-
-
-def test_a_large_table_reports_the_same_repeated_keys(candidate_table, monkeypatch):
-    expected = as_text(rows.repeated_keys(candidate_table))
-    monkeypatch.setattr(rows, "LARGE_TABLE_ROWS", 0)
-    assert as_text(rows.repeated_keys(candidate_table)) == expected
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    settled = rows.settle_usable_rows(candidate_table)
+    plan = plan_of(settled.select("segment"), capsys)
+    assert "potential_features" in plan and "income_amt" not in plan
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    (compared,) = shared.glob("staged-*")
+    assert spark.read.parquet(str(compared)).count() < settled.count() / 50
+
+
+@pytest.mark.parametrize("check", [rows.repeated_keys, rows.with_verdict])
+def test_a_crowded_bitmap_changes_no_finding(candidate_table, monkeypatch, check):
+    expected = as_text(check(candidate_table))
+    monkeypatch.setattr(rows, "BITMAP_WORDS", 1)
+    assert as_text(check(candidate_table)) == expected
 
 
 def test_rows_that_differ_only_in_where_a_gap_is_conflict(spark):
