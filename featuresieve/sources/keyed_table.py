@@ -1,28 +1,30 @@
 """A Parquet table with one row per key that can be brought up to date safely."""
 
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuresieve.errors import SelectionError
-from featuresieve.functions.expressions import quote, quoted, struct_of
-from featuresieve.sources.files import RecordLog, subfolders
+from featuresieve.functions.expressions import quoted, struct_of
+from featuresieve.sources import files
+from featuresieve.sources.files import RecordLog
 
-_MONTH = "_month"
+# A merge that finds this many parts compacts them first.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Per key, the row that is greatest by ``newest_by``; by month, if a key column is a ``date``.
+    """Per key, the row that is greatest by ``newest_by``.
 
-    A merge writes the months it touches to a new folder and then publishes a version record that
-    names the current folder of each month. Nothing is changed in place, so a stopped merge leaves
-    the earlier version readable, and repeating a merge changes nothing. There is one writer at a
-    time. Superseded folders are left to the owner's retention policy.
+    The table is a list of *parts*, each a folder with unique keys, and reading picks the newest row
+    among them. A merge writes only its own rows as a new part, and then publishes a version record
+    with the new list. Nothing is changed in place, so a stopped merge leaves the earlier version
+    readable, and repeating a merge changes nothing. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -30,62 +32,76 @@ class KeyedTable:
     schema: T.StructType
     keys: Sequence[str]
     newest_by: Sequence[str]
-    date: str | None = None
+    _own_parts: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        return self._read(self._current()[1].values())
+        return self._resolve(self._current()[1])
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version from rows whose keys are unique already."""
         if len(self._versions):
             raise SelectionError(f"{self.folder} holds a table already")
-        self._publish(0, {}, rows.selectExpr(*quoted(self.schema.names)))
+        self._versions.write(0, [self._write(rows)])
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows in. A null in ``newest_by`` is older than any value."""
-        changes = changes.selectExpr(*quoted(self.schema.names)).persist()
-        try:
-            if touched := [row[0] for row in changes.select(self._month).distinct().collect()]:
-                n_versions, months = self._current()
-                stored = self._read(months[month] for month in touched if month in months)
-                self._publish(n_versions, months, self._newest(changes.unionByName(stored)))
-        finally:
-            changes.unpersist()
-
-    def _publish(self, version: int, months: dict[str, str], rows: DataFrame) -> None:
-        """Write the rows, then the record that puts their months in place of the earlier ones."""
-        batch = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        by_month = rows.withColumn(_MONTH, self._month).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(f"{self.folder}/{batch}")
-        written = {
-            name.removeprefix(f"{_MONTH}="): f"{batch}/{name}"
-            for name in subfolders(self.spark, f"{self.folder}/{batch}")
-        }
-        self._versions.write(version, months | written)
-
-    @property
-    def _month(self) -> Column:
-        date = quote(self.date) if self.date else "NULL"
-        return F.expr(f"coalesce(string(year({date}) * 100 + month({date})), 'any')")
+        if len(self._current()[1]) >= MAX_PARTS:
+            self.compact()
+        n_versions, parts = self._current()
+        self._versions.write(n_versions, [*parts, self._write(self._newest(changes))])
+
+    def compact(self) -> None:
+        """Merge the latest parts into one. A part that outweighs all later ones is left alone.
+
+        Superseded parts stay until the next compaction, for readers that are under way. Those that
+        this object wrote are removed then; ``superseded`` lists what earlier runs have left.
+        """
+        n_versions, parts = self._current()
+        for part in self._own_parts - set(parts):
+            files.remove(self.spark, self._path(part))
+            self._own_parts.remove(part)
+        sizes = [files.size_of(self.spark, self._path(part)) for part in parts]
+        first = 0
+        while first < len(parts) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        if len(parts) > 1:
+            merged = self._write(self._resolve(parts[first:]))
+            self._versions.write(n_versions, [*parts[:first], merged])
+
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use, for the owner's retention policy."""
+        if not files.exists(self.spark, self._path("")):
+            return []
+        unused = set(files.subfolders(self.spark, self._path(""))) - set(self._current()[1])
+        return sorted(map(self._path, unused))
 
     @property
     def _versions(self) -> RecordLog:
         return RecordLog(self.spark, f"{self.folder}/versions")
 
-    def _current(self) -> tuple[int, dict[str, str]]:
+    def _current(self) -> tuple[int, list[str]]:
         n_versions = len(self._versions)
-        return n_versions, self._versions.read(n_versions - 1) if n_versions else {}
+        return n_versions, self._versions.read(n_versions - 1) if n_versions else []
+
+    def _path(self, part: str) -> str:
+        return f"{self.folder}/data/{part}"
+
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex[:16]
+        rows.selectExpr(*quoted(self.schema.names)).write.parquet(self._path(part))
+        self._own_parts.add(part)
+        return part
 
-    def _read(self, month_folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{month_folder}" for month_folder in month_folders]
-        if not paths:
+    def _resolve(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
+        return self._newest(rows) if len(parts) > 1 else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """An aggregation rather than a window, so a busy key shrinks before the shuffle."""
-        values = struct_of(quoted(name for name in rows.columns if name not in self.keys))
+        values = struct_of(quoted(name for name in self.schema.names if name not in self.keys))
         newest = F.expr(f"max_by({values}, {struct_of(quoted(self.newest_by))}) AS _newest")
         keys = quoted(self.keys)
-        return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+        winners = rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+        return winners.selectExpr(*quoted(self.schema.names))

@@ -4,16 +4,26 @@ A delivery may come any time later, or again, and still counts exactly once. Non
 has a watermark, since one would drop late rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from featuresieve.errors import SelectionError
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
 from featuresieve.operators.forest import binary_scores
 from featuresieve.plans.refresh import DELIVERY_ID, distinct_deliveries
+from featuresieve.sources import files
 from featuresieve.sources.keyed_table import KeyedTable
 from featuresieve.sources.models import load_model
 from featuresieve.streaming.runner import start, upsert_into
 
+_MODEL_RECORD = "model.json"
+
+
+def pinned_model(spark: SparkSession, progress_dir: str) -> str | None:
+    """The folder of the model that a scoring stream was first started with, if it was started."""
+    record = f"{progress_dir}/{_MODEL_RECORD}"
+    return files.read_json(spark, record)["folder"] if files.exists(spark, record) else None
+
 
 def score_deliveries(
     feed: DataFrame,
@@ -23,11 +33,22 @@ def score_deliveries(
     layout: Layout = DEFAULT_LAYOUT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each delivery's score by a saved model to Parquet. The state holds only the ids."""
-    predictions = load_model(model_folder).transform(distinct_deliveries(feed))
+    """Append each delivery's score by a saved model to Parquet. The state holds only the ids.
+
+    The model is recorded beside the progress. A restart with any other is refused, so that one
+    output never mixes the scores of two.
+    """
+    spark, model = feed.sparkSession, load_model(model_folder)
+    record = f"{progress_dir}/{_MODEL_RECORD}"
+    identity = {"folder": files.qualified(spark, model_folder), "uid": model.uid}
+    if not files.exists(spark, record):
+        files.write_json(spark, record, identity)
+    elif (pinned := files.read_json(spark, record)) != identity:
+        raise SelectionError(f"{progress_dir} was started with another model: {pinned['folder']}")
+    predictions = model.transform(distinct_deliveries(feed))
     scores = binary_scores(predictions, [DELIVERY_ID, *layout.keys])
     writer = scores.writeStream.format("parquet").option("path", output_dir)
-    return start(writer, progress_dir, interval)
+    return start(spark, writer, progress_dir, interval)
 
 
 def keep_current(
@@ -38,4 +59,5 @@ def keep_current(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert deliveries with a filled key into a ``snapshot_table``. There is no state."""
-    return start(upsert_into(stored, feed.where(layout.key_is_filled)), progress_dir, interval)
+    writer = upsert_into(stored, feed.where(layout.key_is_filled))
+    return start(feed.sparkSession, writer, progress_dir, interval)

@@ -44,8 +44,8 @@ def track_daily_metrics(
     keys = ["score_day", *groups]
     daily = confusion_metrics(dated, keys)
     counts = ["tp", "fp", "fn", "tn"]
-    table = KeyedTable(scores.sparkSession, table_dir, daily.schema, keys, counts, "score_day")
-    return Monitor(start(upsert_into(table, daily), progress_dir, interval), table)
+    table = KeyedTable(scores.sparkSession, table_dir, daily.schema, keys, counts)
+    return Monitor(start(table.spark, upsert_into(table, daily), progress_dir, interval), table)
 
 
 def watch_unseen_categories(
@@ -78,4 +78,4 @@ def watch_unseen_categories(
     )
     table = KeyedTable(feed.sparkSession, table_dir, sightings.schema, value, ["n_deliveries"])
     writer = upsert_into(table, sightings, lambda batch: batch.join(known, value, "left_anti"))
-    return Monitor(start(writer, progress_dir, interval), table)
+    return Monitor(start(table.spark, writer, progress_dir, interval), table)

@@ -1,6 +1,7 @@
 """Reading Parquet as a stream, and starting a query so that it can be resumed."""
 
 import re
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,49 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featuresieve.sources.files import is_file
 from featuresieve.sources.keyed_table import KeyedTable
+from featuresieve.sources.tables import nesting_options
+
+# No row is dropped for lateness, so state only grows. RocksDB keeps it off the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType | str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the files that arrive in a folder, at most ``max_files`` at a time, or one file."""
+    """Stream one file, or those that arrive in a folder and below, ``max_files`` at a time."""
+    reader = spark.readStream.schema(schema).options(**nesting_options(spark, path))
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named as a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def start(writer: DataStreamWriter, progress_dir: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None
+) -> StreamingQuery:
     """Start, or resume from ``progress_dir``.
 
     With an ``interval`` such as "1 minute" the query keeps running; without, it works off what has
-    arrived and ends.
+    arrived and ends. ``STATE_SETTINGS`` apply unless the session has its own.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+    # A query copies the session's settings when it starts.
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def upsert_into(

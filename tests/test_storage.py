@@ -1,13 +1,16 @@
 """Tables, run state and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from featuresieve import Layout, SelectionError
-from featuresieve.sources import files, tables, workspace
+from featuresieve import Layout, SelectionError, run_elimination
+from featuresieve.concurrency import side_by_side
+from featuresieve.sources import files, keyed_table, tables, workspace
 from featuresieve.sources.journal import Journal
 from featuresieve.sources.keyed_table import KeyedTable
 from tests.support import frame
@@ -19,18 +22,48 @@ VERSIONED = "id int, day date, version int, x string"
 @pytest.fixture
 def stored(spark, tmp_path) -> KeyedTable:
     first = frame(spark, [(1, JANUARY, None, "old"), (1, FEBRUARY, 5, "kept")], VERSIONED)
-    table = KeyedTable(spark, str(tmp_path), first.schema, ["id", "day"], ["version"], "day")
+    table = KeyedTable(spark, str(tmp_path), first.schema, ["id", "day"], ["version"])
     table.create(first)
     return table
 
 
-def test_a_merge_keeps_the_newest_and_rewrites_only_its_months(spark, stored, tmp_path):
+def test_a_merge_keeps_the_newest_however_often_it_is_repeated(spark, stored):
     changes = [(1, JANUARY, 2, None), (1, JANUARY, 1, "late"), (2, JANUARY, 1, "new")]
     for _ in range(2):
         stored.upsert(frame(spark, changes, VERSIONED))
 
     assert sorted(stored.read().collect()) == [changes[0], (1, FEBRUARY, 5, "kept"), changes[2]]
-    assert len(list(tmp_path.glob("data/*/*=202402"))) == 1
+
+
+def test_each_merge_writes_only_its_own_rows_whatever_months_it_touches(spark, stored, tmp_path):
+    for version in range(6):
+        before = set(tmp_path.glob("data/*"))
+        batch = [(version + 2, date(2024, month, 1), version, "x") for month in range(1, 13)]
+        stored.upsert(frame(spark, batch * 2, VERSIONED))
+        (written,) = set(tmp_path.glob("data/*")) - before
+        assert sorted(spark.read.parquet(str(written)).collect()) == batch
+    assert stored.read().count() == 2 + 6 * 12
+
+
+def test_compaction_spares_a_large_part_and_removes_only_its_own(spark, tmp_path, monkeypatch):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), large.schema, ["id"], ["version"])
+
+    def change(version: int):
+        return spark.range(3).withColumn("version", F.lit(version))
+
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+    large = spark.range(50_000).withColumn("version", F.lit(0))
+    opened().create(large)
+    (base,) = tmp_path.glob("data/*")
+    opened().upsert(change(1))
+    of_earlier_runs, table = set(tmp_path.glob("data/*")), opened()
+    for version in range(2, 8):
+        table.upsert(change(version))
+
+    assert sorted(table.read().groupBy("version").count().collect()) == [(0, 49_997), (7, 3)]
+    assert of_earlier_runs < set(tmp_path.glob("data/*")) and str(base) not in table.superseded()
+    assert len(table.superseded()) == 3
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, stored, monkeypatch):
@@ -89,6 +122,48 @@ def test_a_wrong_selection_writes_nothing(spark, candidates_path, features):
     assert not spark.catalog.tableExists("never_written")
 
 
+@pytest.mark.parametrize(
+    "alias",
+    [
+        "TABLE same_files USING parquet LOCATION '{folder}'",
+        "VIEW same_files AS SELECT * FROM narrowed",
+        "TEMPORARY VIEW same_files AS SELECT * FROM parquet.`{folder}`",
+    ],
+)
+def test_an_input_that_reads_the_outputs_files_is_refused_and_survives(spark, alias):
+    layout, rows = Layout(("id",), "y"), spark.range(4).selectExpr("id", "0 AS y", "1 AS x")
+    rows.write.mode("overwrite").saveAsTable("narrowed")
+    folder = spark.read.table("narrowed").inputFiles()[0].rpartition("/")[0]
+    spark.sql(f"CREATE {alias.format(folder=folder)}")
+
+    with pytest.raises(SelectionError, match="would overwrite the input"):
+        run_elimination(spark, "same_files", "narrowed", layout=layout)
+    with pytest.raises(SelectionError, match="would overwrite the input"):
+        tables.write_selected_table(spark, "same_files", "narrowed", ["x"], layout)
+    assert spark.read.table("same_files").count() == 4
+    spark.sql(f"DROP {'VIEW' if 'VIEW' in alias else 'TABLE'} same_files")
+
+
+def test_a_failed_write_leaves_the_old_output(spark):
+    layout, rows = Layout(("id",), "y"), spark.range(4).selectExpr("id", "0 AS y", "1 AS x")
+    rows.createOrReplaceTempView("arriving")
+    tables.write_selected_table(spark, "arriving", "default.`published`", ["x"], layout)
+    rows.withColumn("x", F.expr("int(raise_error('stop'))")).createOrReplaceTempView("arriving")
+    with pytest.raises(SparkRuntimeException, match="stop"):
+        tables.write_selected_table(spark, "arriving", "published", ["x"], layout)
+    assert sorted(spark.read.table("published").collect()) == rows.collect()
+
+
+def test_scratch_space_removes_what_was_written_in_it_and_nothing_else(spark, shared):
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    lasting = workspace.stage(workspace.checkpoint(spark.range(3)))
+    before = {*shared.iterdir(), *checkpoints.iterdir()}
+    with workspace.scratch_space():
+        side_by_side(spark, [lambda: workspace.stage(workspace.checkpoint(lasting))])
+        assert len({*shared.iterdir(), *checkpoints.iterdir()} - before) == 2
+    assert {*shared.iterdir(), *checkpoints.iterdir()} == before
+
+
 def cluster_session(settings: dict):
     """A stand-in for a session on a cluster, which no test can start."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
