@@ -44,7 +44,7 @@ def _per_delivery(prepared: DataFrame, columns: list[str], suffix: str = "") ->
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate medians of all the mart's numbers, from one pass."""
+    """Approximate medians of all the mart's numbers, usually from two counting passes."""
     mart, features = _mart(spark, data_dir)
     return quantiles.approximate_medians(mart, non_string_columns(mart, features))
 
