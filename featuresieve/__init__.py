@@ -2,6 +2,7 @@
 
 from featuresieve.errors import SelectionError
 from featuresieve.layout import LabelKind, Layout
+from featuresieve.plans.comparison import compare_selections
 from featuresieve.plans.elimination import (
     Elimination,
     eliminate,
@@ -21,6 +22,7 @@ from featuresieve.settings import (
     ForwardSettings,
     ScorerKind,
 )
+from featuresieve.sources.models import list_model
 
 __all__ = [
     "CrossValidationSettings",
@@ -33,7 +35,9 @@ __all__ = [
     "Layout",
     "ScorerKind",
     "SelectionError",
+    "compare_selections",
     "eliminate",
+    "list_model",
     "run_elimination",
     "run_forward_selection",
     "score_candidates",

@@ -6,6 +6,7 @@ Cluster settings, such as the master, the memory and ``spark.checkpoint.dir``, a
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from decimal import Decimal
@@ -14,8 +15,8 @@ from pyspark.sql import SparkSession
 
 from featuresieve.errors import SelectionError
 from featuresieve.layout import LabelKind, Layout
-from featuresieve.plans.elimination import run_elimination
-from featuresieve.plans.forward import run_forward_selection
+from featuresieve.plans.elimination import Elimination, run_elimination
+from featuresieve.plans.forward import ForwardSelection, run_forward_selection
 from featuresieve.settings import (
     CrossValidationSettings,
     EliminationSettings,
@@ -26,31 +27,37 @@ from featuresieve.settings import (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one selection and print the selected features, one per line."""
+    """Run one selection and print the selected features, one per line.
+
+    The log, on standard error, ends with the full path of each report.
+    """
     parser = _parser()
     options = vars(parser.parse_args(argv))
     given = {name: value for name, value in options.items() if value is not None}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        print(*given["job"](given), sep="\n")
+        result = given["job"](given)
     except SelectionError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
+    print(*result.selected, sep="\n")
+    for kind, path in result.reports.items():
+        print(f"{kind}: {path}", file=sys.stderr)
 
 
-def _backward(given: dict) -> list[str]:
+def _backward(given: dict) -> Elimination:
     settings = _build(EliminationSettings, given, forest=_build(ForestSettings, given))
     layout = _build(Layout, given)
     folders = {name: given.get(name) for name in ("model_path", "report_dir", "state_dir")}
     tables = given["input"], given["output"]
-    return run_elimination(_session(), *tables, settings, layout, **folders).selected
+    return run_elimination(_session(), *tables, settings, layout, **folders)
 
 
-def _forward(given: dict) -> list[str]:
+def _forward(given: dict) -> ForwardSelection:
     settings = _build(ForwardSettings, given, validation=_build(CrossValidationSettings, given))
     layout = _build(Layout, given)
     folders = {name: given.get(name) for name in ("report_dir", "state_dir")}
-    return run_forward_selection(_session(), given["input"], settings, layout, **folders).selected
+    return run_forward_selection(_session(), given["input"], settings, layout, **folders)
 
 
 def _build(settings_class: type, given: dict, **parts):
@@ -85,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--label", help="the label column (target)")
     option("--seed", type=int, help="decides the split, the sample and the forests (42)")
     option("--min-instances-per-node", type=int, help="fewest rows in a leaf (5)")
-    option("--report-dir", help="where the CSV reports go (reports in spark.checkpoint.dir)")
+    option("--report-dir", help="where the CSV reports go (featuresieve/reports in the warehouse)")
     option("--state-dir", help="keep progress here, and resume from it")
 
     parser = argparse.ArgumentParser(prog="featuresieve", description="Select features on Spark.")
@@ -101,7 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--num-trees", type=int, help="trees per forest (200)")
     option("--max-depth", type=int, help="levels per tree (7)")
     option("--max-bins", type=int, help="bins per feature, which also limits categories (128)")
-    option("--max-groves", type=int, help="parts of a forest that are fitted side by side (4)")
     option("--label-kind", type=LabelKind, choices=list(LabelKind), help="(binary)")
     option("--bucket-edges", type=_numbers, help="strata of a continuous label (its deciles)")
     option("--skip-unusable", action="store_true", help="set unusable features aside")
@@ -112,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--input", required=True, help="Parquet path of key, label and candidates")
     option("--subsample", required=True, type=int, help="rows to select on; all, if fewer")
     option("--num-trees", type=int, help="trees per forest (100)")
+    option("--max-bins", type=int, help="bins per feature (32)")
+    option("--parallelism", type=int, help="forests that are fitted at a time (8)")
     option("--num-folds", type=int, help="cross-validation folds (5)")
     option("--prune", action="store_true", help="never retry a candidate that scored 0")
     option("--scorer", type=ScorerKind, choices=list(ScorerKind), help="(forest)")

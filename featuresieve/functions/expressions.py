@@ -18,6 +18,10 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unquote(identifier: str) -> str:
+    return identifier[1:-1].replace("``", "`")
+
+
 def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 

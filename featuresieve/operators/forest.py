@@ -5,6 +5,8 @@ learnt once. Each fit only assembles its columns from the cached, prepared rows,
 turned into a self-contained pipeline that scores raw rows.
 """
 
+import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,22 +27,32 @@ from featuresieve.functions.expressions import (
     quote,
     quoted,
     string_columns,
+    unquote,
 )
 from featuresieve.layout import DEFAULT_LAYOUT, LabelKind, Layout
-from featuresieve.operators import groves, profiling, weights
+from featuresieve.operators import profiling, weights
+from featuresieve.operators.estimators import Classifier, Regressor
 from featuresieve.operators.metrics import CUT_OFF
 from featuresieve.operators.quantiles import lower_medians
 from featuresieve.settings import DEFAULT_SEED, ForestSettings
 from featuresieve.sources.tables import summary_frame
 
-MAX_CLASSES = 1000
 PREDICTED_CLASS = "predicted_class"
 
+# See ``partitions_for``.
+ROWS_OF_ONE_PARTITION = 1500
+MAX_ROWS_PER_PARTITION = 500_000
+
 # Spark ML refuses infinities. Trees only compare, so these stand in for them.
 _FAR_OUT = "1e300D"
 
 _LABEL = "_label"
 _IS_TRAIN = "_is_train"
+_OUTPUTS = {name.lower() for name in (*profiling.RESERVED_NAMES, "rawPrediction", PREDICTED_CLASS)}
+
+# What ``Preparation`` writes for a number: its name, its fill value and its prepared name.
+_NAME = "(`(?:[^`]|``)*`)"
+_FILL = re.compile(rf"nanvl\(double\({_NAME}\), NULL\), CAST\('([^']*)' AS double\)[^`]*{_NAME}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +74,7 @@ class Preparation:
     indexers: list[Transformer]
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Sequence[str], max_bins: int) -> "Preparation":
+    def learn(cls, train: DataFrame, features: Sequence[str]) -> "Preparation":
         """Booleans count as 0 and 1. A number without any training value becomes the constant 0."""
         numbers, strings = non_string_columns(train, features), string_columns(train, features)
         doubles = train.selectExpr(*[f"double({name}) AS {name}" for name in quoted(numbers)])
@@ -70,7 +82,7 @@ class Preparation:
             train.sparkSession,
             [
                 partial(lower_medians, doubles, numbers),
-                partial(_checked_indexers, train, strings, max_bins),
+                partial(_indexers, train, strings),
             ],
         )
         medians = {name: median or 0.0 for name, median in medians.items()}
@@ -99,17 +111,16 @@ class TrainingSet:
 
     rows: DataFrame
     preparation: Preparation
-    estimator: groves.Classifier | groves.Regressor
-    grove_sizes: list[int]
+    estimator: Classifier | Regressor
     last_stages: list[Transformer]
 
     def fit(self, features: Sequence[str]) -> Forest:
         columns = [self.preparation.column(name) for name in features]
         assembler = VectorAssembler(inputCols=columns, outputCol="features")
         train = self._assembled(assembler).where(_IS_TRAIN)
-        trees = groves.Groves.fit(self.estimator, train, self.grove_sizes)
-        importances = dict(zip(features, trees.importances))
-        return Forest(importances, assembler, [*trees.stages, *self.last_stages])
+        trees = self.estimator.fit(train)
+        importances = dict(zip(features, trees.featureImportances.toArray().tolist()))
+        return Forest(importances, assembler, [trees, *self.last_stages])
 
     def predict(self, forest: Forest) -> DataFrame:
         """The forest's output for all cached rows, whether they trained it or not."""
@@ -132,25 +143,30 @@ def training_set(
     settings: ForestSettings = ForestSettings(),
     seed: int = DEFAULT_SEED,
     is_train: str = "true",
+    is_checked: bool = False,
 ) -> Iterator[TrainingSet]:
     """Prepare and cache usable rows while the block runs. They are read several times.
 
     Everything is learnt from the rows for which the SQL condition ``is_train`` holds, and classes
     are weighted equally. Columns other than ``features`` are kept. The rows are put in an order
     that follows from their keys, so the same seed and rows give the same forest on any cluster,
-    also after a lost executor.
+    also after a lost executor. An indexer gathers its categories in one place, so they are counted
+    first, unless the caller has: ``is_checked``.
     """
     train = rows.where(is_train)
-    profiling.refuse_features(profiling.schema_verdicts(train, features))
+    profiling.refuse_features(schema_verdicts(train, features))
+    if not is_checked:
+        profiling.require_few_categories(train, features, settings.max_bins)
     target, preparation = side_by_side(
         rows.sparkSession,
         [
             partial(_Target.of, train, layout),
-            partial(Preparation.learn, train, features, settings.max_bins),
+            partial(Preparation.learn, train, features),
         ],
     )
     estimator = target.estimator(
         labelCol=_LABEL,
+        numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node,
@@ -158,19 +174,40 @@ def training_set(
         seed=seed,
     )
 
-    keys, n_partitions = quoted(layout.keys), groves.partitions_for(target.n_rows)
+    keys, n_partitions = quoted(layout.keys), partitions_for(target.n_rows)
     ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
     prepared = PipelineModel(preparation.stages(features)).transform(ordered)
     kept = [preparation.column(name) if name in features else name for name in rows.columns]
     columns = map(F.expr, [f"{is_train} AS {_IS_TRAIN}", *quoted(kept)])
     prepared = prepared.select(*target.columns, *columns).persist()
-    sizes = groves.grove_sizes(settings, target.n_rows)
     try:
-        yield TrainingSet(prepared, preparation, estimator, sizes, target.last_stages)
+        yield TrainingSet(prepared, preparation, estimator, target.last_stages)
     finally:
         prepared.unpersist()
 
 
+def partitions_for(n_rows: int) -> int:
+    """How many partitions a forest's training rows are cut into.
+
+    Each one ships a full set of histograms per level, so their number and their size both grow with
+    the root of the rows. Spark bags rows per partition, so the cluster has no say in this.
+    """
+    balanced = math.sqrt(n_rows / ROWS_OF_ONE_PARTITION)
+    return math.ceil(max(1, balanced, n_rows / MAX_ROWS_PER_PARTITION))
+
+
+def schema_verdicts(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    """The features that their type rules out, or a name that the model's output also has."""
+    clashing = {name: "name_clash" for name in features if name.lower() in _OUTPUTS}
+    return profiling.schema_verdicts(table, features) | clashing
+
+
+def fills_of(filler: SQLTransformer) -> dict[str, tuple[str, float]]:
+    """From a pipeline's first stage: the feature and the fill value behind each prepared number."""
+    found = _FILL.findall(filler.getStatement())
+    return {unquote(column): (unquote(name), float(fill)) for name, fill, column in found}
+
+
 def within_range(value: str) -> str:
     """SQL for a present double as Spark ML takes it, without infinities."""
     return f"least(greatest({value}, -{_FAR_OUT}), {_FAR_OUT})"
@@ -204,18 +241,12 @@ def _indexers(train: DataFrame, strings: Sequence[str]) -> list[Transformer]:
     return [indexer.fit(train)]
 
 
-def _checked_indexers(train: DataFrame, strings: Sequence[str], max_bins: int) -> list[Transformer]:
-    """An indexer gathers its categories in one place, so they are counted first."""
-    profiling.require_few_categories(train, strings, max_bins)
-    return _indexers(train, strings)
-
-
 @dataclass(frozen=True)
 class _Target:
     """What a kind of label asks for: its estimator, training columns and stages after the trees."""
 
     n_rows: int
-    estimator: Callable[..., groves.Classifier | groves.Regressor]
+    estimator: Callable[..., Classifier | Regressor]
     columns: list[Column]
     last_stages: list[Transformer]
 
@@ -226,17 +257,17 @@ class _Target:
         if not (n_rows := train.count()):
             raise SelectionError("there are no rows to train on")
         label = F.expr(f"double({quote(layout.label)}) AS {_LABEL}")
-        return cls(n_rows, groves.Regressor, [label], [])
+        return cls(n_rows, Regressor, [label], [])
 
     @classmethod
     def _of_classes(cls, train: DataFrame, layout: Layout) -> "_Target":
         """Classes are numbered in ascending order; a last stage turns numbers back into labels."""
         counts = weights.class_counts(train, layout.label).orderBy(quote(layout.label))
-        counts = dict(counts.limit(MAX_CLASSES + 1).collect())
+        counts = dict(counts.collect())
         if layout.label_kind == LabelKind.BINARY:
             weights.require_both_classes(set(counts))
-        if not 2 <= len(counts) <= MAX_CLASSES:
-            raise SelectionError(f"the training rows need from 2 to {MAX_CLASSES} classes")
+        if len(counts) < 2:
+            raise SelectionError("the training rows need at least two classes")
 
         n_rows, sql_type = sum(counts.values()), train.schema[layout.label].dataType.simpleString()
         classes = array_of(literal(value, sql_type) for value in counts)
@@ -251,5 +282,5 @@ class _Target:
         naming = f"SELECT *, {classes}[int(prediction)] AS {PREDICTED_CLASS} FROM __THIS__"
         is_multiclass = layout.label_kind == LabelKind.MULTICLASS
         last_stages = [SQLTransformer(statement=naming)] if is_multiclass else []
-        estimator = partial(groves.Classifier, weightCol=weights.SAMPLE_WEIGHT)
+        estimator = partial(Classifier, weightCol=weights.SAMPLE_WEIGHT)
         return cls(n_rows, estimator, columns, last_stages)

@@ -9,6 +9,7 @@ from featuresieve.queries.backward import fit_and_save
 from featuresieve.queries.common import SELECTED_FEATURES, categories_sql, read_table, table_path
 from featuresieve.queries.evaluation import CONFUSION_SQL, MODEL_AND_SET, VALID_SCORES_SQL
 from featuresieve.queries.publishing import LATEST_DELIVERIES_SQL
+from featuresieve.sources import reports
 from featuresieve.sources.workspace import new_folder
 from featuresieve.streaming import deliveries, monitors
 from featuresieve.streaming.runner import read_stream
@@ -25,8 +26,14 @@ SCORED_DELIVERY_SCHEMA = """delivery_id bigint, epk_id bigint, report_dt date,
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a forest on the selected features, then score each delivery as it arrives."""
-    folder = new_folder(spark, "stream-scoring")
-    model = fit_and_save(read_table(spark, data_dir, "feature_mart"), SELECTED_FEATURES, folder)
+    return score_feed(spark, data_dir, new_folder(spark, "stream-scoring"))
+
+
+def score_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The scoring job in its folder. A later call scores what is new, with the model it finds."""
+    if not (model := deliveries.pinned_model(spark, f"{folder}/progress")):
+        model = reports.model_folder(folder, reports.start_time())
+        fit_and_save(read_table(spark, data_dir, "feature_mart"), SELECTED_FEATURES, model)
     feed = read_stream(spark, table_path(data_dir, "feature_feed"), SELECTED_FEED_SCHEMA)
     query = deliveries.score_deliveries(feed, model, f"{folder}/scores", f"{folder}/progress")
     query.awaitTermination()

@@ -17,21 +17,20 @@ RANGES = {
     "max_depth": (0, 30),
     "max_bins": (2, inf),
     "min_instances_per_node": (1, inf),
-    "max_groves": (1, inf),
     "subsample": (1, inf),
     "num_folds": (2, inf),
+    "parallelism": (1, inf),
 }
 
 
 class ScorerKind(StrEnum):
     """What scores the candidates of a forward selection.
 
-    ``FOREST`` grows all candidates' forests in one job. ``SPARK_ML`` fits a Spark ML forest per
-    candidate and fold, which takes far longer. ``CELLS`` is a cheap vote per cell of bins.
+    ``FOREST`` fits a Spark ML forest per candidate and fold. ``CELLS`` is a vote per cell of bins,
+    which takes one aggregation for all candidates.
     """
 
     FOREST = "forest"
-    SPARK_ML = "spark-ml"
     CELLS = "cells"
 
 
@@ -48,17 +47,12 @@ class _Ranged:
 
 @dataclass(frozen=True)
 class ForestSettings(_Ranged):
-    """The Spark ML forest whose importances guide backward elimination.
-
-    On few rows, its trees are fitted in up to ``max_groves`` parts side by side. With 1, a saved
-    model consists of stock Spark ML stages and loads without this library.
-    """
+    """The Spark ML forest whose importances guide backward elimination."""
 
     num_trees: int = 200
     max_depth: int = 7
     max_bins: int = 128
     min_instances_per_node: int = 5
-    max_groves: int = 4
 
 
 @dataclass(frozen=True)
@@ -83,11 +77,16 @@ class EliminationSettings(_Ranged):
 
 @dataclass(frozen=True)
 class CrossValidationSettings(_Ranged):
-    """The folds and the unpruned forest that score a feature set."""
+    """The folds and the forest, as deep as Spark ML allows, that score a feature set.
+
+    ``parallelism`` forests are fitted at a time. It changes no score.
+    """
 
     num_folds: int = 5
     num_trees: int = 100
     min_instances_per_node: int = 5
+    max_bins: int = 32
+    parallelism: int = 8
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,28 @@
 """CSV reports and the names of a run's artefacts."""
 
-from datetime import UTC, datetime
+import logging
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featuresieve.functions.expressions import quote, quoted
+from featuresieve.sources import files
+
+logger = logging.getLogger(__name__)
+
+IMPORTANCES, METRICS, SELECTED_FEATURES = "importances", "metrics", "selected-features"
 
 # Names of what a run leaves behind; {started} is its start time in START_TIME_FORMAT.
 START_TIME_FORMAT = "%Y-%m-%dT%H-%M-%S"
-IMPORTANCES_REPORT = "rfe-{started}-importances.csv"
-METRICS_REPORT = "rfe-{started}-metrics.csv"
-SELECTION_REPORT = "sfs-{started}-selected-features.csv"
+REPORT_NAMES = {
+    IMPORTANCES: "rfe-{started}-importances.csv",
+    METRICS: "rfe-{started}-metrics.csv",
+    SELECTED_FEATURES: "sfs-{started}-selected-features.csv",
+}
 MODEL_FOLDER = "model-rfe-{started}"
 
 # RFC 4180 quoting, with white space kept, so that names are read back unchanged.
@@ -34,6 +44,52 @@ def model_folder(model_path: str, started: str) -> str:
     return f"{model_path}/{MODEL_FOLDER.format(started=started)}"
 
 
+def default_folder(spark: SparkSession) -> str:
+    """A place in the warehouse, which all executors share and which, unlike scratch, lasts."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/featuresieve/reports"
+
+
+def publish(
+    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str | None, started: str
+) -> dict[str, str]:
+    """Write a run's reports, and log and return the full path of each kind.
+
+    If a run that started in the same second has taken the names, the next free second is used.
+    """
+    folder = files.qualified(spark, folder or default_folder(spark))
+    paths = {kind: f"{folder}/{REPORT_NAMES[kind].format(started=started)}" for kind in reports}
+    if any(files.exists(spark, path) for path in paths.values()):
+        later = datetime.strptime(started, START_TIME_FORMAT) + timedelta(seconds=1)
+        return publish(spark, reports, folder, later.strftime(START_TIME_FORMAT))
+    for kind, report in reports.items():
+        write_csv(report.coalesce(1), paths[kind])
+        logger.info("wrote %s", paths[kind])
+    return paths
+
+
+def gather(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Every number in one run's published reports: ``report``, ``n_features``, ``item``, ``value``.
+
+    An item is a feature, or a set and a metric. ``n_features`` is the size of its fit or selection.
+    """
+
+    def numbers(kind: str, path: str) -> DataFrame:
+        cells = spark.read.options(multiLine=True, **_CSV).csv(path)
+        if kind == METRICS:
+            found = cells.selectExpr("n_features", "concat(set, '_', metric) AS item", "value")
+        elif kind == IMPORTANCES:
+            filled = cells.unpivot("feature", None, "fit", "value").where("value IS NOT NULL")
+            size = "count(*) OVER (PARTITION BY fit) AS n_features"
+            found = filled.selectExpr(size, "feature AS item", "value")
+        else:
+            # The report is one file, which is read by one task in the order of its lines.
+            size = "monotonically_increasing_id() + 1 AS n_features"
+            found = cells.selectExpr(size, "feature AS item", "f1 AS value")
+        return found.selectExpr(f"'{kind}' AS report", "int(n_features)", "item", "double(value)")
+
+    return reduce(DataFrame.union, (numbers(kind, path) for kind, path in paths.items()))
+
+
 def write_csv(report: DataFrame, path: str) -> None:
     """Write a new CSV folder, creating its parents. Nulls become empty cells."""
     report.write.options(**_CSV).csv(path)

@@ -112,4 +112,4 @@ def _prepared(name: str, values: list, is_test: np.ndarray) -> list[float]:
         codes = {None: -2} | {value: code for code, value in enumerate(sorted(set(known)))}
         return [codes.get(value, -1) for value in values]
     fill = -1 if "_nflag" in name else 0 if "_qty" in name else np.median(known)
-    return [value if is_present(value) else fill for value in values]
+    return [float(value if is_present(value) else fill) for value in values]

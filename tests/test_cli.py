@@ -1,9 +1,13 @@
 """The command line, run inside the tests' own session."""
 
+from pathlib import Path
+
 import pytest
 
 from featuresieve.cli import main
 from featuresieve.sources.tables import external_table
+from featuresieve.sources.workspace import shared_folder
+from tests.support import csv_rows
 
 
 def test_backward_prints_and_writes_the_selection(spark, candidates_path, tmp_path, capsys):
@@ -26,6 +30,15 @@ def test_forward_takes_other_key_and_label_names(candidate_table, tmp_path, caps
     assert capsys.readouterr().out.splitlines() == ["income_amt"]
 
 
+def test_the_output_tells_where_the_report_is_kept(spark, candidates_path, capsys):
+    main(["forward", "--input", candidates_path, *"--subsample 500 --scorer cells".split()])
+
+    kind, path = capsys.readouterr().err.splitlines()[-1].split(": file:")
+    assert kind == "selected-features" and csv_rows(Path(path))[1][0] == "income_amt"
+    assert Path(path).parent.name == "reports"
+    assert not Path(path).is_relative_to(shared_folder(spark).removeprefix("file:"))
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,21 +1,18 @@
-"""Single forests: their groves, their saved form, and what may and may not change them."""
+"""Single forests: their saved form, and what may and may not change them."""
 
 import math
-from dataclasses import replace
 
-import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from featuresieve import ForestSettings, Layout, SelectionError
-from featuresieve.operators import forest, groves
-from featuresieve.sources.models import load_model, save_model
+from featuresieve.operators import forest
+from featuresieve.sources.models import list_model, load_model, save_model
+from tests.made_up import TEXTS
 from tests.support import as_text, frame
 
 BY_ID = Layout(keys=("id",), label="y")
-TWO_GROVES = ForestSettings(num_trees=50, max_depth=3)
+SMALL = ForestSettings(num_trees=50, max_depth=3)
 FEATURES = ["a.b `c`", "is new", "kind.name", "noise"]
 
 
@@ -33,7 +30,7 @@ def rows(spark):
 
 
 def importances(rows, **options) -> dict[str, float]:
-    with forest.training_set(rows, FEATURES, BY_ID, TWO_GROVES, **options) as training:
+    with forest.training_set(rows, FEATURES, BY_ID, SMALL, **options) as training:
         return training.fit(FEATURES).importances
 
 
@@ -49,16 +46,16 @@ def test_held_out_rows_and_the_layout_change_nothing(rows):
 
 
 def test_a_lost_cache_gives_the_same_forest(rows):
-    with forest.training_set(rows, FEATURES, BY_ID, TWO_GROVES) as training:
+    with forest.training_set(rows, FEATURES, BY_ID, SMALL) as training:
         before = training.fit(FEATURES).importances
         training.rows.unpersist(blocking=True)
         assert training.fit(FEATURES).importances == before
 
 
-@pytest.mark.parametrize("max_groves", [1, 2])
-def test_a_saved_model_needs_only_its_own_features(rows, tmp_path, max_groves):
-    settings, used = replace(TWO_GROVES, max_groves=max_groves), FEATURES[: 1 + max_groves]
-    with forest.training_set(rows, FEATURES, BY_ID, settings) as training:
+@pytest.mark.parametrize("n_used", [2, 3])
+def test_a_saved_model_needs_only_its_own_features(rows, tmp_path, n_used):
+    used = FEATURES[:n_used]
+    with forest.training_set(rows, FEATURES, BY_ID, SMALL) as training:
         fitted = training.fit(used)
         expected = as_text(forest.binary_scores(training.predict(fitted), ["id"]))
         save_model(training.pipeline(fitted), str(tmp_path / "model"))
@@ -66,35 +63,36 @@ def test_a_saved_model_needs_only_its_own_features(rows, tmp_path, max_groves):
     loaded = load_model(str(tmp_path / "model"))
     raw = rows.drop("y", *set(FEATURES) - set(used))
     assert as_text(forest.binary_scores(loaded.transform(raw), ["id"])) == expected
-    is_stock = all(type(stage).__module__.startswith("pyspark.") for stage in loaded.stages)
-    assert is_stock == (max_groves == 1)
-
-
-@pytest.mark.parametrize("kind", [groves.Classifier, groves.Regressor])
-def test_groves_predict_like_one_forest_of_all_their_trees(spark, kind):
-    vector = array_to_vector(F.expr("array(double(id % 30), hash(id))")).alias("features")
-    label = F.expr("double(id % 29 div 10) AS label")
-    data = spark.range(90, numPartitions=2).select(vector, label)
-    fitted = groves.Groves.fit(kind(maxDepth=2, seed=1), data, [3, 2])
-    trees = [tree for grove in fitted.stages[:-1] for tree in grove.trees]
-
-    assert len(trees) == 5
-    per_tree = [tree.featureImportances.toArray() for tree in trees]
-    assert fitted.importances == pytest.approx(np.mean(per_tree, axis=0))
-    for row in PipelineModel(fitted.stages).transform(data).collect()[:30:6]:
-        if kind is groves.Regressor:
-            expected = np.mean([t.predict(row.features) for t in trees])
-            assert row.prediction == pytest.approx(expected)
-        else:
-            expected = np.mean([t.predictProbability(row.features) for t in trees], axis=0)
-            assert row.probability.toArray() == pytest.approx(expected)
-            assert row.prediction == expected.argmax()
-
-
-def test_many_rows_make_one_forest_on_partitions_of_a_bounded_size():
-    assert groves.grove_sizes(ForestSettings(num_trees=203), 50_000) == [51, 51, 51, 50]
-    assert groves.grove_sizes(ForestSettings(), 10**8) == [200]
-    assert 10**11 / groves.partitions_for(10**11) <= max(groves.ROWS_PER_PARTITION)
+
+
+def test_the_default_model_is_one_stock_forest_that_needs_no_python(spark, rows, tmp_path):
+    folder = str(tmp_path / "model")
+    tied = rows.withColumn("kind.name", F.get(F.lit(TEXTS), F.expr("int(id % 10)")))
+    with forest.training_set(tied, FEATURES, BY_ID) as training:
+        fitted = training.fit(FEATURES)
+        save_model(training.pipeline(fitted), folder)
+
+    in_jvm = spark._jvm.org.apache.spark.ml.PipelineModel.load(folder)
+    trees = list(in_jvm.stages())[-1]
+    assert trees.getNumTrees() == 200
+    assert list(trees.featureImportances().toArray()) == list(fitted.importances.values())
+    assert in_jvm.transform(tied._jdf).where("prediction = y").count() > 390
+
+    listing = list_model(spark, folder, fitted.importances).collect()
+    assert [row[:4] for row in listing[:3]] == [
+        (FEATURES[0], 0, 50, None),
+        (FEATURES[1], 1, 0, None),
+        (FEATURES[2], 2, None, sorted(TEXTS)),
+    ]
+    assert 2 * sum(row.n_splits for row in listing) + 200 == trees.totalNumNodes()
+    with pytest.raises(SelectionError, match="gives noise another importance"):
+        list_model(spark, folder, fitted.importances | {"noise": 0.5})
+
+
+def test_partitions_grow_in_number_and_stay_bounded_in_size():
+    counts = [forest.partitions_for(10**power) for power in range(12)]
+    assert counts == sorted(counts) and counts[0] == 1
+    assert 10**11 / counts[-1] <= forest.MAX_ROWS_PER_PARTITION
 
 
 def test_more_categories_than_bins_are_refused(spark):

@@ -19,6 +19,15 @@ def candidates(odd_data) -> dict:
     return brute_force.usable(brute_force.read(odd_data, "potential_features"))
 
 
+@pytest.fixture(scope="module")
+def few_candidates(tmp_path_factory) -> str:
+    """Nine features, of which forward selection can take four."""
+    noise = ", ".join(f"noise_{number} double" for number in range(5))
+    features = f"income_amt double, segment string, card_util_rate double, calls_qty int, {noise}"
+    tables = {"potential_features": made_up.labelled(features, 600)}
+    return made_up.write_tables(tmp_path_factory.mktemp("few"), tables)
+
+
 @pytest.fixture
 def rows(result) -> list[Row]:
     return [Row(**row) for row in result.to_pylist()]
@@ -42,6 +51,11 @@ def assert_scores_every_delivery_well(scored, data_dir: str) -> None:
     assert brute_force.roc_area(pairs) > 0.9
 
 
+def assert_scored_as_by_brute_force(choices, usable: dict) -> None:
+    independent = brute_force.cross_validated_f1(usable, [choice.feature for choice in choices])
+    assert choices[-1].f1 == pytest.approx(independent, abs=0.05)
+
+
 @pytest.mark.job(function=backward.rfe_default_job)
 def test_the_default_elimination_reports_twelve_metrics_per_fit(rows):
     assert Counter(row.n_features for row in rows) == dict.fromkeys([11, 8, 6, 4, 3, 2, 1], 12)
@@ -154,24 +168,65 @@ def test_the_best_single_candidate_is_named(spark, odd_data, candidates):
 
 
 @pytest.mark.job(function=forward.sfs_pruning_job)
-def test_a_pruned_candidate_is_not_tried_again(rows):
+def test_a_pruned_candidate_is_not_tried_again(rows, candidates):
     first = {row.feature: row.outcome for row in rows if row.round_no == 1}
     assert first["closed_nflag"] == "pruned" and first["income_amt"] == "chosen"
     kept = {name for name, outcome in first.items() if outcome == "kept"}
     assert {row.feature for row in rows if row.round_no == 2} == kept
+    assert_scored_as_by_brute_force([row for row in rows if row.outcome == "chosen"], candidates)
 
 
 @pytest.mark.job(function=forward.sfs_resume)
-def test_a_restarted_forward_selection_marks_its_second_attempt(rows):
+def test_a_restarted_forward_selection_marks_its_second_attempt(rows, candidates):
     assert [(choice.round_no, choice.attempt) for choice in rows] == [(1, 1), (2, 2)]
     assert {choice.feature for choice in rows} < SIGNAL
+    assert_scored_as_by_brute_force(rows, candidates)
 
 
 @pytest.mark.job(function=forward.rfe_then_sfs)
-def test_survivors_are_put_in_order(rows):
+def test_survivors_are_put_in_order(rows, odd_data):
     ordered = sorted((row for row in rows if row.round_no), key=lambda row: row.round_no)
     assert len(rows) == 8 and {row.feature for row in ordered[:3]} == SIGNAL
     assert [row.round_no for row in ordered] == list(range(1, len(ordered) + 1))
+    mart = brute_force.usable(brute_force.read(odd_data, "feature_mart"))
+    assert_scored_as_by_brute_force(ordered[:3], mart)
+
+
+@pytest.mark.job(function=forward.selection_method_comparison, tables="few_candidates")
+def test_both_selections_find_the_signal_and_so_score_equally(rows, few_candidates):
+    usable = brute_force.usable(brute_force.read(few_candidates, "potential_features"))
+    classes = Counter(row["target"] for row in usable.values())
+    everything, eliminated, added = rows
+
+    assert [row.method for row in rows] == ["all", "backward", "forward"]
+    assert eliminated[1:] == added[1:] and added.features == sorted(SIGNAL)
+    assert everything.n_test == added.n_test == sum(math.ceil(n / 5) for n in classes.values())
+    assert len(everything.features) == 9 and all(row.roc_area > 0.9 for row in rows)
+
+
+@pytest.mark.job(function=forward.run_report_archive, tables="few_candidates")
+def test_the_archive_holds_every_number_of_its_three_runs(rows):
+    sizes = {1: [9, 8], 2: [9, 7, 6]}
+    assert Counter(row[:3] for row in rows) == {
+        **{(run, "importances", n): n for run in sizes for n in sizes[run]},
+        **{(run, "metrics", n): 12 for run in sizes for n in sizes[run]},
+        (3, "selected-features", 1): 1,
+    }
+    assert math.fsum(row.value for row in rows if row.report == "importances") == pytest.approx(5)
+    assert {"test_areaUnderROC", "train_fMeasureByLabel"} < {row.item for row in rows}
+
+
+@pytest.mark.job(function=backward.saved_model_handover)
+def test_a_handed_over_model_lists_its_medians_and_categories(rows, odd_data):
+    mart = list(brute_force.usable(brute_force.read(odd_data, "feature_mart")).values())
+    assert [row.feature for row in rows] == list(mart[0])[3:]
+    for row in rows:
+        values = sorted(filter(brute_force.is_present, (given[row.feature] for given in mart)))
+        if row.categories is None:
+            assert row.fill_value == float(values[(len(values) - 1) // 2])
+        else:
+            assert row.categories == [value for value, _ in Counter(values).most_common()]
+    assert math.fsum(row.importance for row in rows) == pytest.approx(1)
 
 
 @pytest.mark.job(function=forward.cross_validated_f1)

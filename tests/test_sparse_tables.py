@@ -3,12 +3,12 @@
 import pytest
 
 from featuresieve import SelectionError
-from featuresieve.queries import forward, splitting
+from featuresieve.queries import splitting
 from tests import made_up
 from tests.sql_cases import sql_cases
 from tests.support import assert_same_rows, run_sql
 
-NEED_BOTH_CLASSES = [splitting.class_weights, forward.cell_forward_selection]
+NEED_BOTH_CLASSES = [splitting.class_weights]
 
 
 def first_rows(tmp_path_factory, n_rows: int) -> str:
