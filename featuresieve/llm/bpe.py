@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from featuresieve.llm.batches import batch_function, bytes_of, from_bytes, running_sum, struct_array
 from featuresieve.llm.columns import column, text_or_empty
-from featuresieve.llm.pieces import PieceCache, is_matched_verbatim, read_tokenizer
+from featuresieve.llm.pieces import PieceCache, PieceEncoder, is_matched_verbatim, read_tokenizer
 from featuresieve.llm.prefix_table import PrefixEncoder
 
 # The byte-level alphabet: visible bytes stand for themselves, the others follow from U+0100 on.
@@ -95,6 +95,7 @@ class BytePairCodec:
     def __init__(self, spec: dict):
         model = spec["model"]
         self._spec = spec
+        self._cache = PieceCache(spec)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         if not (
             model["type"] == "BPE"
@@ -108,7 +109,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, in consecutive parts."""
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, self._piece_encoder)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         if pa.types.is_list(ids.type):
@@ -125,28 +126,28 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     @cached_property
-    def _cache(self) -> PieceCache:
-        model = self._spec["model"]
+    def _piece_encoder(self) -> PieceEncoder:
+        model, added_ids = self._spec["model"], self._added
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         encoder = PrefixEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
         without_model = self._spec | {"model": model | {"vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
         normalize = steps.normalizer.normalize_str if self._spec["normalizer"] else str
         split = steps.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(self._added, key=len, reverse=True)
+        longest_first = sorted(added_ids, key=len, reverse=True)
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         def encode_piece(piece: str) -> list[int]:
             ids = []
             for part in added.split(piece):
-                if part in self._added:
-                    ids.append(self._added[part])
+                if part in added_ids:
+                    ids.append(added_ids[part])
                 else:
                     for word, _ in split(normalize(part)):
                         ids += encoder.encode(word)
             return ids
 
-        return PieceCache(self._spec, lambda pieces: [encode_piece(piece) for piece in pieces])
+        return lambda pieces: [encode_piece(piece) for piece in pieces]
 
     @cached_property
     def _spellings(self) -> pa.Array:

@@ -18,6 +18,8 @@ CACHE_BYTES = 40 << 20
 _NEW_BYTES_AT_ONCE = 1 << 14
 _IDS = pa.list_(pa.int32())
 
+PieceEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
+
 # The steps of a tokenizer file that are known to respect the cuts of ``_cuts``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -48,21 +50,22 @@ def is_matched_verbatim(added_token: dict) -> bool:
 
 
 class PieceCache:
-    """Encodes texts with ``encode_pieces``, and remembers up to ``CACHE_BYTES`` of its answers.
+    """Encodes texts piece by piece, and remembers up to ``CACHE_BYTES`` of pieces and ids.
 
     Under a tokenizer whose steps are not known to respect the cuts, a whole text is one piece.
     """
 
-    def __init__(self, spec: dict, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, spec: dict):
         self._may_cut = respects_cuts(spec)
-        self._encode_pieces = encode_pieces
         self._pieces = pa.array([""])
         self._ids = pa.array([[]], _IDS)
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+    def encode(self, texts: pa.Array, encode_pieces: PieceEncoder) -> Iterator[pa.ListArray]:
         """The ids of the texts, in consecutive parts."""
         parts = [self._cut(part) for part in slices(texts)]
-        numbers = self._learn([pieces for pieces, _ in parts])
+        numbers = self._learn([pieces for pieces, _ in parts], encode_pieces)
+        # Arrow would otherwise hold on to the memory of the hash table that numbered the pieces.
+        pa.default_memory_pool().release_unused()
         for pieces, bounds in parts:
             ids = self._ids.take(numbers[: len(pieces)].combine_chunks())
             numbers = numbers[len(pieces) :]
@@ -80,13 +83,13 @@ class PieceCache:
         cuts = np.flatnonzero(is_cut)
         return from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
-    def _learn(self, pieces: list[pa.Array]) -> pa.ChunkedArray:
+    def _learn(self, pieces: list[pa.Array], encode_pieces: PieceEncoder) -> pa.ChunkedArray:
         """Encode the pieces that are new, and return the number of every piece in the cache."""
         n_known = len(self._pieces)
         numbered = pa.chunked_array([self._pieces, *pieces]).dictionary_encode().chunks
         known = numbered[-1].dictionary
         new_ids = [
-            pa.array(self._encode_pieces(part.to_numpy(zero_copy_only=False).tolist()), _IDS)
+            pa.array(encode_pieces(part.to_numpy(zero_copy_only=False).tolist()), _IDS)
             for part in slices(known[n_known:], _NEW_BYTES_AT_ONCE)
         ]
         self._pieces, self._ids = known, pa.concat_arrays([self._ids, *new_ids])

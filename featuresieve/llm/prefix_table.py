@@ -7,7 +7,7 @@ the one that ends there and is compatible with the last token of what precedes i
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 
@@ -22,26 +22,27 @@ class PrefixEncoder:
 
     def __init__(self, vocab: Mapping[str, int], merges: Sequence[Sequence[str]], end_suffix: str):
         self._end_shift = _WORD_END if end_suffix else 0
-        self._pair_ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
+        pair_ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         symbols = {number: token for token, number in vocab.items() if len(token) == 1}
         if end_suffix:
             symbols |= {vocab[char + end_suffix]: self._ended(char) for char in symbols.values()}
         # The rank of the merge that makes a token, and its two parts.
-        self._origins = dict.fromkeys(symbols, (-1, None, None))
+        origins = dict.fromkeys(symbols, (-1, None, None))
+        stay_apart = partial(_stay_apart, pair_ranks, origins)
 
         for rank, (a, b) in enumerate(merges):
             left, right, token = vocab[a], vocab[b], vocab[a + b]
             # A merge that an earlier one always forestalls makes a token that no encoding has.
-            if left in symbols and right in symbols and self._stay_apart(left, right, rank):
+            if left in symbols and right in symbols and stay_apart(left, right, rank):
                 symbols[token] = symbols[left] + symbols[right]
-                self._origins[token] = (rank, left, right)
+                origins[token] = (rank, left, right)
 
         # The automaton lists, for each prefix of a word, the tokens that are suffixes of it.
         self._suffixes = ahocorasick.Automaton()
         for token, spelling in symbols.items():
             self._suffixes.add_word(spelling, (token, len(spelling)))
         self._suffixes.make_automaton()
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._compatible = lru_cache(CACHED_PAIRS)(stay_apart)
 
     def encode(self, word: str) -> list[int]:
         last, previous_end = [None] * len(word), [None] * len(word)
@@ -58,19 +59,22 @@ class PrefixEncoder:
     def _ended(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + self._end_shift)
 
-    def _stay_apart(self, left: int, right: int, until_rank: float = math.inf) -> bool:
-        """Whether no merge below the rank reaches across the border between two tokens.
-
-        Their merges are undone from the latest on. Whatever pair faces the border at some moment
-        must not outrank the merge that came next. Of equal merges the leftmost is made first.
-        """
-        while self._pair_ranks.get((left, right), math.inf) >= until_rank:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, until_rank = left_tail, left_rank
-            elif right_rank >= 0:
-                right, until_rank = right_head, right_rank + 1
-            else:
-                return True
-        return False
+
+def _stay_apart(
+    pair_ranks: Mapping, origins: Mapping, left: int, right: int, until_rank: float = math.inf
+) -> bool:
+    """Whether no merge below the rank reaches across the border between two tokens.
+
+    Their merges are undone from the latest on. Whatever pair faces the border at some moment
+    must not outrank the merge that came next. Of equal merges the leftmost is made first.
+    """
+    while pair_ranks.get((left, right), math.inf) >= until_rank:
+        left_rank, _, left_tail = origins[left]
+        right_rank, right_head, _ = origins[right]
+        if left_rank > right_rank:
+            left, until_rank = left_tail, left_rank
+        elif right_rank >= 0:
+            right, until_rank = right_head, right_rank + 1
+        else:
+            return True
+    return False

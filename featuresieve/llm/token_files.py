@@ -59,7 +59,7 @@ def write_token_files(
     encoder = spark.sparkContext.broadcast(LibraryEncoder(read_tokenizer(tokenizer_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _blocks(_documents(batches, encoder.value.cache, end_id), block_ids)
+        return _blocks(_documents(batches, encoder.value, end_id), block_ids)
 
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
@@ -93,11 +93,9 @@ class LibraryEncoder:
 
     def __init__(self, spec: dict):
         self._spec = spec | {"truncation": None, "padding": None}
-
-    @cached_property
-    def cache(self) -> PieceCache:
-        spec, model = self._spec, self._spec["model"]
-        tokens_spell_the_text = (
+        self._cache = PieceCache(spec)
+        model = spec["model"]
+        self._spells_the_text = (
             respects_cuts(spec)
             and spec["pre_tokenizer"]["type"] == "ByteLevel"
             and not spec["normalizer"]
@@ -105,7 +103,11 @@ class LibraryEncoder:
             and not (model["end_of_word_suffix"] or model["continuing_subword_prefix"])
             and model["vocab"].keys() >= set(ByteLevel.alphabet())
         )
-        return PieceCache(spec, self._encode_joined if tokens_spell_the_text else self._encode)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts, in consecutive parts."""
+        encode_pieces = self._encode_joined if self._spells_the_text else self._encode
+        return self._cache.encode(texts, encode_pieces)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -141,11 +143,11 @@ class LibraryEncoder:
 
 
 def _documents(
-    batches: Iterable[pa.RecordBatch], cache: PieceCache, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: LibraryEncoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for part in cache.encode(batch["text"]):
+        for part in encoder.encode(batch["text"]):
             ends = part.offsets.to_numpy()[1:]
             ids = np.insert(part.values.to_numpy(), ends, end_id)
             for document in np.split(ids, ends[:-1] + np.arange(1, len(ends))):

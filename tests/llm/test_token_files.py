@@ -71,7 +71,7 @@ def encoders(request):
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_in_pieces_equals_encoding_whole_texts(encoders, texts):
     in_pieces, whole = encoders
-    (ids,) = in_pieces.cache.encode(pa.array(texts))
+    (ids,) = in_pieces.encode(pa.array(texts))
     assert ids.to_pylist() == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
