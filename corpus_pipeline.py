@@ -8,13 +8,15 @@ stage states, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuresieve.llm.batches import text_function
 from featuresieve.llm.bpe import encode_texts
 from featuresieve.llm.columns import pack
-from featuresieve.llm.mixing import mix_sources, word_count
+from featuresieve.llm.mixing import mix_sources
 from featuresieve.llm.near_duplicates import drop_near_duplicates
 from featuresieve.llm.pii import redact_personal_data
 from featuresieve.llm.queries import WORD_TOKENIZER, on_all_cores
 from featuresieve.llm.repetition import drop_low_quality
+from featuresieve.llm.words import count_words
 from featuresieve.queries.common import read_table
 from featuresieve.sources.workspace import stage
 
@@ -39,8 +41,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document of a small source may come more than once, and one of a large source not at all.
     """
-    rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), n_words=word_count(docs))
-    return mix_sources(rows, F.col("n_words")).orderBy("mix_position", "doc_id").select("row.*")
+    rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
+    n_words = text_function(spark, count_words, "long")(F.coalesce("row.text", F.lit("")))
+    return mix_sources(rows, n_words).orderBy("mix_position", "doc_id").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
