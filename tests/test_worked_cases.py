@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from featuresieve.queries import evaluation, run_logs
+from featuresieve.queries import evaluation, run_logs, validation
 from tests import made_up
 
 IMPORTANCES = "run_id bigint, iteration int, feature string, importance double"
@@ -25,6 +25,8 @@ def run(spark, tmp_path_factory):
     launches = [
         {"run_id": 1, "input_features": 8, "num_features": 3, **backward},
         {"run_id": 2, "input_features": 4, "num_features": 1, "num_trees": 10, **backward},
+        {"run_id": 4, "input_features": 2, "num_features": 3, **backward},
+        {"run_id": 5, "input_features": 9, "job_kind": "sfs", **names},
     ]
     fits = {
         (1, 0): {"a": 0.1, "b": 0.2, "c": 0.3, "d": 0.4},
@@ -60,6 +62,15 @@ def test_eight_features_shrink_to_three_in_four_fits(run):
     assert costs == [(1, 4, 800), (2, 4, 40)]
 
 
+def test_launches_take_their_defaults_and_impossible_ones_are_named(run):
+    assert run(validation.run_settings_check, "run_id", "num_features", "num_trees", "verdict") == [
+        (1, 3, 200, "ok"),
+        (2, 1, 10, "ok"),
+        (4, 3, 200, "too_few_features"),
+        (5, 1, None, "missing_argument"),
+    ]
+
+
 def test_the_cut_interpolates_and_takes_all_tied_features(run):
     cuts = run(run_logs.importance_quantile_cut, "run_id", "round(threshold, 9)", "worst", "n_kept")
     assert cuts == [(1, 0.16, ["a"], 3), (1, 0.225, ["c"], 2), (2, 0.25, list("wxyz"), 0)]
@@ -83,6 +94,7 @@ def test_the_best_mean_wins_and_pruning_would_have_lost_a_later_winner(run):
     assert [row.mean_f1 for row in means] == [0.5, 0.4, 0, 0.5, 0.75]
     winners = run(run_logs.selection_report, "round_no", "feature", "f1", "n_candidates")
     assert winners == [(1, "a", 0.5, 3), (2, "c", 0.75, 2)]
+    assert run(run_logs.best_selection_size, "best_round", "best_f1") == [(2, 0.75)]
     assert run(run_logs.useless_candidate_pruning, "feature", "pruned_round") == [("c", 1)]
 
 
