@@ -5,6 +5,7 @@ parser per kind then looks left and right of its anchor for the boundaries, and
 between them. No pattern is searched through the whole text, so the time is linear in its length.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -25,7 +26,11 @@ KINDS = (
     *BASE_KINDS,
     "card_in_run",
     "phone_in_run",
+    "short_card",
+    "accented_email",
     "masked_email",
+    "ipv6",
+    "mac",
     "login",
     "contact",
     "local_phone",
@@ -102,10 +107,24 @@ Parser = Callable[[str, int, int, int], Found]
 
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
+# The Latin letters beyond ASCII, and the combining accents.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x250))))
+_ACCENTED += "".join(map(chr, range(0x300, 0x370)))
+_ACCENTED_DOMAIN = re.compile(rf"[A-Za-z0-9{_ACCENTED}-]++(?:\.[A-Za-z0-9{_ACCENTED}-]+)++")
 _MASKED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)++", re.I)
 _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
+# Cards as they are printed: in one piece, in fours after an issuer's digits, or as 4-6-5.
+_PRINTED_CARD = re.compile(
+    r"""(?<![0-9]) (?= ( [0-9]{16,19}
+        | (?:2[2-7]|[3-6][0-9])[0-9]{2} ([ -]) [0-9]{4} \2 [0-9]{4} \2 [0-9]{4}
+        | (?P<short> 3[47][0-9]{2} [ -]? [0-9]{6} [ -]? [0-9]{5} ) ) (?![0-9]) )""",
+    re.VERBOSE,
+)
+_HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]++(?:(?:\.[0-9]++){3})?")
+_MAC = re.compile(r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w'.-]{0,20}){1,4}\Z")
 _HOUSE_REACH = 100
@@ -119,6 +138,15 @@ def _email(text: str, start: int, end: int, floor: int) -> Found:
     return None
 
 
+def _accented_email(text: str, start: int, end: int, floor: int) -> Found:
+    """An address of which ``_email`` sees only the part between the nearest accents, or nothing."""
+    first = _run_start(text, start, floor, _MAILBOX_CHARS + _ACCENTED)
+    if first == start or not (domain := _ACCENTED_DOMAIN.match(text, end)):
+        return None
+    last = domain.end()
+    return last, [] if text[first:last].isascii() else [Span("accented_email", first, last)]
+
+
 def _masked_email(text: str, start: int, end: int, floor: int) -> Found:
     mailbox_end = _run_start(text, start, floor, " ")
     first = _run_start(text, mailbox_end, floor, _MAILBOX_CHARS)
@@ -135,14 +163,45 @@ def _ip(text: str, start: int, end: int, floor: int) -> Found:
     return match.end(), [Span("ip", *match.span())] if is_valid else []
 
 
+def _hex_address(text: str, start: int, end: int, floor: int) -> Found:
+    """An IPv6 or MAC address. A label before it, as in ``src:``, may end in hexadecimal letters."""
+    run = _HEX_GROUPS.match(text, _run_start(text, start, floor, string.hexdigits))
+    first, last = run.span()
+    if text[first - 1 : first].isalnum() or (first == start and not run[0].startswith("::")):
+        first = end
+    if run[0].endswith(":") and not run[0].endswith("::"):
+        last -= 1
+    value = "" if text[last : last + 1].isalnum() else text[first:last]
+    if _MAC.fullmatch(value):
+        return run.end(), [Span("mac", first, last)]
+    return run.end(), [Span("ipv6", first, last)] if _is_ipv6(value) else []
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Found:
-    """A number beside a card joins its run of digits, so a failed run's groups are tried too."""
+    """A number beside a card, such as its expiry, joins its run. So a failed run is searched."""
     if not (run := _DIGIT_GROUPS.match(text, start)):
         return None
-    if _is_card(run[0]):
+    if _has_digits(16, 19)(run[0]) and _passes_luhn(run[0]):
         return run.end(), [Span("card", *run.span())]
-    groups = _DIGITS.finditer(text, *run.span())
-    return run.end(), [Span("card_in_run", *group.span()) for group in groups if _is_card(group[0])]
+    spans = []
+    for card in _PRINTED_CARD.finditer(text, *run.span()):
+        if _passes_luhn(card[1]):
+            # Of two overlapping readings either may be the card, so they are joined.
+            first = spans.pop().start if spans and spans[-1].end > card.start() else card.start()
+            spans.append(Span("short_card" if card["short"] else "card_in_run", first, card.end(1)))
+    return run.end(), spans
+
+
+def _iban(text: str, start: int, end: int, floor: int) -> Found:
+    """The anchor is the country's second letter. A word after the code may look like a group."""
+    before = text[max(0, start - 5) : start - 1]
+    if not start or (before[-1:].isalnum() and before.upper() != "IBAN"):
+        return None
+    code = match[0] if (match := _IBAN.match(text, start - 1)) else ""
+    while code and not _is_iban(code):
+        code = code.rpartition(" ")[0]
+    last = start - 1 + len(code)
+    return (last, [Span("iban", start - 1, last)]) if code else None
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Found:
@@ -181,18 +240,25 @@ def _run_start(text: str, position: int, floor: int, chars: str) -> int:
     return position
 
 
-def _is_card(value: str) -> bool:
-    """16 to 19 digits that pass the Luhn check."""
+def _passes_luhn(value: str) -> bool:
     digits = value.replace(" ", "").replace("-", "")
-    if not 16 <= len(digits) <= 19:
-        return False
     doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (doubled + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def _is_ipv6(value: str) -> bool:
+    """With fewer than three groups it is more likely a slice or a scoped name in program code."""
+    try:
+        address = ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return bool(address.ipv4_mapped) or len(value.replace(":", " ").split()) >= 3
+
+
 def _is_iban(value: str) -> bool:
     code = value.replace(" ", "")
-    return int("".join(str(int(char, 36)) for char in code[4:] + code[:4])) % 97 == 1
+    number = int("".join(str(int(char, 36)) for char in code[4:] + code[:4]))
+    return len(code) >= 15 and number % 97 == 1
 
 
 def _is_ssn(value: str) -> bool:
@@ -215,11 +281,6 @@ _contact = _value_after(
 _local_phone = _value_after(
     "local_phone", rf"\.?{_AFTER_CUE}(\(?[0-9][ ()./0-9-]{{5,22}}[0-9])\b", _has_digits(7, 15)
 )
-_iban = _value_after(
-    "iban",
-    rf"{_AFTER_CUE}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b",
-    _is_iban,
-)
 _account = _value_after("account", rf"{_AFTER_CUE}([0-9](?:[ -]?[0-9])++)", _has_digits(6, 20))
 _ssn = _value_after("ssn", rf"{_AFTER_CUE}([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})\b", _is_ssn)
 _secret = _value_after(
@@ -234,11 +295,13 @@ _ANCHORS: dict[Parser, Iterable[str]] = {
     _ip: [f"{digit}." for digit in string.digits],
     _card: string.digits,
     _phone: ["+"],
+    _accented_email: ["@"],
     _masked_email: _in_any_case("[at]", "(at)"),
+    _hex_address: [":"],
     _login: ["://"],
     _contact: _in_any_case("mailto:", "sip:", "sms:", "tel:"),
     _local_phone: _in_any_case("fax", "mobile", "phone", "tel", "telephone"),
-    _iban: _in_any_case("iban"),
+    _iban: [letter + digit for letter in string.ascii_uppercase for digit in string.digits],
     _account: _in_any_case("account", "acct", "compte", "cuenta", "konto"),
     _ssn: _in_any_case("social security", "ssn"),
     _secret: _in_any_case("access_key", "api_key", "apikey", "password", "secret", "token"),

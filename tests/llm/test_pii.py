@@ -71,6 +71,17 @@ def test_expanding_anchors_finds_what_searching_the_whole_text_finds(text):
         (f"10.0.0.1 {CARD} 2024", "[IP] [CARD_IN_RUN] 2024"),
         (f"+1 (555) 010-9999 {CARD}", "[PHONE_IN_RUN] [CARD_IN_RUN]"),
         ("jo@10.0.0.1 wrote", "[EMAIL] wrote"),
+        ("card 4111 1111 1111 1111 12/27", "card [CARD_IN_RUN] 12/27"),
+        ("2024 4111-1111-1111-1111 5500-0000-0000-0004", "2024 [CARD_IN_RUN] [CARD_IN_RUN]"),
+        ("3782 822463 10005 or 378282246310005", "[SHORT_CARD] or [SHORT_CARD]"),
+        ("an jos\u00e9.garc\u00eda@example.org.", "an [ACCENTED_EMAIL]."),
+        ("rene\u0301@b\u00fccher.example", "[ACCENTED_EMAIL]"),
+        ("from [2001:db8::8a2e:370:7334]:443", "from [[IPV6]]:443"),
+        ("src:2001:db8:0:0:0:0:2:1: refused", "src:[IPV6]: refused"),
+        ("::ffff:192.0.2.1 and 2001:db8:1::.", "[IPV6] and [IPV6]."),
+        ("mac:00:00:5E:00:53:AF is up", "mac:[MAC] is up"),
+        ("GB82WEST12345698765432, IBANGB82WEST12345698765432", "[IBAN], IBAN[IBAN]"),
+        ("pay BE68 5390 0754 7034 EUR 5", "pay [IBAN] EUR 5"),
     ],
 )
 def test_schemes_and_cues_add_spans(text, expected):
@@ -84,13 +95,18 @@ def test_schemes_and_cues_add_spans(text, expected):
         "IBAN GB00 WEST 1234 5698 7654 32, SSN 000-12-3456",
         "the hotel 1234567 has an account of 12 nights and a token: something",
         "down the Road at https://example.org:8080/a",
+        "at 12:30:45, std::vector, a[1::2], ace::add::bad(), 1:2:3:4:5:6:7:8:9 and : or ::",
+        " ".join(map(str, range(1990, 2030))),
+        "A4 paper, part XGB82WEST12345698765432",
     ],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1 ", "a", "token=", "(at)", "://"])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1 ", "a", "token=", "(at)", "://", "a:", "AB12 ", "4111 ", "\xe9@"]
+)
 def test_long_runs_of_anchors_are_scanned_to_the_end(unit):
     assert redact(unit * 30_000 + "\n jo@example.org").endswith("\n [EMAIL]")
 
