@@ -34,6 +34,10 @@ class SiteRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class MiningSettings:
@@ -52,8 +56,7 @@ class MiningSettings:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    host = F.regexp_extract(url, _URL, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_ascii(F.regexp_extract(url, _URL, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -117,7 +120,7 @@ def mine_rules(
 
 def judge_urls(
     pages: DataFrame,
-    site_rules: Sequence[SiteRule],
+    site_rules: Sequence[SiteRule] | DataFrame,
     mined_rules: DataFrame,
     url_column: str = "url",
 ) -> DataFrame:
@@ -127,13 +130,21 @@ def judge_urls(
     the URL has decides, and without that the URL is allowed. Ties go to blocking, and among mined
     rules then to the higher support.
 
+    A list of site rules becomes one expression, which suits some hundreds. A blocklist of any size
+    is given as a table of ``verdict``, ``host`` and ``path``, and judges alike. There a null path
+    is empty, and a row without a host or with another verdict is ignored.
+
     A null URL, or one without ``://``, has an empty host and path and no tokens. Repeated rows all
     stay, an empty table gives no rows, and a result replaces an input column of the same name.
     """
     url = text_or_empty(url_column)
     rows = pack(pages, host=host_of(url), path=path_of(url), tokens=tokens_of(url))
-    rows = _best_mined_rules(rows, mined_rules).attach_to(rows, ["tokens"])
-    rows = rows.withColumn("site", _best_site_rule(rows.host, rows.path, site_rules))
+    best_mined = _best_mined_rules(rows, mined_rules)
+    if isinstance(site_rules, DataFrame):
+        rows = _best_listed_rules(rows, site_rules).attach_to(rows, ["host", "path"])
+    else:
+        rows = rows.withColumn("site", _best_site_rule(rows.host, rows.path, site_rules))
+    rows = best_mined.attach_to(rows, ["tokens"])
     results = {
         "host": rows.host,
         "path": rows.path,
@@ -145,6 +156,10 @@ def judge_urls(
     return unpack(rows, results)
 
 
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.selectExpr(
         "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
@@ -172,13 +187,41 @@ def _best_mined_rules(rows: DataFrame, rules: DataFrame) -> Lookup:
     return Lookup.of(matched.groupBy("tokens").agg(F.max("mined").alias("mined")).dropna())
 
 
+def _best_listed_rules(rows: DataFrame, listed: DataFrame) -> Lookup:
+    """The winning rule, ``site``, for each distinct host and path that has one.
+
+    A URL looks up each domain that it lies in, and learns only how long the paths of that domain's
+    rules are. Its own path, cut to these lengths, then finds the rules by equality. So a domain
+    with a million rules costs a URL no more than one with a rule of each length.
+    """
+    usable = listed.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    domain, prefix = _lower_ascii(F.col("host")), text_or_empty("path")
+    name = F.concat("host", prefix)
+    rules = Lookup.of(
+        usable.groupBy(domain.alias("domain"), prefix.alias("prefix")).agg(
+            F.max(F.struct(F.length(name), "verdict", name.alias("rule"))).alias("site")
+        )
+    )
+    lengths = rules.table.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    max_labels = rules.table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(max_labels)))
+    domains = rows.select("host", "path", F.explode(depths).alias("depth")).selectExpr(
+        "host", "path", "substring_index(host, '.', -depth) AS domain"
+    )
+    probes = Lookup.of(lengths).attach_to(domains, ["domain"])
+    probes = probes.selectExpr("*", "explode(transform(lengths, n -> left(path, n))) AS prefix")
+    fitting = rules.attach_to(probes.drop("lengths"), ["domain", "prefix"]).dropna(subset="site")
+    return Lookup.of(fitting.groupBy("host", "path").agg(F.max("site").alias("site")))
+
+
 def _best_site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     def if_fitting(rule: SiteRule) -> Column:
-        on_host = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}")
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        on_host = F.concat(F.lit("."), host).endswith(_lower_ascii(F.lit(f".{rule.host}")))
+        name, verdict = F.lit(rule.name), F.lit(rule.verdict)
         outcome = F.struct(name.alias("rule"), verdict.alias("verdict"))
         return F.when(on_host & path.startswith(rule.path), outcome)
 
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict))
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name))
     no_rule = F.lit(None).cast("struct<rule:string,verdict:string>")
     return F.coalesce(*map(if_fitting, reversed(ranked)), no_rule)

@@ -1,18 +1,20 @@
 """All URLs and labels here are made up for the tests."""
 
 import random
+from itertools import product
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from featuresieve.llm.queries import SITE_RULES, url_verdicts
-from featuresieve.llm.url_rules import MiningSettings, judge_urls, mine_rules
+from featuresieve.llm.url_rules import MiningSettings, SiteRule, judge_urls, mine_rules
 from featuresieve.sources.workspace import checkpoint
 from tests.llm.support import prose, table_rows
 from tests.support import frame, plan_of
 
 LABELLED = "url string, unwanted boolean"
+LISTED = "verdict string, host string, path string"
 
 
 def labelled_urls(seed: int, n_urls: int) -> list[tuple]:
@@ -79,6 +81,28 @@ def test_the_longest_site_rule_wins_and_odd_urls_get_a_verdict(spark, mined):
     assert {row.tokens for row in rows} == {"own"}
 
 
+def test_a_table_of_site_rules_judges_as_a_list_does(spark, mined, either_join, capsys):
+    hosts = ["org", "a.org", "B.a.org", "c.b.a.org", "ba.org", "casino.net", "\u00c9.org", "org."]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/\U0001f600"]
+    rules = random.Random(3).sample(list(product(["allow", "block"], hosts[:-1], paths)), 24)
+    ignored = [("block", None, "/"), (None, "org", "/x/y"), ("ask", "org", "/x/y")]
+    unmet = [("block", "a.org", f"/page/{n}") for n in range(2000)]
+    table = [(verdict, host, path or None) for verdict, host, path in rules * 2] + ignored + unmet
+    urls = [f"x://{host}{path}" for host, path in product([*hosts, "d." * 9999 + "a.org"], paths)]
+    pages = frame(spark, [(url, "own") for url in [*urls, *urls, None]], "url string, site string")
+
+    judged = judge_urls(pages, frame(spark, table, LISTED), mined)
+    expected = judge_urls(pages, [SiteRule(*rule) for rule in rules], mined).collect()
+    assert sorted(judged.collect(), key=str) == sorted(expected, key=str)
+    assert len({row.rule for row in expected}) > 10 and "Python" not in plan_of(judged, capsys)
+
+
+def test_an_empty_table_of_site_rules_leaves_all_to_the_mined_ones(spark, mined):
+    pages = frame(spark, [["x://casino.net/"]], "url string")
+    (judged,) = judge_urls(pages, frame(spark, [], LISTED), mined).collect()
+    assert (judged.rule, judged.verdict) == (None, "block")
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     nothing = frame(spark, [], LABELLED)
     rules = mine_rules(nothing)
