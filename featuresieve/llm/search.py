@@ -3,7 +3,8 @@
 A *term* is a dimension with a sign, so that query weights are never negative. An index cuts its
 rows, in the order of their ids, into blocks, and stores each term's maximum per block. A query's
 weighted sum of these maxima bounds every score in the block. Blocks are scored from the highest
-bound down, through their own forward index, until the bounds fall below the k-th score.
+bound down, through their own forward index, until the bounds fall below the k-th score. Queries go
+down their own orders in step, so all that have reached a block score it by one matrix product.
 
 Neither side is broadcast. Rows are hashed into shards and queries into batches, both of bounded
 size, and each task searches one shard for one batch.
@@ -17,18 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from featuresieve.llm.batches import supply_library
+from featuresieve.llm.batches import running_sum, supply_library
 from featuresieve.llm.columns import column
 
 _LONG = np.iinfo(np.int64)
-_MAX_BLOCKS_AT_ONCE = 256
+# The size of a working array: bounds, scores of one block, or hits that wait to be ranked.
+_CELLS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The sizes of the work. None of them changes the result."""
 
-    block_rows: int = 16
+    block_rows: int = 128
     shard_rows: int = 32_768
     batch_queries: int = 16_384
 
@@ -98,42 +100,81 @@ class BlockIndex:
         self._term_maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and their scores. A bound equal to the k-th score may still hide a tie."""
-        _, block_rows, width = self._forward.shape
-        bounds = _as_long(self._term_maxima @ np.maximum(np.concatenate([query, -query]), 0))
-        waiting = np.argsort(bounds)[::-1]
-        rows, scores, kth, n_blocks = np.empty(0, np.int64), np.empty(0, np.int64), _LONG.min, 2
-        while len(waiting) and bounds[waiting[0]] >= kth:
-            blocks, waiting = waiting[:n_blocks], waiting[n_blocks:]
-            blocks = blocks[bounds[blocks] >= kth]
-            self.blocks_scored += len(blocks)
-            n_blocks = min(4 * n_blocks, _MAX_BLOCKS_AT_ONCE)
-
-            new_scores = _as_long(self._forward[blocks].reshape(-1, width) @ query)
-            hits = np.flatnonzero(new_scores >= kth)
-            new_rows = blocks[hits // block_rows] * block_rows + hits % block_rows
-            counts = (new_rows < len(self._ids)) & (self._ids.take(new_rows, mode="clip") != own_id)
-            rows = np.concatenate([rows, new_rows[counts]])
-            scores = np.concatenate([scores, new_scores[hits[counts]]])
-            best = np.lexsort((-rows, scores))[: -k - 1 : -1]
-            rows, scores = rows[best], scores[best]
-            if len(rows) == k:
-                kth = scores[-1]
-        return self._ids[rows], scores
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Three rows, of query ids, ids and scores, with each query's best hit first."""
+        k = min(k, len(self._ids))
+        step = max(1, _CELLS_AT_ONCE // max(k, *self._forward.shape))
+        parts = (slice(start, start + step) for start in range(0, len(queries), step))
+        return np.hstack([self._search_in_step(query_ids[at], queries[at], k) for at in parts])
+
+    def _search_in_step(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Every wave takes each query four times as far down its order of blocks."""
+        bounds = _as_long(np.maximum(np.hstack([queries, -queries]), 0) @ self._term_maxima.T)
+        orders = np.argsort(bounds)[:, ::-1]
+        bounds = np.take_along_axis(bounds, orders, axis=1)
+        best, wave = _BestHits(len(queries), k), slice(0, 1)
+        # A bound equal to the k-th score may still hide a tie.
+        while (is_hopeful := bounds[:, wave] >= best.scores[:, -1:]).any():
+            is_due = np.zeros(orders.shape[::-1], bool)
+            is_due[orders[:, wave][is_hopeful], np.nonzero(is_hopeful)[0]] = True
+            for block in np.flatnonzero(is_due.any(axis=1)):
+                due = np.flatnonzero(is_due[block])
+                askers, rows, scores = self._score(block, due, queries, best)
+                is_other = self._ids[rows] != query_ids[askers]
+                best.offer(askers[is_other], rows[is_other], scores[is_other])
+            best.settle()
+            wave = slice(wave.stop, 4 * wave.stop)
+        askers, _ = filled = np.nonzero(best.rows < len(self._ids))
+        return np.stack([query_ids[askers], self._ids[best.rows[filled]], best.scores[filled]])
+
+    def _score(
+        self, block: int, askers: np.ndarray, queries: np.ndarray, best: "_BestHits"
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score wherever a row of the block reaches a query's k-th score."""
+        self.blocks_scored += len(askers)
+        first_row = block * self._forward.shape[1]
+        vectors = self._forward[block, : len(self._ids) - first_row]
+        scores = _as_long(queries[askers] @ vectors.T)
+        hits = np.flatnonzero(scores >= best.scores[askers, -1:])
+        return askers[hits // len(vectors)], first_row + hits % len(vectors), scores.take(hits)
+
+
+class _BestHits:
+    """Each query's ``k`` best ``rows`` and ``scores`` so far. A vacant place loses to any hit."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.rows = np.full((n_queries, k), _LONG.max)
+        self.scores = np.full((n_queries, k), _LONG.min)
+        self._waiting, self._n_waiting = [], 0
+
+    def offer(self, askers: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take hits that reach the k-th score. Those that only tie need a smaller row."""
+        wins = (scores > self.scores[askers, -1]) | (rows < self.rows[askers, -1])
+        self._waiting.append((askers[wins], rows[wins], scores[wins]))
+        self._n_waiting += np.count_nonzero(wins)
+        if self._n_waiting > _CELLS_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> None:
+        n_queries, k = self.rows.shape
+        held = np.repeat(np.arange(n_queries), k), self.rows.ravel(), self.scores.ravel()
+        askers, rows, scores = map(np.concatenate, zip(held, *self._waiting))
+        # Unlike negation, the complement reverses the order of all longs without overflow.
+        ranked = np.lexsort((rows, ~scores, askers))
+        kept = ranked[running_sum(np.bincount(askers))[:-1, None] + np.arange(k)]
+        self.rows, self.scores = rows[kept], scores[kept]
+        self._waiting, self._n_waiting = [], 0
 
 
 def _search_shard(batch: pa.Table, shard: pa.Table, k: int, block_rows: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = np.empty((3, 0), np.int64)
     if batch.num_rows and shard.num_rows:
         width = max(1, *(_lengths(side).max() for side in (batch, shard)))
         (query_ids, queries), (ids, vectors) = _matrix(batch, width), _matrix(shard, width)
         exact = _fastest_exact_type(_magnitude(queries) * _magnitude(vectors) * int(width))
         index = BlockIndex(ids, vectors.astype(exact), block_rows)
-        for query_id, query in zip(query_ids, queries.astype(exact)):
-            best, scores = index.search(query, query_id, k)
-            found.append(np.stack([np.full(len(best), query_id), best, scores]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+        found = index.search(query_ids, queries.astype(exact), k)
+    return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
 
 def _lengths(rows: pa.Table) -> np.ndarray:

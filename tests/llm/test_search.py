@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featuresieve.llm import search
 from featuresieve.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from featuresieve.llm.search import BlockIndex, SearchSettings, quantize, top_inner_products
 from tests.support import assert_same_rows, frame, plan_of, run_sql
@@ -37,11 +38,28 @@ def test_blocks_whose_bound_is_too_low_are_never_scored():
     vectors = np.repeat(np.eye(50), 160, axis=0)
     vectors *= np.random.default_rng(1).integers(1, 99, (8000, 1))
     index = BlockIndex(np.arange(8000), vectors, block_rows=16)
-    _, scores = index.search(vectors[500], own_id=-1, k=20)
+    _, _, scores = index.search(np.array([-1]), vectors[[500]], k=20)
     assert scores.tolist() == sorted(vectors @ vectors[500], reverse=True)[:20]
     assert index.blocks_scored <= 10
 
 
+@pytest.mark.parametrize("cells", [1, 200, 1 << 19])
+def test_a_third_of_equal_vectors_is_ranked_alike_in_any_working_memory(cells, monkeypatch):
+    monkeypatch.setattr(search, "_CELLS_AT_ONCE", cells)
+    vectors = np.random.default_rng(2).integers(-3, 4, (203, 4))
+    vectors[::3] = 3
+    ids = np.arange(len(vectors))
+    found = BlockIndex(ids, vectors, block_rows=8).search(ids, vectors, k=7)
+    expected = all_pairs(dict(enumerate(vectors.tolist())), 7)
+    assert found.T.tolist() == [[query, vec_id, score] for query, _, vec_id, score in expected]
+
+
+def test_scores_beyond_a_long_stop_at_its_ends_and_still_count():
+    ids, vectors = np.arange(3), np.array([[2**62], [-(2**62)], [2**62]], object)
+    found = BlockIndex(ids, vectors, block_rows=2).search(ids[:1], vectors[:1], k=5)
+    assert found.T.tolist() == [[0, 2, 2**63 - 1], [0, 1, -(2**63)]]
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(spark):
     taking_part = {1: [1, 2], 2: [3], 3: [], 4: [-1, 5, 9], 5: [2, 2]}
     others = [(None, [9, 9]), (6, None), (7, [9, None]), (5, [2, 2]), (5, [1, 9])]
