@@ -5,8 +5,9 @@
 2. Documents that agree on a band of the signature share a bucket. Buckets that overlap are filed
    under one *home*, so that a text travels once and not once per band.
 3. A task compares the full sets of a home and returns one link per document, never all pairs. A
-   home too large for one task is cut into chunks, and what may still be linked across them is
-   compared in tiles of two chunks. No bucket is capped or skipped.
+   home too large for one task is cut into chunks. The first documents of the chunks' groups are
+   compared next, and what may still be linked after that meets in tiles of two chunks. No bucket
+   is capped or skipped.
 4. The groups are the connected components of the links.
 """
 
@@ -17,7 +18,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuresieve.llm.batches import slices, text_function
@@ -125,6 +126,7 @@ def _sketches_and_roots(
         labels = _label_tiles(members, settings)
     else:
         labels = stage(_label_tiles(members.unionByName(_anchors(crowded)), settings))
+        labels = _merge_by_heads(crowded, labels, settings)
         labels = labels.union(_label_tiles(_cross_chunk_tiles(crowded, labels, settings), settings))
     return sketches, smallest_reachable(links.union(labels.select("doc_id", "label")))
 
@@ -197,14 +199,53 @@ def _anchors(crowded: DataFrame) -> DataFrame:
     return by_home.attach_to(chunks, ["home"]).select(*chunks.columns, F.inline("anchors"))
 
 
+def _merge_by_heads(
+    crowded: DataFrame, labels: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The labels after the *heads*, the first documents of the chunks' groups, have been compared.
+
+    A large group without an anchor has a label in every chunk, and gets a single one here. Heads
+    that fill several chunks have heads in turn, at most half as many.
+    """
+    latest = labels
+    while not crowded.isEmpty():
+        filed = _heads(latest.join(crowded, _MEMBER, "semi"))
+        if filed.isEmpty():
+            break
+        heads = stage(_with_chunk_and_text(filed, crowded.select("doc_id", "text"), settings))
+        crowded, latest = heads.where("is_crowded"), stage(_label_tiles(heads, settings))
+        by_head = latest.selectExpr("home", "doc_id AS label", "label AS merged")
+        merged = Lookup.of(by_head.groupBy("home", "label").agg(F.min("merged").alias("merged")))
+        labels = merged.attach_to(labels, ["home", "label"])
+        labels = labels.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+    return labels
+
+
+def _heads(labels: DataFrame) -> DataFrame:
+    """``home``, ``doc_id`` and ``weight`` of the heads in homes with several groups.
+
+    Documents that are alone in their group count only where the heads still halve the home.
+    """
+    documents = labels.groupBy("home", "doc_id").agg(
+        F.min("label").alias("label"), F.expr(f"max({_WEIGHT}) AS weight")
+    )
+    groups = checkpoint(documents.groupBy("home", "label").agg(F.count("*").alias("size")))
+    homes = groups.groupBy("home").agg(F.expr("count(*) AS n_groups"), F.expr("avg(size) AS mean"))
+    sized = Lookup.of(homes).attach_to(groups, ["home"])
+    heads = sized.where("n_groups > 1 AND greatest(size, mean) >= 2")
+    filed = documents.join(heads.selectExpr("home", "label AS doc_id"), ["home", "doc_id"])
+    return checkpoint(filed.drop("label"))
+
+
 def _cross_chunk_tiles(
     crowded: DataFrame, labels: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
     """Tiles in which any two documents of a home meet if a link between them could still matter.
 
-    Two exact rules keep this small. The home's largest group, its core, is connected already. And a
+    Three exact rules keep this small. The home's largest group, its core, is connected already. A
     document has no link if too many of its shingles are its own, as when a home is crowded only
-    because of a common passage.
+    because of a common passage. And it has none out of its group if that shares too little with
+    the other groups, as with the many copies of two similar templates.
     """
     labelled = labels.groupBy(*_MEMBER, "n_shingles").agg(F.min("label").alias("label"))
     hopeful = stage(
@@ -212,13 +253,10 @@ def _cross_chunk_tiles(
         .where(f"100 * (n_shingles - coalesce(n_own, 0)) >= {settings.min_percent} * n_shingles")
         .join(crowded, _MEMBER)
     )
-    groups = hopeful.groupBy("home", "label").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
-    sizes = groups.groupBy("home").agg(
-        F.expr("max(struct(weight, label)).label AS core"),
-        F.expr(f"ceil(max(weight) / {settings.chunk_shingles}) AS n_core"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {settings.chunk_shingles}) AS n_loose"),
-    )
-    unsettled = Lookup.of(sizes).attach_to(hopeful, ["home"]).where("n_loose > 0")
+    unsettled = _with_core(hopeful, settings)
+    if not unsettled.isEmpty():
+        near = _near_other_groups(unsettled.select(*hopeful.columns), settings)
+        unsettled = _with_core(near, settings)
     paired = unsettled.selectExpr(
         "*",
         "IF(label = core, n_loose + pmod(text_hash, n_core), pmod(text_hash, n_loose)) AS own",
@@ -228,12 +266,43 @@ def _cross_chunk_tiles(
     return paired.withColumn("tile", tile)
 
 
-def _own_shingles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """``n_own``: how many of a document's shingles no other document of the home has."""
+def _with_core(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The homes with several groups: their ``core``, its number of chunks and that of the rest."""
+    groups = members.groupBy("home", "label").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    sizes = groups.groupBy("home").agg(
+        F.expr("max(struct(weight, label)).label AS core"),
+        F.expr(f"ceil(max(weight) / {settings.chunk_shingles}) AS n_core"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {settings.chunk_shingles}) AS n_loose"),
+    )
+    return Lookup.of(sizes).attach_to(members, ["home"]).where("n_loose > 0")
+
+
+def _near_other_groups(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The documents that could be linked if they had every shingle that their group shares."""
+    held = stage(members.select("home", "label", _each_shingle(members, settings)).distinct())
+    holders = held.groupBy("home", "shingle").agg(
+        F.min("label").alias("label"), F.count("*").alias("n_groups")
+    )
+    private = holders.where("n_groups = 1").selectExpr("home", "label", "-1 AS n")
+    tally = held.selectExpr("home", "label", "1 AS n").union(private)
+    shared = Lookup.of(tally.groupBy("home", "label").agg(F.sum("n").alias("n_shared")))
+    smallest = Lookup.of(members.groupBy("home").agg(F.min("n_shingles").alias("smallest")))
+    bounded = smallest.attach_to(shared.attach_to(members, ["home", "label"]), ["home"])
+    least_union = "n_shingles + greatest(smallest - n_shared, 0)"
+    near = bounded.where(f"100 * n_shared >= {settings.min_percent} * ({least_union})")
+    return near.select(*members.columns)
+
+
+def _each_shingle(members: DataFrame, settings: NearDuplicateSettings) -> Column:
     compute = partial(shingle_lists, n_words=settings.shingle_words)
     shingles = text_function(members.sparkSession, compute, "array<long>")(F.col("text"))
+    return F.explode_outer(shingles).alias("shingle")
+
+
+def _own_shingles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """``n_own``: how many of a document's shingles no other document of the home has."""
     holders = (
-        members.select(*_MEMBER, F.explode_outer(shingles).alias("shingle"))
+        members.select(*_MEMBER, _each_shingle(members, settings))
         .groupBy("home", "shingle")
         .agg(*(F.min(name).alias(name) for name in _MEMBER[1:]), F.count("*").alias("n_holders"))
     )

@@ -76,15 +76,41 @@ def test_crowded_buckets_lose_no_link(spark):
     assert sorted(found.collect()) == expected_rows(dict(enumerate(texts)), 5)
 
 
-def test_a_tight_group_and_a_common_passage_need_no_work_across_chunks(spark, monkeypatch):
-    make_tiles, n_rows_in_tiles = near_duplicates._cross_chunk_tiles, []
+@pytest.fixture
+def n_rows_in_tiles(monkeypatch) -> list[int]:
+    """For each run, how many rows were compared across chunks."""
+    make_tiles, counts = near_duplicates._cross_chunk_tiles, []
 
     def counted(*arguments):
         tiles = make_tiles(*arguments)
-        n_rows_in_tiles.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(near_duplicates, "_cross_chunk_tiles", counted)
+    return counts
+
+
+def copies_of_similar_templates(n_copies: int) -> list[str]:
+    """Three tight groups, one after the other, with a similarity of about 0.75 between them."""
+    templates = [f"{prose(1, 172)} {prose(2 + n, 27)}" for n in range(3)]
+    return [f"{template} copy{n}" for template in templates for n in range(n_copies)]
+
+
+def test_large_groups_that_share_buckets_need_no_work_across_chunks(spark, n_rows_in_tiles):
+    docs = frame(spark, enumerate(copies_of_similar_templates(150)), DOCS)
+    found = sorted(group_near_duplicates(docs, SMALL_CHUNKS).collect())
+    assert [row.component_id for row in found] == [0] * 150 + [150] * 150 + [300] * 150
+    assert n_rows_in_tiles == [0]
+
+
+def test_one_document_still_joins_two_large_groups(spark):
+    bridge = f"{prose(1, 172)} {prose(3, 27)} {prose(4, 27)}"
+    texts = dict(enumerate([*copies_of_similar_templates(60), bridge]))
+    found = sorted(group_near_duplicates(frame(spark, texts.items(), DOCS), SMALL_CHUNKS).collect())
+    assert found == expected_rows(texts, 5) and sum(row.kept for row in found) == 2
+
+
+def test_a_tight_group_and_a_common_passage_need_no_work_across_chunks(spark, n_rows_in_tiles):
     texts = [f"{prose(1, 200)} copy{n}" for n in range(150)]
     texts += [f"{prose(2, 150)} {prose(10 + n, 50)}" for n in range(150)]
     found = group_near_duplicates(frame(spark, enumerate(texts), DOCS), SMALL_CHUNKS)
