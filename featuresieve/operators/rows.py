@@ -24,15 +24,13 @@ from featuresieve.functions.expressions import (
     text_literal,
 )
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
+from featuresieve.operators.bitmap import flag_members
 from featuresieve.operators.lookup import Lookup
-from featuresieve.sources.workspace import checkpoint, shuffle_partitions, stage
+from featuresieve.sources.workspace import shuffle_partitions, stage
 
 VERDICTS = ("null_key", "conflicting_key", "bad_label", "copy", "usable")
 COPIES_PER_CHUNK = 100_000
 
-# The bitmap has at most this many words of 64 bits. Ten million repeated keys set 7% of the bits.
-BITMAP_WORDS = 1 << 21
-
 
 def usable_rows(
     table: DataFrame, layout: Layout = DEFAULT_LAYOUT, features: Sequence[str] | None = None
@@ -140,15 +138,9 @@ def _with_suspicion(table: DataFrame, layout: Layout) -> DataFrame:
     """Add ``_may_repeat``: true for every filled key that repeats, and for a few others."""
     layout.require_columns(table)
     key_hash = f"xxhash64({', '.join(quoted(layout.keys))})"
-    hashed = table.selectExpr("*", f"{key_hash} AS _hash")
-    word, bit = F.expr(f"pmod(_hash >> 6, {BITMAP_WORDS}) AS _word"), "(1L << int(_hash & 63))"
-    repeated = hashed.where(layout.key_is_filled).groupBy("_hash").count().where("count > 1")
-    bitmap = checkpoint(repeated.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
-    return (
-        hashed.select("*", word)
-        .join(F.broadcast(bitmap), "_word", "left")
-        .selectExpr(*quoted(table.columns), f"coalesce(_bits & {bit}, 0) != 0 AS _may_repeat")
-    )
+    hashes = table.where(layout.key_is_filled).selectExpr(f"{key_hash} AS _hash")
+    repeated = hashes.groupBy("_hash").count().where("count > 1").select("_hash")
+    return flag_members(table, key_hash, repeated, "_may_repeat")
 
 
 def _key_groups(table: DataFrame, layout: Layout, features: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from featuresieve import Layout, SelectionError
-from featuresieve.operators import lookup, rows
+from featuresieve.operators import bitmap, lookup, rows
 from tests import brute_force
 from tests.support import as_text, frame, plan_of
 
@@ -19,9 +19,9 @@ def test_usable_rows_equal_brute_force(candidate_table, odd_data):
     assert sorted(map(repr, found)) == sorted(map(repr, expected.values()))
 
 
-@pytest.mark.parametrize("n_words", [1, rows.BITMAP_WORDS])
+@pytest.mark.parametrize("n_words", [1, bitmap.BITMAP_WORDS])
 def test_a_crowded_bitmap_settles_to_the_same_rows(candidate_table, monkeypatch, n_words):
-    monkeypatch.setattr(rows, "BITMAP_WORDS", n_words)
+    monkeypatch.setattr(bitmap, "BITMAP_WORDS", n_words)
     settled = rows.settle_usable_rows(candidate_table, features=["segment", "income_amt"])
     expected = rows.usable_rows(candidate_table, features=["segment", "income_amt"])
     assert as_text(settled) == as_text(expected)
@@ -42,7 +42,7 @@ def test_rows_with_unique_keys_are_read_in_place_however_many_keys_repeat(
 @pytest.mark.parametrize("check", [rows.repeated_keys, rows.with_verdict])
 def test_a_crowded_bitmap_changes_no_finding(candidate_table, monkeypatch, check):
     expected = as_text(check(candidate_table))
-    monkeypatch.setattr(rows, "BITMAP_WORDS", 1)
+    monkeypatch.setattr(bitmap, "BITMAP_WORDS", 1)
     assert as_text(check(candidate_table)) == expected
 
 
