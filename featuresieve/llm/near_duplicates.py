@@ -3,7 +3,8 @@
 1. One pass sketches every text. Documents with the same set of shingles are linked to the first
    of them, which alone goes on.
 2. Documents that agree on a band of the signature share a bucket. Buckets that overlap are filed
-   under one *home*, so that a text travels once and not once per band.
+   under one *home*, so that a text travels once and not once per band. A bitmap of the filed
+   documents lets the other texts stay where they are.
 3. A task compares the full sets of a home and returns one link per document, never all pairs. A
    home too large for one task is cut into chunks. The first documents of the chunks' groups are
    compared next, and what may still be linked after that meets in tiles of two chunks. No bucket
@@ -25,6 +26,7 @@ from featuresieve.llm.batches import slices, text_function
 from featuresieve.llm.columns import column, pack, text_or_empty, unpack
 from featuresieve.llm.components import smallest_reachable
 from featuresieve.llm.shingles import first_linked, shingle_lists, shingle_sets, sketch_texts
+from featuresieve.operators.bitmap import flag_members
 from featuresieve.operators.lookup import Lookup
 from featuresieve.sources.workspace import checkpoint, stage
 
@@ -120,7 +122,7 @@ def _sketches_and_roots(
     links = with_first.where("doc_id > first_id").select("doc_id", "first_id")
 
     filed = _file_under_homes(with_first.where("first_id IS NULL OR doc_id = first_id"))
-    members = stage(_with_chunk_and_text(filed, texts, settings))
+    members = stage(_with_chunk_and_text(filed, _maybe_filed(texts, filed), settings))
     crowded = members.where("is_crowded")
     if crowded.isEmpty():
         labels = _label_tiles(members, settings)
@@ -169,6 +171,13 @@ def _file_under_homes(sketches: DataFrame) -> DataFrame:
     return checkpoint(filed.select("home", "doc_id", "weight").distinct())
 
 
+def _maybe_filed(texts: DataFrame, filed: DataFrame) -> DataFrame:
+    """The texts of all filed documents and of few others, picked out before any shuffle."""
+    id_hash = "xxhash64(doc_id)"
+    flagged = flag_members(texts, id_hash, filed.selectExpr(id_hash), "may_be_filed")
+    return flagged.where("may_be_filed").select(*texts.columns)
+
+
 def _with_chunk_and_text(
     filed: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from featuresieve.llm.near_duplicates import (
 )
 from featuresieve.llm.queries import near_duplicate_groups
 from featuresieve.llm.shingles import first_linked, min_max_signatures, shingle_sets
+from featuresieve.operators import bitmap
 from tests.llm.support import (
     DOCS,
     ODD_TEXTS,
@@ -128,6 +129,23 @@ def test_dropping_handles_repeated_rows_null_ids_long_texts_and_clashing_names(s
     assert sorted(map(tuple, kept), key=str) == sorted([(*row, "x", 3) for row in stay], key=str)
 
 
+@pytest.mark.parametrize("is_full", [False, True])
+def test_lone_texts_only_travel_under_a_full_bitmap(spark, monkeypatch, is_full):
+    pick, picked = near_duplicates._maybe_filed, []
+
+    def watched(*arguments):
+        picked.append(pick(*arguments))
+        return picked[-1]
+
+    monkeypatch.setattr(near_duplicates, "_maybe_filed", watched)
+    if is_full:
+        monkeypatch.setattr(bitmap, "BITMAP_WORDS", 1)
+    texts = {n: f"{prose(n % 90, 80)} copy{n}" for n in range(100)}
+    found = sorted(group_near_duplicates(frame(spark, texts.items(), DOCS)).collect())
+    assert found == expected_rows(texts, 5)
+    assert (picked[0].count() > 20) == is_full
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(frame(spark, [], DOCS)).collect() == []
 
