@@ -1,21 +1,22 @@
 """URL filtering by written site rules and by mined association rules, with built-in functions only.
 
-FP-growth finds the combinations of URL tokens that often come with a label. Those with enough
-support and confidence become rules. Each rule is filed under its rarest token, so a URL is only
-tested against the rules filed under its own tokens.
+Frequent-pattern growth finds the combinations of URL tokens that often come with a label. Those
+with enough support and confidence become rules. Each rule is filed under its rarest token, so a URL
+is only tested against the rules filed under its own tokens.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuresieve.llm.columns import column, pack, text_or_empty, unpack
 from featuresieve.operators.lookup import Lookup
-from featuresieve.sources.workspace import checkpoint
+from featuresieve.sources.workspace import checkpoint, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,17 +42,11 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """A rule holds for ``min_support`` of the labelled URLs, and for ``min_examples`` at least.
-
-    A labelled URL enters the mining with the ``basket_tokens`` of its frequent tokens that lean
-    most to one label. That bounds the rules by ``2**basket_tokens / min_support``, however long
-    URLs are. Matching always uses all tokens.
-    """
+    """A rule holds for ``min_support`` of the labelled URLs, and for ``min_examples`` at least."""
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.8
-    basket_tokens: int = 10
 
 
 def host_of(url: Column) -> Column:
@@ -83,39 +78,34 @@ def mine_rules(
 ) -> DataFrame:
     """Rules from URLs with a boolean label: tokens, verdict, confidence, support and rarest_token.
 
-    A rule is dropped if it is no more confident than it would be without one of its tokens. Rows
-    with a null label are ignored, repeated rows count once, and no rows give no rules.
+    All tokens of every URL are mined and counted. A rule is dropped if it is no more confident than
+    it would be without one of its tokens. Rows with a null label are ignored, repeated rows count
+    once, and no rows give no rules.
     """
     verdict = F.when(column(unwanted_column), BLOCK).when(~column(unwanted_column), ALLOW)
     examples = labelled.select(text_or_empty(url_column).alias("url"), verdict.alias("verdict"))
-    examples = checkpoint(examples.dropna().distinct())
-    counts = F.expr("count(*) AS n_urls"), F.expr(f"avg(int(verdict = '{BLOCK}')) AS blocked")
-    n_examples, blocked_overall = examples.agg(*counts).first()
-    min_count = max(settings.min_examples, settings.min_support * n_examples, 1)
-
-    occurrences = examples.select("*", F.explode_outer(tokens_of(F.col("url"))).alias("token"))
-    by_token = occurrences.groupBy("token").agg(*counts)
-    frequent = Lookup.of(by_token.where(F.col("n_urls") >= min_count))
-    telling = F.struct(-F.abs(F.col("blocked") - (blocked_overall or 0)), "token")
-    tokens = F.sort_array(F.collect_list(F.when(F.col("n_urls").isNotNull(), telling)))["token"]
-    items = F.array_append(F.slice(tokens, 1, settings.basket_tokens), F.col("verdict"))
-    baskets = frequent.attach_to(occurrences, ["token"]).groupBy("url", "verdict")
-    baskets = checkpoint(baskets.agg(items.alias("items")).select("items"))
-
-    # Spark rounds the share up to a count again, which must not overshoot by a rounding error.
-    miner = FPGrowth(
-        minSupport=min(1.0, (min_count - 1e-6) / max(n_examples, 1)),
-        minConfidence=settings.min_confidence,
-        numPartitions=labelled.sparkSession.sparkContext.defaultParallelism,
-    )
-    rules = miner.fit(baskets).associationRules.selectExpr(
-        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support"
+    baskets = examples.dropna().distinct().groupBy(tokens_of(F.col("url")).alias("basket"))
+    by_verdict = (F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK))
+    baskets = stage(baskets.agg(*by_verdict))
+    n_examples = baskets.selectExpr("sum(allow + block)").first()[0] or 1
+    # A rounding error in the product must not raise the count by one.
+    min_count = math.ceil(max(settings.min_examples, settings.min_support * n_examples, 1) - 1e-6)
+    combinations = reduce(DataFrame.unionByName, _combinations(baskets, min_count))
+
+    def rule_for(name: str) -> Column:
+        def confidence(counts: Column) -> Column:
+            return counts[name] / (counts[ALLOW] + counts[BLOCK])
+
+        own = F.col("counts")
+        holds = (own[name] >= min_count) & (confidence(own) >= settings.min_confidence)
+        improves = F.forall("simpler", lambda simpler: confidence(own) > confidence(simpler))
+        measures = confidence(own).alias("confidence"), (own[name] / n_examples).alias("support")
+        return F.when(holds & improves, F.struct(F.lit(name).alias("verdict"), *measures))
+
+    rule = F.explode(F.array_compact(F.array(rule_for(ALLOW), rule_for(BLOCK))))
+    return combinations.withColumn("rule", rule).selectExpr(
+        "sort_array(tokens) AS tokens", "rule.*", "tokens[0] AS rarest_token"
     )
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.lit(n_examples >= min_count))
-    rules = _without_redundant(checkpoint(rules))
-    counted = frequent.attach_to(rules.select("*", F.explode("tokens").alias("token")), ["token"])
-    rarest = F.min(F.struct("n_urls", "token"))["token"]
-    return counted.groupBy(*rules.columns).agg(rarest.alias("rarest_token"))
 
 
 def judge_urls(
@@ -160,18 +150,74 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    shortened = rules.selectExpr(
-        "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
+def _combinations(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """For each length, the frequent combinations of tokens that can be a rule or a part of one.
+
+    ``tokens`` has the rarest first, ``counts`` holds its URLs by verdict, and ``simpler`` the
+    counts without each of its tokens. As in FP-growth, a combination grows within its conditional
+    base: the commoner tokens of its URLs, with equal paths merged. Spark ML's miner cannot prune as
+    it grows, and would list all 2**n subsets of n tokens that come together.
+    """
+    totals = [F.sum(name).alias(name) for name in (ALLOW, BLOCK)]
+    # Only a combination with URLs of both verdicts can become more confident.
+    is_mixed = "counts.allow > 0 AND counts.block > 0"
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy("tokens").agg(F.struct(*totals).alias("counts"))
+        return counted.where(F.greatest("counts.allow", "counts.block") >= min_count)
+
+    singles = baskets.selectExpr("*", "explode(transform(basket, token -> array(token))) AS tokens")
+    no_simpler = F.array().cast("array<struct<allow:long,block:long>>")
+    found = Lookup.of(frequent(singles).withColumn("simpler", no_simpler))
+    yield found.table
+
+    sizes = found.view(is_mixed, ["tokens", "counts.allow + counts.block AS n_urls"])
+    path = F.expr("sort_array(collect_list(struct(n_urls, tokens[0] AS token))).token AS rest")
+    usable = sizes.attach_to(singles, ["tokens"]).where("n_urls IS NOT NULL")
+    paths = usable.groupBy(*baskets.columns).agg(path)
+    grown = _grown(paths.withColumn("tokens", F.array().cast("array<string>")))
+    while True:
+        bases = stage(grown.where("size(rest) > 0").groupBy("tokens", "rest").agg(*totals))
+        if bases.isEmpty():
+            return
+        grown = _grown(bases)
+        found = Lookup.of(_without_idle_tokens(frequent(grown), found, min_count))
+        yield found.table
+        growing = found.view(is_mixed, ["tokens", "true AS grows"])
+        grown = growing.attach_to(grown, ["tokens"]).where("grows")
+
+
+def _grown(bases: DataFrame) -> DataFrame:
+    """Each path's ``tokens`` with one more of its ``rest``, and what then remains of that."""
+    return bases.selectExpr("*", "posexplode(rest) AS (place, token)").selectExpr(
+        "concat(tokens, array(token)) AS tokens",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        ALLOW,
+        BLOCK,
+    )
+
+
+def _without_idle_tokens(counted: DataFrame, shorter: Lookup, min_count: int) -> DataFrame:
+    """The combinations in which, for a frequent verdict, every token rules out a URL of the other.
+
+    A token that rules out none cannot raise the confidence, here or in any longer combination, so
+    no rule is lost. For the same reason a combination goes if a part of it has gone.
+    """
+    shortened = counted.selectExpr(
+        "*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part"
     )
-    simpler = rules.selectExpr("tokens AS shorter", "verdict", "confidence AS simpler_confidence")
+    parts = shorter.view("true", ["tokens AS part", "counts AS part_counts"])
+
+    def narrows(verdict: str, other: str) -> Column:
+        fewer = F.forall("simpler", lambda simpler: F.col("counts")[other] < simpler[other])
+        return (F.col("counts")[verdict] >= min_count) & fewer
+
     return (
-        Lookup.of(simpler)
-        .attach_to(shortened, ["shorter", "verdict"])
-        .groupBy(*rules.columns)
-        .agg(F.max("simpler_confidence").alias("to_beat"))
-        .where("to_beat IS NULL OR confidence > to_beat")
-        .select(*rules.columns)
+        parts.attach_to(shortened, ["part"])
+        .groupBy("tokens", "counts")
+        .agg(F.collect_list("part_counts").alias("simpler"))
+        .where("size(simpler) = size(tokens)")
+        .where(narrows(ALLOW, BLOCK) | narrows(BLOCK, ALLOW))
     )
 
 

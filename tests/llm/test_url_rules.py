@@ -1,7 +1,9 @@
 """All URLs and labels here are made up for the tests."""
 
 import random
-from itertools import product
+import re
+from collections import Counter
+from itertools import combinations, product
 from urllib.parse import urlsplit
 
 import pytest
@@ -28,6 +30,25 @@ def labelled_urls(seed: int, n_urls: int) -> list[tuple]:
     return rows
 
 
+def plain_rules(rows: list[tuple], min_count: int, min_confidence: float) -> list[tuple]:
+    """The rules by counting every subset of every URL's tokens."""
+    seen, hits = Counter(), Counter()
+    for url, unwanted in rows:
+        parts = zip(("host", "path", "query"), urlsplit(url)[1:4])
+        tokens = {f"{name}:{run}" for name, part in parts for run in re.findall("[a-z]{2,}", part)}
+        subsets = [s for n in range(len(tokens)) for s in combinations(sorted(tokens), n + 1)]
+        seen.update(subsets)
+        hits.update((subset, "block" if unwanted else "allow") for subset in subsets)
+    rules = []
+    for (tokens, verdict), count in hits.items():
+        confidence = count / seen[tokens]
+        simpler = (hits[s, verdict] / seen[s] for s in combinations(tokens, len(tokens) - 1) if s)
+        if count >= min_count and min_confidence <= confidence > max(simpler, default=0):
+            rarest = min(tokens, key=lambda token: seen[(token,)])
+            rules.append((list(tokens), verdict, confidence, count / len(rows), rarest))
+    return sorted(rules)
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = labelled_urls(1, 900)
@@ -54,11 +75,42 @@ def test_urls_with_many_common_tokens_give_a_bounded_number_of_rules(spark):
     path = prose(1, 60).replace(" ", "/")
     hosts = ["bad", "ok"] * 20
     rows = [(f"http://{host}.net/{path}/{n}", host == "bad") for n, host in enumerate(hosts)]
-    rules = mine_rules(frame(spark, rows, LABELLED), MiningSettings(basket_tokens=5))
+    rules = mine_rules(frame(spark, rows, LABELLED))
     found = sorted(rules.select("tokens", "verdict").collect())
     assert found == [(["host:bad"], "block"), (["host:ok"], "allow")]
 
 
+def test_long_urls_give_the_rules_of_brute_force(spark):
+    draws, words, rows = random.Random(4), prose(2, 13).split(), []
+    for number in range(40):
+        path = draws.sample(words, 9)
+        unwanted = (set(words[:2]) <= set(path)) != (number % 13 == 0)
+        rows.append((f"x://dl.net/{'/'.join(path)}/{number}" + "?ref=ad" * (number % 2), unwanted))
+    rules = mine_rules(frame(spark, rows, LABELLED), MiningSettings(min_examples=7))
+    expected = plain_rules(rows, 7, 0.8)
+    assert sorted(map(tuple, rules.collect())) == expected
+    assert {len(rule[0]) for rule in expected} >= {2, 3, 4}
+
+
+def test_a_token_of_long_clean_urls_does_not_block_them(spark):
+    path = prose(1, 10).replace(" ", "/")
+    rows = [(f"x://dl.net/{n}", True) for n in range(20)]
+    rows += [(f"x://dl.net/{path}/{n}", False) for n in range(60)]
+    rules = mine_rules(frame(spark, rows, LABELLED)).collect()
+    assert {rule.verdict for rule in rules} == {"allow"}
+    assert sorted(map(tuple, rules)) == plain_rules(rows, 10, 0.8)
+
+
+def test_a_telling_pair_is_found_among_many_tokens_that_nearly_always_come_together(spark):
+    words = prose(1, 60).split()
+    rows = [(f"x://other.net/{word}", False) for word in words]
+    for host, topic, n in product(["free", "shop"], ["pills", "maps"], range(10)):
+        url = f"x://{host}.net/{'/'.join(words)}/{n}?{topic}"
+        rows.append((url, (host, topic) == ("free", "pills")))
+    rules = mine_rules(frame(spark, rows, LABELLED)).where("verdict = 'block'")
+    assert [rule.tokens for rule in rules.collect()] == [["host:free", "query:pills"]]
+
+
 def test_the_longest_site_rule_wins_and_odd_urls_get_a_verdict(spark, mined):
     long_path = "/es/" + "x/" * 50_000
     cases = {
