@@ -34,13 +34,17 @@ class QualityRules:
     """Limits of a kept text. A coverage is a share of the characters in its words.
 
     Every occurrence of a repeated n-gram counts, the first too. Short n-grams recur in any long
-    prose, so their limits are higher. Of a repeated line only the later occurrences count.
+    prose, so their limits are higher. The words of a repeated long n-gram also count towards
+    ``max_repeat_percent``, so its limit must lie well below that to matter.
+
+    Of a repeated line only the later occurrences count. The limits of n-grams of over three words
+    leave those to the line limit, so that a short text may say one line twice.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_ngram_coverage: Mapping[int, float] = field(
-        default_factory=lambda: {2: 0.8, 3: 0.55, 5: 0.5, 7: 0.475, 10: 0.45}
+        default_factory=lambda: {2: 0.8, 3: 0.55, 5: 0.4, 7: 0.35, 10: 0.3}
     )
     max_line_coverage: float = 0.3
     max_symbols_per_word: float = 0.1
@@ -79,9 +83,11 @@ def drop_low_quality(
 def _verdict_columns(docs: DataFrame, rules: QualityRules, text_column: str) -> dict[str, Column]:
     lengths = sorted(rules.max_ngram_coverage)
     names = [*_COUNTS, *(f"dup_{n}gram_chars" for n in lengths)]
-    schema = ", ".join(f"{name} long" for name in names)
-    measure = text_function(docs.sparkSession, partial(measure_texts, lengths=lengths), schema)
-    measures = measure(text_or_empty(text_column))
+    passages = {n: f"passage_{n}gram_chars" for n in lengths if n > REPEAT_WINDOW}
+    limited = {n: f"dup_{n}gram_chars" for n in lengths} | passages
+    schema = ", ".join(f"{name} long" for name in [*names, *passages.values()])
+    measure = partial(measure_texts, lengths=lengths, passage_lengths=list(passages))
+    measures = text_function(docs.sparkSession, measure, schema)(text_or_empty(text_column))
     n_words, word_chars = measures["n_words"], measures["word_chars"]
 
     broken = {
@@ -89,7 +95,7 @@ def _verdict_columns(docs: DataFrame, rules: QualityRules, text_column: str) ->
         "repeated_words": 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words,
         "repeated_lines": measures["dup_line_chars"] > rules.max_line_coverage * word_chars,
         **{
-            f"repeated_{n}grams": measures[f"dup_{n}gram_chars"] > limit * word_chars
+            f"repeated_{n}grams": measures[limited[n]] > limit * word_chars
             for n, limit in sorted(rules.max_ngram_coverage.items())
         },
         "symbols": measures["n_symbols"] > rules.max_symbols_per_word * n_words,
@@ -102,15 +108,21 @@ def _verdict_columns(docs: DataFrame, rules: QualityRules, text_column: str) ->
     }
 
 
-def measure_texts(texts: pa.Array, lengths: Sequence[int]) -> pa.StructArray:
-    """The counts of ``judge_quality`` for one batch."""
+def measure_texts(
+    texts: pa.Array, lengths: Sequence[int], passage_lengths: Sequence[int] = ()
+) -> pa.StructArray:
+    """The counts of ``judge_quality`` for one batch.
+
+    For the ``passage_lengths`` among the lengths, ``passage_<n>gram_chars`` is the part of
+    ``dup_<n>gram_chars`` outside the lines that repeat an earlier one.
+    """
     data, offsets = bytes_of(texts)
     words = split_words(data, offsets)
     chars_before = running_sum((data & 0xC0) != 0x80)
     word_chars = chars_before[words.ends] - chars_before[words.starts]
     symbols = np.flatnonzero(np.isin(data, np.frombuffer(SYMBOLS, np.uint8), kind="sort"))
     covered = dict(_words_in_repeats(words, max([REPEAT_WINDOW, *lengths])))
-    dup_chars, line_bounds = _chars_of_repeated_lines(texts, words, word_chars)
+    dup_chars, line_bounds, in_dup_line = _chars_of_repeated_lines(texts, words, word_chars)
     return struct_array(
         n_words=np.diff(words.bounds),
         word_chars=sums_between(word_chars, words.bounds),
@@ -122,6 +134,12 @@ def measure_texts(texts: pa.Array, lengths: Sequence[int]) -> pa.StructArray:
             f"dup_{n}gram_chars": sums_between(word_chars * covered[n], words.bounds)
             for n in lengths
         },
+        **{
+            f"passage_{n}gram_chars": sums_between(
+                word_chars * (covered[n] & ~in_dup_line), words.bounds
+            )
+            for n in passage_lengths
+        },
     )
 
 
@@ -150,8 +168,10 @@ def _words_in_repeats(words: Words, longest: int) -> Iterator[tuple[int, np.ndar
 
 def _chars_of_repeated_lines(
     texts: pa.Array, words: Words, word_chars: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's word characters if it repeats an earlier one, else 0; and the texts' bounds."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's word characters if it repeats an earlier one, else 0; the texts' bounds; and
+    which words lie in such a line.
+    """
     by_text = pc.split_pattern(texts, "\n")
     lines, text_no = by_text.flatten(), by_text.value_parent_indices().to_numpy()
     # Every line but the last of a text is followed by a line break.
@@ -161,4 +181,4 @@ def _chars_of_repeated_lines(
 
     kinds = text_no * len(lines) + lines.dictionary_encode().indices.to_numpy()
     chars[np.unique(kinds, return_index=True)[1]] = 0
-    return chars, by_text.offsets.to_numpy()
+    return chars, by_text.offsets.to_numpy(), np.repeat(chars > 0, np.diff(first_words))

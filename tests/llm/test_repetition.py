@@ -65,6 +65,41 @@ def test_each_rule_rejects_its_own_kind_and_a_text_on_a_limit_passes(spark):
     assert {row.text: row.failed_rule for row in judged.collect()} == cases
 
 
+def test_passages_repeated_within_a_line_break_only_a_long_ngram_limit(spark):
+    # Deliberately repetitive texts of 200 equally long words, made up for the test.
+    def text(n_passages: int, length: int) -> str:
+        words = (f"w{n:03}" for n in range(200))
+        passages = [[next(words) for _ in range(length)] for _ in range(n_passages)]
+        twice = [word for passage in passages * 2 for word in [*passage, next(words)]]
+        return " ".join([*twice, *words][:200])
+
+    cases = {
+        text(1, 44): "repeated_5grams",
+        text(8, 5): None,
+        text(9, 5): "repeated_5grams",
+        text(5, 7): None,
+        text(4, 9): "repeated_7grams",
+        text(1, 30): None,
+        text(1, 31): "repeated_10grams",
+    }
+    judged = judge_quality(frame(spark, enumerate(cases), DOCS)).collect()
+    assert {row.text: row.failed_rule for row in judged} == cases
+    assert not any(row.base_failed or row.n_dup_lines or row.n_symbols for row in judged)
+
+
+def test_a_line_said_twice_is_left_to_the_line_limit_and_hides_no_passage(spark):
+    # Deliberately repetitive texts, made up for the test.
+    def words(start: int, end: int) -> str:
+        return " ".join(f"w{n:03}" for n in range(start, end))
+
+    cases = {
+        f"{words(0, 22)}\n{words(22, 78)}\n{words(0, 22)}": None,
+        f"{words(0, 4)}\n{words(4, 80)} {words(30, 46)}\n{words(0, 4)}": "repeated_10grams",
+    }
+    judged = judge_quality(frame(spark, enumerate(cases), DOCS).coalesce(1))
+    assert {row.text: row.failed_rule for row in judged.collect()} == cases
+
+
 def test_repeated_rows_clashing_names_and_an_empty_table(spark):
     rows = [(None, prose(1, 60), "own", "x")] * 2 + [(2, None, None, None)]
     docs = frame(spark, rows, f"{DOCS}, kept string, `a.b` string")
