@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featuresieve.llm.batches import text_function
 from featuresieve.llm.bpe import encode_texts
-from featuresieve.llm.columns import pack
+from featuresieve.llm.columns import pack, unpack
 from featuresieve.llm.mixing import mix_sources
 from featuresieve.llm.near_duplicates import drop_near_duplicates
 from featuresieve.llm.pii import redact_personal_data
@@ -20,6 +20,8 @@ from featuresieve.llm.words import count_words
 from featuresieve.queries.common import read_table
 from featuresieve.sources.workspace import stage
 
+TRAINING_ORDER = ("mix_position", "doc_id")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and symbol-ridden documents, and with them null and empty ones."""
@@ -41,9 +43,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document of a small source may come more than once, and one of a large source not at all.
     """
+    return _draws(spark, docs).orderBy(*TRAINING_ORDER).select("row.*")
+
+
+def _mix_with_positions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The draws of ``mix`` with their ``mix_position``, in place of an order of the rows."""
+    return unpack(_draws(spark, docs), {"mix_position": F.col("mix_position")})
+
+
+def _draws(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     n_words = text_function(spark, count_words, "long")(F.coalesce("row.text", F.lit("")))
-    return mix_sources(rows, n_words).orderBy("mix_position", "doc_id").select("row.*")
+    return mix_sources(rows, n_words)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder.
+
+    The rows come in training order: by ``mix_position``, their last column, and then by ``doc_id``.
+    Neither dealing rows out nor reading Parquet files back keeps an order, so the position travels
+    as a column and the rows are sorted once, at the end.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage(function(spark, on_all_cores(docs, "doc_id"), sf_dir))
-    return docs
+        step = _mix_with_positions if function is mix else function
+        docs = stage(step(spark, on_all_cores(docs, "doc_id"), sf_dir))
+    return unpack(pack(docs), {"mix_position": F.col("row.mix_position")}).orderBy(*TRAINING_ORDER)
