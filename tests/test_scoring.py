@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from featuresieve import ForestSettings, LabelKind, Layout
 from featuresieve.operators import forest, scoring
 from featuresieve.operators.estimators import Classifier
+from featuresieve.queries import backward
+from featuresieve.sources.models import load_model
 
 FEATURES = ["amount", "flag", "few", "many", "constant"]
 LABELS = {
@@ -57,3 +59,20 @@ def test_a_value_on_a_threshold_goes_left(spark):
     halves = points(0.5)
     assert scoring.transform([trees], halves).collect() == trees.transform(halves).collect()
     assert scoring.transform([trees], halves.where("label > 1")).collect() == []
+
+
+def test_deliveries_are_scored_in_batches_as_by_the_saved_pipeline(
+    spark, shared, tmp_path, monkeypatch
+):
+    columns = ["id AS epk_id", "date'2025-01-31' AS report_dt", "int(id % 9 > 5) AS target"]
+    mart = spark.range(200).selectExpr(*columns, "id % 9 AS card_qty", "string(id % 4) AS segment")
+    feed = mart.withColumns({"delivery_id": F.col("epk_id"), "segment": F.expr("string(card_qty)")})
+    mart.write.parquet(f"{tmp_path}/feature_mart.parquet")
+    feed.union(feed).write.parquet(f"{tmp_path}/feature_feed.parquet")
+    with monkeypatch.context() as patch:
+        forbid_row_by_row(patch)
+        scores = backward.saved_model_scoring(spark, str(tmp_path))
+
+    (stages,) = shared.glob("scoring-*/*/stages")
+    stock = forest.binary_scores(load_model(str(stages.parent)).transform(feed), scores.columns[:3])
+    assert sorted(scores.collect()) == sorted(stock.collect())
