@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featuresieve import ForestSettings, LabelKind, Layout
 from featuresieve.operators import forest, scoring
-from featuresieve.operators.estimators import Classifier
+from featuresieve.operators.estimators import Classifier, Regressor
 from featuresieve.queries import backward
 from featuresieve.sources.models import load_model
 
@@ -61,6 +61,33 @@ def test_a_value_on_a_threshold_goes_left(spark):
     assert scoring.transform([trees], halves.where("label > 1")).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("n_features", "depth", "dearer"),
+    [(3, 9, "_by_walking"), (3, 1, "_by_walking"), (100, 9, "_by_lookup")],
+)
+def test_leaves_are_found_the_cheaper_way_with_the_same_output(
+    spark, monkeypatch, n_features, depth, dearer
+):
+    """The deep trees have more leaves than a word has bits."""
+    values = F.expr(f"transform(sequence(1, {n_features}), n -> double(pmod(hash(id, n), 30)))")
+    label = (values[0] + values[1] + values[2] + F.sin("id")).alias("label")
+    rows = spark.range(0, 700, 1, 2).select("id", label, array_to_vector(values).alias("features"))
+    trees = Regressor(numTrees=3, maxDepth=depth, seed=1).fit(rows.where("id < 600"))
+    assert depth == 1 or trees.totalNumNodes > 3 * 2 * 64
+
+    monkeypatch.setattr(scoring, dearer, lambda *_: pytest.fail("took the dearer way"))
+    assert scoring.transform([trees], rows).collect() == trees.transform(rows).collect()
+
+
+def test_trees_without_a_split_vote_beside_the_others(spark):
+    vector = array_to_vector(F.array(F.expr("double(id)"))).alias("features")
+    rows = spark.range(0, 12, 1, 1).select(F.expr("double(id = 0) AS label"), vector)
+    trees = Classifier(numTrees=12, maxDepth=1, seed=1).fit(rows)
+
+    assert 12 < trees.totalNumNodes < 3 * 12
+    assert scoring.transform([trees], rows).collect() == trees.transform(rows).collect()
+
+
 def test_deliveries_are_scored_in_batches_as_by_the_saved_pipeline(
     spark, shared, tmp_path, monkeypatch
 ):
