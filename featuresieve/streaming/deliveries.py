@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featuresieve.errors import SelectionError
 from featuresieve.layout import DEFAULT_LAYOUT, Layout
+from featuresieve.operators import scoring
 from featuresieve.operators.forest import binary_scores
 from featuresieve.plans.refresh import DELIVERY_ID, distinct_deliveries
 from featuresieve.sources import files
@@ -45,7 +46,7 @@ def score_deliveries(
         files.write_json(spark, record, identity)
     elif (pinned := files.read_json(spark, record)) != identity:
         raise SelectionError(f"{progress_dir} was started with another model: {pinned['folder']}")
-    predictions = model.transform(distinct_deliveries(feed))
+    predictions = scoring.transform(model.stages, distinct_deliveries(feed))
     scores = binary_scores(predictions, [DELIVERY_ID, *layout.keys])
     writer = scores.writeStream.format("parquet").option("path", output_dir)
     return start(spark, writer, progress_dir, interval)

@@ -11,7 +11,9 @@ from featuresieve import ForestSettings, LabelKind, Layout
 from featuresieve.operators import forest, scoring
 from featuresieve.operators.estimators import Classifier, Regressor
 from featuresieve.queries import backward
-from featuresieve.sources.models import load_model
+from featuresieve.sources.models import load_model, save_model
+from featuresieve.streaming.deliveries import score_deliveries
+from featuresieve.streaming.runner import read_stream
 
 FEATURES = ["amount", "flag", "few", "many", "constant"]
 LABELS = {
@@ -103,3 +105,22 @@ def test_deliveries_are_scored_in_batches_as_by_the_saved_pipeline(
     (stages,) = shared.glob("scoring-*/*/stages")
     stock = forest.binary_scores(load_model(str(stages.parent)).transform(feed), scores.columns[:3])
     assert sorted(scores.collect()) == sorted(stock.collect())
+
+
+def test_a_stream_is_scored_in_batches_as_by_the_saved_pipeline(spark, tmp_path, monkeypatch):
+    """Every delivery comes twice, and some have a gap or an unseen string."""
+    features, layout = ["amount", "kind"], Layout(("id",), "y")
+    columns = ["int(id % 9 > 5) AS y", "nullif(id % 9, 2) AS amount", "string(id % 4) AS kind"]
+    mart = spark.range(200).selectExpr("id", *columns)
+    with forest.training_set(mart, features, layout, ForestSettings(5)) as training:
+        model = training.pipeline(training.fit(features))
+    save_model(model, f"{tmp_path}/model")
+    feed = mart.withColumns({"delivery_id": F.col("id"), "kind": F.expr("string(amount)")})
+    feed.union(feed).write.parquet(f"{tmp_path}/feed")
+    expected = forest.binary_scores(model.transform(feed), ["delivery_id", "id"]).collect()
+
+    forbid_row_by_row(monkeypatch)
+    folders = [f"{tmp_path}/{name}" for name in ("model", "scores", "progress")]
+    stream = read_stream(spark, f"{tmp_path}/feed", feed.schema)
+    score_deliveries(stream, *folders, layout).awaitTermination()
+    assert sorted(spark.read.parquet(f"{tmp_path}/scores").collect()) == sorted(expected)
